@@ -32,3 +32,28 @@ def dedupe_rows(tagged: DataFrame) -> DataFrame:
     """
     keys = ["table_name", *PAYMENT_COLUMNS]
     return tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# DuckDB statement of union_tables(label="currency") over the three stored
+# payment-history tables.
+PAYMENT_HISTORY_UNION_SQL = """
+SELECT 'USD' AS currency, * FROM usd_order_payment_history
+UNION ALL
+SELECT 'EUR' AS currency, * FROM eur_order_payment_history
+UNION ALL
+SELECT 'GBP' AS currency, * FROM gbp_order_payment_history
+"""
+
+# DuckDB statement of dedupe_rows over the three stored payment-history tables.
+PAYMENT_HISTORY_DEDUPE_SQL = """
+SELECT table_name, order_id, order_address, customer_first_name, customer_last_name,
+       customer_ip, cost_total, count(*) AS copies
+FROM (
+    SELECT 'usd_order_payment_history' AS table_name, * FROM usd_order_payment_history
+    UNION ALL
+    SELECT 'eur_order_payment_history' AS table_name, * FROM eur_order_payment_history
+    UNION ALL
+    SELECT 'gbp_order_payment_history' AS table_name, * FROM gbp_order_payment_history
+)
+GROUP BY ALL
+"""

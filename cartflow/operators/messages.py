@@ -43,3 +43,24 @@ def republished_payloads(messages: DataFrame) -> DataFrame:
         F.col("first.publish_time").alias("first_publish"),
         F.col("last.publish_time").alias("last_publish"),
     )
+
+
+# DuckDB statement of dedupe_redeliveries over the order_messages table: copies
+# sharing a message_id are identical, so a plain DISTINCT keeps one of each.
+REDELIVERY_DEDUPE_SQL = """
+SELECT DISTINCT message_id, publish_time, payload
+FROM order_messages
+"""
+
+# DuckDB statement of republished_payloads over the order_messages table.
+REPUBLISHED_PAYLOADS_SQL = """
+SELECT lower(sha256(payload)) AS payload_sha256,
+       count(*) AS copies,
+       first(message_id ORDER BY publish_time, message_id) AS first_message_id,
+       first(message_id ORDER BY publish_time DESC, message_id DESC) AS last_message_id,
+       min(publish_time) AS first_publish,
+       max(publish_time) AS last_publish
+FROM (SELECT DISTINCT message_id, publish_time, payload FROM order_messages)
+GROUP BY 1
+HAVING count(*) >= 2
+"""
