@@ -120,8 +120,11 @@ def start_late_data_revenue(
     """Hourly revenue per table by order event time, closed behind a watermark.
 
     A window is written once the watermark (latest event time seen minus
-    ``lateness``) passes its end; orders older than the watermark when they
-    arrive are dropped, as are orders without a readable event time.
+    ``lateness``) passes its end.  Orders older than the watermark when they
+    arrive are dropped, as are orders without a readable event time.  With
+    the dedupe state upstream, Spark judges lateness against the watermark of
+    the previous micro-batch, so a row is dropped at most one batch later
+    than a single-operator query would drop it.
     """
     routed = _routed(read_message_stream(spark, source, file_glob, max_files_per_trigger))
     timed = routed.select("*", parse_customer_time(F.col("customer_time")).alias("event_time")).where(

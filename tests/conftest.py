@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from datetime import timezone
 
 import duckdb
 import pytest
@@ -10,6 +12,17 @@ from pyspark.sql import SparkSession
 
 from tests import model
 
+# Python-side datetimes from Spark are local wall-clock times; pin them to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
+def utc(ts):
+    """A datetime as a naive UTC value, whatever its origin."""
+    if ts is None or ts.tzinfo is None:
+        return ts
+    return ts.astimezone(timezone.utc).replace(tzinfo=None)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +30,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,7 +63,12 @@ def load_messages(base: str) -> dict[int, tuple]:
     rows = duckdb.connect().execute(
         f"SELECT message_id, publish_time, payload FROM '{base}/order_messages.parquet'"
     ).fetchall()
-    return {m: (t, bytes(p)) for m, t, p in rows}
+    return {m: (utc(t), bytes(p)) for m, t, p in rows}
+
+
+def load_stock_counts(base: str) -> dict[str, int | None]:
+    rows = duckdb.connect().execute(f"SELECT item_id, on_hand FROM '{base}/stock_counts.parquet'").fetchall()
+    return dict(rows)
 
 
 @pytest.fixture(scope="session")
