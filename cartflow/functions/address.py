@@ -16,7 +16,7 @@ Every function returns a struct with the five parts (as text) and ``ok``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions.text import strip
@@ -28,113 +28,195 @@ _DIGITS_TOKEN = r"^[0-9]+\z"
 _SPEC_TAIL = r"(?s)^(?:(.*?)\s+)?([A-Z]{2})\s+([0-9]{5}(?:-[0-9]{4})?)$"
 
 
-def _parts(ok: Column, building, street, city, state, zip_code) -> Column:
-    values = [building, street, city, state, zip_code]
-    return F.struct(ok.alias("ok"), *[v.alias(n) for v, n in zip(values, ADDRESS_PARTS)])
-
-
 def _blank_or(text: Column) -> Column:
     return F.coalesce(strip(text), F.lit(""))
 
 
+def _count(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def _part(text: Column, delimiter: str, index: int | Column) -> Column:
+    """The index-th (1-based; negative counts from the end) piece between literal delimiters."""
+    idx = index if isinstance(index, Column) else F.lit(index)
+    return F.split_part(text, F.lit(delimiter), idx)
+
+
 def comma_segments(address: Column) -> Column:
     """Number of comma-separated segments, empty ones included."""
-    return F.size(F.split(address, ","))
+    return _count(address, ",") + 1
 
 
-def split_street(address: Column) -> Column:
-    """Street rules, for addresses with three or more comma segments.
+def military_ok(address: Column) -> Column:
+    """False when the military rules cannot split a non-empty address."""
+    second = _part(address, ", ", 2)
+    return (address == F.lit("")) | ((F.instr(address, ", ") > 0) & (_count(second, " ") >= 2))
 
-    Segments 1 to 3 are the street line, the city and 'state ZIP'; later ones
-    are ignored.  An empty street line leaves only the city.  A numeric first
-    token of the street line is the building number.  The ZIP is the last
-    space-separated token of segment 3 and the state its first len(ZIP) - 1
-    characters (segment 3 minus its last character when the ZIP is empty).
-    """
-    segments = F.split(address, ",")
-    line, city, tail = F.get(segments, 0), F.get(segments, 1), F.get(segments, 2)
-    has_line = line != F.lit("")
-    first_token = F.substring_index(line, " ", 1)
-    numbered = first_token.rlike(_NUMERIC_TOKEN)
-    building = F.when(has_line & numbered, first_token)
-    street = F.when(has_line, F.when(numbered, F.substring(line, F.length(first_token) + 1, 1 << 30)).otherwise(line))
-    zip_code = F.when(has_line, F.substring_index(tail, " ", -1))
-    state_len = F.when(F.length(zip_code) == 0, F.length(tail) - 1).otherwise(F.length(zip_code) - 1)
-    state = F.when(has_line, F.substring(tail, 1, F.greatest(state_len, F.lit(0))))
-    return _parts(
-        F.lit(True),
-        _blank_or(building),
-        _blank_or(street),
-        _blank_or(city),
-        _blank_or(state),
-        _blank_or(zip_code),
-    )
 
+# Each rule set is written as two steps: ``*_pieces`` computes the costly
+# intermediate values (segment splits, tokens, regular-expression matches)
+# from the address, and ``*_parts`` assembles ok and the five parts from those
+# pieces.  Composed directly they form one expression; ``with_parts`` instead
+# materializes the pieces as columns first, so each is evaluated once per row.
 
-def split_military(address: Column) -> Column:
-    """Military rules, for addresses with fewer than three comma segments.
 
-    An empty address gives five ''.  Otherwise the text before the first ', '
-    is the street and the first three space-separated tokens after it are
+def street_pieces(address: Column) -> dict[str, Column]:
+    line = F.substring_index(address, ",", 1)
+    first_token = F.substring_index(line, " ", 1)
+    tail = _part(address, ",", 3)
+    return {
+        "line": line,
+        "first_token": first_token,
+        "numbered": first_token.rlike(_NUMERIC_TOKEN),
+        "city": _part(address, ",", 2),
+        "tail": tail,
+        "zip": F.substring_index(tail, " ", -1),
+    }
+
+
+def street_parts(p: dict[str, Column]) -> dict[str, Column]:
+    """Segments 1 to 3 are the street line, the city and 'state ZIP'.
+
+    Later segments are ignored.  An empty street line leaves only the city.
+    A numeric first token of the street line is the building number.  The
+    ZIP is the last space-separated token of segment 3 and the state its
+    first len(ZIP) - 1 characters (segment 3 minus its last character when
+    the ZIP is empty).
+    """
+    has_line = p["line"] != F.lit("")
+    numbered = p["numbered"]
+    street = F.when(numbered, F.substring(p["line"], F.length(p["first_token"]) + 1, 1 << 30)).otherwise(p["line"])
+    state_len = F.when(F.length(p["zip"]) == 0, F.length(p["tail"]) - 1).otherwise(F.length(p["zip"]) - 1)
+    state = F.substring(p["tail"], 1, F.greatest(state_len, F.lit(0)))
+    return {
+        "ok": F.lit(True),
+        "order_building_number": _blank_or(F.when(has_line & numbered, p["first_token"])),
+        "order_street_name": _blank_or(F.when(has_line, street)),
+        "order_city": _blank_or(p["city"]),
+        "order_state_code": _blank_or(F.when(has_line, state)),
+        "order_zip_code": _blank_or(F.when(has_line, p["zip"])),
+    }
+
+
+def military_pieces(address: Column) -> dict[str, Column]:
+    second = _part(address, ", ", 2)
+    return {
+        "empty": address == F.lit(""),
+        "military_ok": military_ok(address),
+        "mil_street": F.substring_index(address, ", ", 1),
+        "mil_city": _part(second, " ", 1),
+        "mil_state": _part(second, " ", 2),
+        "mil_zip": _part(second, " ", 3),
+    }
+
+
+def military_parts(p: dict[str, Column]) -> dict[str, Column]:
+    """An empty address gives five ''.  Otherwise the text before the first
+    ', ' is the street and the first three space-separated tokens after it are
     city, state and ZIP; with no ', ' or fewer than three tokens ``ok`` is
     false and the parts are null.  The building number is always ''.
     """
-    parts = F.split(address, ", ")
-    tokens = F.split(F.get(parts, 1), " ")
-    empty = address == F.lit("")
-    ok = empty | (F.coalesce(F.size(tokens), F.lit(0)) >= 3)
+    ok = p["military_ok"]
 
     def part(value: Column) -> Column:
-        return F.when(empty, F.lit("")).when(ok, _blank_or(value))
+        return F.when(p["empty"], F.lit("")).when(ok, _blank_or(value))
 
-    return _parts(
-        ok,
-        F.when(ok, F.lit("")),
-        part(F.get(parts, 0)),
-        part(F.get(tokens, 0)),
-        part(F.get(tokens, 1)),
-        part(F.get(tokens, 2)),
-    )
+    return {
+        "ok": ok,
+        "order_building_number": F.when(ok, F.lit("")),
+        "order_street_name": part(p["mil_street"]),
+        "order_city": part(p["mil_city"]),
+        "order_state_code": part(p["mil_state"]),
+        "order_zip_code": part(p["mil_zip"]),
+    }
 
 
-def split_compat(address: Column) -> Column:
-    """The job's rules: street rules for 3+ comma segments, else military."""
-    return F.when(comma_segments(address) >= 3, split_street(address)).otherwise(split_military(address))
+def compat_pieces(address: Column) -> dict[str, Column]:
+    return {"segments": comma_segments(address), **street_pieces(address), **military_pieces(address)}
 
 
-def split_spec(address: Column) -> Column:
-    """The written rules.
+def compat_parts(p: dict[str, Column]) -> dict[str, Column]:
+    """Street rules for three or more comma segments, military rules otherwise."""
+    street, military = street_parts(p), military_parts(p)
+    many = p["segments"] >= 3
+    return {k: F.when(many, street[k]).otherwise(military[k]) for k in street}
 
-    The trimmed last comma segment must end in a two-letter upper-case state
+
+def spec_pieces(address: Column) -> dict[str, Column]:
+    tail = strip(F.substring_index(address, ",", -1))
+    return {
+        "segments": comma_segments(address),
+        "matched": F.coalesce(tail.rlike(_SPEC_TAIL), F.lit(False)),
+        "city_words": F.regexp_extract(tail, _SPEC_TAIL, 1),
+        "state": F.regexp_extract(tail, _SPEC_TAIL, 2),
+        "zip": F.regexp_extract(tail, _SPEC_TAIL, 3),
+        "previous": strip(_part(address, ",", -2)),
+        "address": address,
+    }
+
+
+def spec_parts(p: dict[str, Column]) -> dict[str, Column]:
+    """The trimmed last comma segment must end in a two-letter upper-case state
     and a 5-digit or ZIP+4 code.  Words before the state are the city;
     otherwise the previous segment is.  All text before the city's segment,
     commas kept, is the street line, whose all-digit first token is the
     building number.
     """
-    segments = F.split(address, ",")
-    n = F.size(segments)
-    tail = strip(F.get(segments, n - 1))
-    matched = F.coalesce(tail.rlike(_SPEC_TAIL), F.lit(False))
-    city_words = F.regexp_extract(tail, _SPEC_TAIL, 1)
-    in_tail = city_words != F.lit("")
+    in_tail = p["city_words"] != F.lit("")
     # Number of segments before the city's segment.
-    before = F.when(in_tail, n - 1).otherwise(n - 2)
-    ok = matched & (before >= 0)
-    city = F.when(in_tail, strip(city_words)).otherwise(strip(F.get(segments, n - 2)))
-    line = strip(F.array_join(F.slice(segments, 1, F.greatest(before, F.lit(0))), ","))
+    before = F.when(in_tail, p["segments"] - 1).otherwise(p["segments"] - 2)
+    ok = p["matched"] & (before >= 0)
+    city = F.when(in_tail, strip(p["city_words"])).otherwise(p["previous"])
+    line = strip(F.call_function("substring_index", p["address"], F.lit(","), F.greatest(before, F.lit(0))))
     first_token = F.substring_index(line, " ", 1)
     numbered = first_token.rlike(_DIGITS_TOKEN)
     building = F.when(numbered, first_token).otherwise(F.lit(""))
     street = F.when(numbered, strip(F.substring(line, F.length(first_token) + 1, 1 << 30))).otherwise(line)
+    return {
+        "ok": ok,
+        "order_building_number": F.when(ok, building),
+        "order_street_name": F.when(ok, street),
+        "order_city": F.when(ok, city),
+        "order_state_code": F.when(ok, p["state"]),
+        "order_zip_code": F.when(ok, p["zip"]),
+    }
 
-    def part(value: Column) -> Column:
-        return F.when(ok, value)
-
-    return _parts(
-        ok,
-        part(building),
-        part(street),
-        part(city),
-        part(F.regexp_extract(tail, _SPEC_TAIL, 2)),
-        part(F.regexp_extract(tail, _SPEC_TAIL, 3)),
-    )
+
+def as_struct(parts: dict[str, Column]) -> Column:
+    return F.struct(*[v.alias(k) for k, v in parts.items()])
+
+
+def split_street(address: Column) -> Column:
+    """Street rules, for addresses with three or more comma segments."""
+    return as_struct(street_parts(street_pieces(address)))
+
+
+def split_military(address: Column) -> Column:
+    """Military rules, for addresses with fewer than three comma segments."""
+    return as_struct(military_parts(military_pieces(address)))
+
+
+def split_compat(address: Column) -> Column:
+    """The job's rules: street rules for 3+ comma segments, else military."""
+    return as_struct(compat_parts(compat_pieces(address)))
+
+
+def split_spec(address: Column) -> Column:
+    """The written rules (see :func:`spec_parts`)."""
+    return as_struct(spec_parts(spec_pieces(address)))
+
+
+def with_parts(df: DataFrame, address: str, pieces, parts, names: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Add address parts to ``df`` in two projections.
+
+    ``names`` maps a part (``ok`` or an address part) to its output column.
+    The pieces are materialized as temporary columns first; Spark does not
+    inline them into the second projection because they are costly and used
+    several times, so every split and match runs once per row.
+    """
+    p = pieces(F.col(address))
+    temp = {k: f"__{address}_{k}" for k in p}
+    staged = df.select("*", *[v.alias(temp[k]) for k, v in p.items()])
+    built = parts({k: F.col(c) for k, c in temp.items()})
+    extra = [F.col(temp[k]).alias(k) for k in (keep or [])]
+    return staged.select(*[F.col(c) for c in df.columns], *[built[k].alias(n) for k, n in names.items()], *extra)

@@ -43,9 +43,7 @@ def decode_orders(messages: DataFrame) -> DataFrame:
 def _reject_reason(o: dict[str, Column]) -> Column:
     items = o["order_items"]
     address = o["order_address"]
-    bad_address = address.isNull() | (
-        (address != F.lit("")) & (addr.comma_segments(address) < 3) & ~addr.split_military(address)["ok"]
-    )
+    bad_address = address.isNull() | ((o["segments"] < 3) & ~o["military_ok"])
     bad_cost = (
         o["cost_shipping"].isNull()
         | o["cost_tax"].isNull()
@@ -71,14 +69,21 @@ def classify(messages: DataFrame) -> DataFrame:
     orders.
     """
     decoded = decode(messages)
-    o = {c: F.col(c) for c in decoded.columns}
-    address_parts = addr.split_compat(o["order_address"])
-    return decoded.select(
+    with_address = addr.with_parts(
+        decoded,
+        "order_address",
+        addr.compat_pieces,
+        addr.compat_parts,
+        {p: p for p in ADDRESS_PARTS},
+        keep=["segments", "military_ok"],
+    )
+    o = {c: F.col(c) for c in with_address.columns}
+    return with_address.select(
         *decoded.columns,
         _reject_reason(o).alias("reason"),
         names.first_name(o["customer_name"]).alias("customer_first_name"),
         names.last_name(o["customer_name"]).alias("customer_last_name"),
-        *[address_parts[p].alias(p) for p in ADDRESS_PARTS],
+        *[o[p] for p in ADDRESS_PARTS],
         order_total(o["cost_shipping"], o["cost_tax"], o["order_items"]).alias("cost_total"),
     )
 
@@ -107,33 +112,29 @@ def split_customer_name(orders: DataFrame) -> DataFrame:
     )
 
 
-def _address_columns(parts: Column, with_ok: bool) -> list[Column]:
-    cols = [parts["ok"].alias("ok")] if with_ok else []
-    return cols + [parts[p].alias(p) for p in ADDRESS_PARTS]
+def _split(orders: DataFrame, pieces, parts, with_ok: bool) -> DataFrame:
+    names = ({"ok": "ok"} if with_ok else {}) | {p: p for p in ADDRESS_PARTS}
+    base = orders.select("message_id", "order_address")
+    return addr.with_parts(base, "order_address", pieces, parts, names)
 
 
 def split_street_addresses(orders: DataFrame) -> DataFrame:
     """Street-rule split of addresses with three or more comma segments."""
-    a = F.col("order_address")
-    return orders.where(addr.comma_segments(a) >= 3).select(
-        "message_id", "order_address", *_address_columns(addr.split_street(a), with_ok=False)
-    )
+    selected = orders.where(addr.comma_segments(F.col("order_address")) >= 3)
+    return _split(selected, addr.street_pieces, addr.street_parts, with_ok=False)
 
 
 def split_military_addresses(orders: DataFrame) -> DataFrame:
     """Military-rule split of non-null addresses with fewer than three segments."""
     a = F.col("order_address")
-    return orders.where(a.isNotNull() & (addr.comma_segments(a) < 3)).select(
-        "message_id", "order_address", *_address_columns(addr.split_military(a), with_ok=True)
-    )
+    selected = orders.where(a.isNotNull() & (addr.comma_segments(a) < 3))
+    return _split(selected, addr.military_pieces, addr.military_parts, with_ok=True)
 
 
 def split_spec_addresses(orders: DataFrame) -> DataFrame:
     """Split of every non-null address by the written requirement."""
-    a = F.col("order_address")
-    return orders.where(a.isNotNull()).select(
-        "message_id", "order_address", *_address_columns(addr.split_spec(a), with_ok=True)
-    )
+    selected = orders.where(F.col("order_address").isNotNull())
+    return _split(selected, addr.spec_pieces, addr.spec_parts, with_ok=True)
 
 
 def address_mode_disagreement(orders: DataFrame) -> DataFrame:
@@ -141,25 +142,24 @@ def address_mode_disagreement(orders: DataFrame) -> DataFrame:
 
     A split that fails counts as five nulls; null equals null.
     """
-    a = F.col("order_address")
-    compat = addr.split_compat(a)
-    spec = addr.split_spec(a)
-    labels = ["building", "street", "city", "state", "zip"]
-
-    def parts(split: Column) -> list[Column]:
-        return [F.when(split["ok"], split[p]) for p in ADDRESS_PARTS]
-
-    with_parts = orders.where(a.isNotNull()).select(
-        "message_id",
-        "order_address",
-        *[c.alias(f"compat_{l}") for c, l in zip(parts(compat), labels)],
-        *[c.alias(f"spec_{l}") for c, l in zip(parts(spec), labels)],
+    labels = dict(zip(ADDRESS_PARTS, ["building", "street", "city", "state", "zip"]))
+    base = orders.where(F.col("order_address").isNotNull()).select("message_id", "order_address")
+    compat = addr.with_parts(
+        base, "order_address", addr.compat_pieces, addr.compat_parts,
+        {"ok": "compat_ok"} | {p: f"compat_{l}" for p, l in labels.items()},
+    )
+    both = addr.with_parts(
+        compat, "order_address", addr.spec_pieces, addr.spec_parts,
+        {"ok": "spec_ok"} | {p: f"spec_{l}" for p, l in labels.items()},
     )
-    differs = [~F.col(f"compat_{l}").eqNullSafe(F.col(f"spec_{l}")) for l in labels]
+    compat_cols = [F.when(F.col("compat_ok"), F.col(f"compat_{l}")).alias(f"compat_{l}") for l in labels.values()]
+    spec_cols = [F.when(F.col("spec_ok"), F.col(f"spec_{l}")).alias(f"spec_{l}") for l in labels.values()]
+    parts = both.select("message_id", "order_address", *compat_cols, *spec_cols)
+    differs = [~F.col(f"compat_{l}").eqNullSafe(F.col(f"spec_{l}")) for l in labels.values()]
     cond = differs[0]
     for d in differs[1:]:
         cond = cond | d
-    return with_parts.where(cond)
+    return parts.where(cond)
 
 
 def order_cost_totals(orders: DataFrame) -> DataFrame:
