@@ -156,14 +156,15 @@ def customer_sessions(orders: DataFrame, gap_seconds: int = 1800, bucket_seconds
     )
 
 
-def order_id_conflicts(enriched_with_payload: DataFrame) -> DataFrame:
+def order_id_conflicts(orders: DataFrame) -> DataFrame:
     """Order ids used by two or more accepted messages.
 
-    The payload fixes the total, so distinct totals are counted over distinct
-    payloads: a first aggregation per (order id, payload digest) shrinks the
-    data before the per-order one.
+    Expects one row per message with order_id, ``digest`` (a hash of the
+    payload bytes) and cost_total.  The payload fixes the total, so distinct
+    totals are counted over distinct payloads: a first aggregation per
+    (order id, digest) shrinks the data before the per-order one.
     """
-    per_payload = enriched_with_payload.groupBy("order_id", F.sha2(F.col("payload"), 256).alias("digest")).agg(
+    per_payload = orders.groupBy("order_id", "digest").agg(
         F.count(F.lit(1)).alias("messages"), F.first("cost_total").alias("cost_total")
     )
     per_order = per_payload.groupBy("order_id").agg(

@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per message_id.
+def once_per_message(rows: DataFrame) -> DataFrame:
+    """Keep one row per message_id of a frame derived from order messages.
 
-    The broker may deliver a message more than once; every copy is identical,
-    so any survivor will do.  Client retries carry a new message_id and are
-    kept.  Works on a batch (one shuffle on message_id, combined map-side) and
-    on a stream (state keyed by message_id, restored from the checkpoint).
+    Redelivered copies of a message are identical, so every column derived
+    from them is identical too.  On a batch this is a plain ``distinct``: a
+    hash aggregation (no sort) that runs after the query has pruned its
+    columns, so the shuffle carries only what the query needs rather than
+    whole payloads.  On a stream the state is keyed by message_id alone and is
+    restored from the checkpoint.
     """
-    return messages.dropDuplicates(["message_id"])
+    if rows.isStreaming:
+        return rows.dropDuplicates(["message_id"])
+    return rows.distinct()
+
+
+def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
+    """One row per message_id; client retries (new message_id) are kept."""
+    return once_per_message(messages)
 
 
 def republished_payloads(messages: DataFrame) -> DataFrame:
@@ -25,15 +34,13 @@ def republished_payloads(messages: DataFrame) -> DataFrame:
     message is the earliest by (publish_time, message_id) and the last the
     latest by the same pair.
     """
-    unique = dedupe_redeliveries(messages)
-    keyed = unique.select(
-        F.sha2(F.col("payload"), 256).alias("payload_sha256"),
-        F.struct("publish_time", "message_id").alias("seen"),
+    keyed = once_per_message(
+        messages.select("message_id", "publish_time", F.sha2(F.col("payload"), 256).alias("payload_sha256"))
     )
     grouped = keyed.groupBy("payload_sha256").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min("seen").alias("first"),
-        F.max("seen").alias("last"),
+        F.min(F.struct("publish_time", "message_id")).alias("first"),
+        F.max(F.struct("publish_time", "message_id")).alias("last"),
     )
     return grouped.where(F.col("copies") >= 2).select(
         "payload_sha256",

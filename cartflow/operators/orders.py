@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartflow.functions import address as addr
 from cartflow.functions import codec, names
 from cartflow.functions.money import order_total
+from cartflow.operators.messages import once_per_message
 from cartflow.schemas import ADDRESS_PARTS, ENRICHED_COLUMNS, ORDER_COLUMNS
 
 _PARSED = "_order"
@@ -198,17 +199,18 @@ def extra_keys(messages: DataFrame) -> DataFrame:
     """Top-level JSON keys beyond the order schema, and how many messages carry each.
 
     Considers only payloads that decode as one order object.  Keys are
-    compared case-sensitively; keys inside items are not counted.
+    compared case-sensitively; keys inside items are not counted.  Each
+    message counts once however often it was delivered.
     """
     known = F.array(*[F.lit(c) for c in ORDER_COLUMNS])
     parsed = _with_parsed(messages).where(codec.is_decoded(F.col(_PARSED)))
     keys = parsed.select(
+        "message_id",
         F.explode(
             F.array_except(
-                F.array_distinct(F.json_object_keys(F.try_validate_utf8(F.col("payload").cast("string")))),
+                F.json_object_keys(F.try_validate_utf8(F.col("payload").cast("string"))),
                 known,
             )
-        ).alias("key_name")
+        ).alias("key_name"),
     )
-    return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("messages"))
-
+    return once_per_message(keys).groupBy("key_name").agg(F.count(F.lit(1)).alias("messages"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.codec import to_json_text
-from cartflow.operators.messages import dedupe_redeliveries
+from cartflow.operators.messages import once_per_message
 from cartflow.operators.orders import classify
 from cartflow.operators.payments import target_table, typed_columns
 from cartflow.plans.sinks import OrderSinks
@@ -27,7 +27,10 @@ AfterWrite = Callable[[str, str], None]
 
 
 def prepare(messages: DataFrame, mapping: Mapping[str, str] = DEFAULT_CURRENCY_TABLES) -> DataFrame:
-    """Everything the outputs need, from deduplicated messages.
+    """Everything the outputs need, one row per delivery of a message.
+
+    Apply :func:`once_per_message` to the result to drop redeliveries; doing
+    it after this projection shuffles the prepared rows, not the raw payloads.
 
     Columns: message_id, publish_time, reason, payload (kept only for
     rejected messages), table_name (null when unrouted or rejected), the typed
@@ -87,7 +90,8 @@ def run_backfill(
     and every output reads it back, so payloads are parsed once and a lost
     executor costs a re-read rather than a re-parse of the input.
     """
-    prepare(dedupe_redeliveries(messages), sinks.currency_tables).write.mode("overwrite").parquet(staging_path)
+    prepared = once_per_message(prepare(messages, sinks.currency_tables))
+    prepared.write.mode("overwrite").parquet(staging_path)
     sinks.create(spark)
     staged = spark.read.parquet(staging_path)
     write_outputs(staged, sinks, load_id, after_write)

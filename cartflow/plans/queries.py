@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.operators import analytics, history, orders, payments, stock
-from cartflow.operators.messages import dedupe_redeliveries, republished_payloads
+from cartflow.operators.messages import dedupe_redeliveries, once_per_message, republished_payloads
 from cartflow.plans.job import load_id_for, prepare, run_backfill
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import (
@@ -20,40 +20,53 @@ from cartflow.schemas import (
     DEFAULT_CURRENCY_TABLES,
     ENRICHED_COLUMNS,
     TABLE_CURRENCY,
+    UNROUTED,
 )
-from cartflow.session import new_run_folder
+from cartflow.session import new_run_folder, spread
 from cartflow.sources.tables import ORDER_MESSAGES, read_messages, read_payment_history, read_stock_counts, table_path
 from cartflow.streaming import reports
 from cartflow.streaming.order_stream import start_order_stream
 
 # --- shared inputs -------------------------------------------------------------
+#
+# Every query parses the raw deliveries, keeps only the columns it needs and
+# then drops redeliveries with ``once_per_message``, so the one shuffle that
+# deduplication costs carries narrow rows, never whole payloads.
 
 
-def _messages(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe_redeliveries(read_messages(spark, base))
+def _raw(spark: SparkSession, base: str) -> DataFrame:
+    return spread(read_messages(spark, base))
 
 
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded orders (one per message_id) with publish_time and payload."""
-    return orders.decode(_messages(spark, base)).where(F.col("decoded"))
+    """Decoded orders with publish_time and payload (before deduplication)."""
+    return orders.decode(_raw(spark, base)).where(F.col("decoded"))
+
+
+def _classified(spark: SparkSession, base: str) -> DataFrame:
+    return orders.classify(_raw(spark, base))
 
 
 def _accepted(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted, enriched orders with publish_time and payload."""
-    return orders.accepted(orders.classify(_messages(spark, base)))
+    """Accepted, enriched orders with publish_time and payload (before deduplication)."""
+    return orders.accepted(_classified(spark, base))
 
 
 def _typed(spark: SparkSession, base: str) -> DataFrame:
-    """Routed accepted orders in the typed table shape, with publish_time."""
+    """Routed accepted orders in the typed table shape, with publish_time, one per message."""
     acc = _accepted(spark, base)
     routed = acc.select("*", payments.target_table(F.col("order_currency")).alias("table_name"))
-    return routed.where(F.col("table_name").isNotNull()).select(
-        "message_id", "publish_time", "table_name", *payments.typed_columns()
+    return once_per_message(
+        routed.where(F.col("table_name").isNotNull()).select(
+            "message_id", "publish_time", "table_name", *payments.typed_columns()
+        )
     )
 
 
 def _updates(spark: SparkSession, base: str) -> DataFrame:
-    return stock.stock_updates(_accepted(spark, base).select("message_id", "publish_time", "order_id", "order_items"))
+    """Stock updates with publish_time, one per accepted message."""
+    acc = _accepted(spark, base).select("message_id", "publish_time", "order_id", "order_items")
+    return once_per_message(stock.stock_updates(acc))
 
 
 # --- messages ------------------------------------------------------------------
@@ -61,100 +74,100 @@ def _updates(spark: SparkSession, base: str) -> DataFrame:
 
 def redelivery_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct message_id."""
-    return _messages(spark, base)
+    return dedupe_redeliveries(_raw(spark, base))
 
 
 def republished_orders(spark: SparkSession, base: str) -> DataFrame:
     """Payloads published under two or more message ids."""
-    return republished_payloads(read_messages(spark, base))
+    return republished_payloads(_raw(spark, base))
 
 
 def decode_orders(spark: SparkSession, base: str) -> DataFrame:
     """Each message's payload as a typed order row, or decoded=false."""
-    return orders.decode_orders(_messages(spark, base))
+    return once_per_message(orders.decode_orders(_raw(spark, base)))
 
 
 def extra_key_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Top-level payload keys outside the order schema, with message counts."""
-    return orders.extra_keys(_messages(spark, base))
+    return orders.extra_keys(_raw(spark, base))
 
 
 def order_event_time(spark: SparkSession, base: str) -> DataFrame:
     """Event time from customer_time and lag behind publish time."""
-    return analytics.event_times(_decoded(spark, base))
+    return once_per_message(analytics.event_times(_decoded(spark, base)))
 
 
 def order_items_flat(spark: SparkSession, base: str) -> DataFrame:
     """One row per cart entry of every decodable order."""
-    return orders.order_items_flat(_decoded(spark, base))
+    return once_per_message(orders.order_items_flat(_decoded(spark, base)))
 
 
 # --- enrichment ----------------------------------------------------------------
 
 
 def split_customer_name(spark: SparkSession, base: str) -> DataFrame:
-    return orders.split_customer_name(_decoded(spark, base))
+    return once_per_message(orders.split_customer_name(_decoded(spark, base)))
 
 
 def split_street_address(spark: SparkSession, base: str) -> DataFrame:
-    return orders.split_street_addresses(_decoded(spark, base))
+    return once_per_message(orders.split_street_addresses(_decoded(spark, base)))
 
 
 def split_military_address(spark: SparkSession, base: str) -> DataFrame:
-    return orders.split_military_addresses(_decoded(spark, base))
+    return once_per_message(orders.split_military_addresses(_decoded(spark, base)))
 
 
 def split_address_spec(spark: SparkSession, base: str) -> DataFrame:
-    return orders.split_spec_addresses(_decoded(spark, base))
+    return once_per_message(orders.split_spec_addresses(_decoded(spark, base)))
 
 
 def address_mode_disagreement(spark: SparkSession, base: str) -> DataFrame:
-    return orders.address_mode_disagreement(_decoded(spark, base))
+    return once_per_message(orders.address_mode_disagreement(_decoded(spark, base)))
 
 
 def order_cost_total(spark: SparkSession, base: str) -> DataFrame:
-    return orders.order_cost_totals(_decoded(spark, base))
+    return once_per_message(orders.order_cost_totals(_decoded(spark, base)))
 
 
 def enrich_orders(spark: SparkSession, base: str) -> DataFrame:
     """Accepted orders with split name, split address and total."""
-    return _accepted(spark, base).select(*ENRICHED_COLUMNS)
+    return once_per_message(_accepted(spark, base).select(*ENRICHED_COLUMNS))
 
 
 def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Messages set aside, with raw payload and first failing reason."""
-    return orders.rejects(orders.classify(_messages(spark, base)))
+    return once_per_message(orders.rejects(_classified(spark, base)))
 
 
 # --- payments ------------------------------------------------------------------
 
 
 def payment_record(spark: SparkSession, base: str) -> DataFrame:
-    return payments.payment_records(_accepted(spark, base))
+    return once_per_message(payments.payment_records(_accepted(spark, base)))
 
 
 def filter_usd(spark: SparkSession, base: str) -> DataFrame:
-    return payments.filter_currency(_accepted(spark, base), "USD")
+    return once_per_message(payments.filter_currency(_accepted(spark, base), "USD"))
 
 
 def filter_eur(spark: SparkSession, base: str) -> DataFrame:
-    return payments.filter_currency(_accepted(spark, base), "EUR")
+    return once_per_message(payments.filter_currency(_accepted(spark, base), "EUR"))
 
 
 def filter_gbp(spark: SparkSession, base: str) -> DataFrame:
-    return payments.filter_currency(_accepted(spark, base), "GBP")
+    return once_per_message(payments.filter_currency(_accepted(spark, base), "GBP"))
 
 
 def route_payments(spark: SparkSession, base: str) -> DataFrame:
-    return payments.route_payments(_accepted(spark, base), DEFAULT_CURRENCY_TABLES)
+    return once_per_message(payments.route_payments(_accepted(spark, base), DEFAULT_CURRENCY_TABLES))
 
 
 def route_payments_with_usa(spark: SparkSession, base: str) -> DataFrame:
-    return payments.route_payments(_accepted(spark, base), CURRENCY_TABLES_WITH_USA)
+    return once_per_message(payments.route_payments(_accepted(spark, base), CURRENCY_TABLES_WITH_USA))
 
 
 def unrouted_orders(spark: SparkSession, base: str) -> DataFrame:
-    return payments.unrouted_orders(_accepted(spark, base))
+    return once_per_message(payments.unrouted_orders(_accepted(spark, base)))
 
 
 def payment_history_typed(spark: SparkSession, base: str) -> DataFrame:
@@ -237,27 +250,33 @@ def approx_order_total_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_event_lag_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.approx_lag_percentiles(analytics.event_times(_decoded(spark, base)))
+    return analytics.approx_lag_percentiles(order_event_time(spark, base))
+
+
+def _outcomes(spark: SparkSession, base: str) -> DataFrame:
+    classified = _classified(spark, base)
+    outcome = F.coalesce(F.col("reason"), payments.target_table(F.col("order_currency")), F.lit(UNROUTED))
+    return once_per_message(classified.select("message_id", "publish_time", "reason", outcome.alias("outcome"), "cost_total"))
 
 
 def reject_rate_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.reject_rate_by_hour(orders.classify(_messages(spark, base)))
+    return analytics.reject_rate_by_hour(_outcomes(spark, base))
 
 
 def order_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
-    classified = orders.classify(_messages(spark, base))
-    outcome = F.coalesce(
-        F.col("reason"), payments.target_table(F.col("order_currency")), F.lit("unrouted")
-    ).alias("outcome")
-    return analytics.outcome_counts(classified.select(outcome, "cost_total"))
+    return analytics.outcome_counts(_outcomes(spark, base))
 
 
 def customer_order_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.customer_sessions(_accepted(spark, base))
+    acc = _accepted(spark, base).select("message_id", "customer_ip", "publish_time", "cost_total")
+    return analytics.customer_sessions(once_per_message(acc))
 
 
 def order_id_conflicts(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.order_id_conflicts(_accepted(spark, base))
+    acc = _accepted(spark, base).select(
+        "message_id", "order_id", F.sha2(F.col("payload"), 256).alias("digest"), "cost_total"
+    )
+    return analytics.order_id_conflicts(once_per_message(acc))
 
 
 # --- stored payment history ----------------------------------------------------
@@ -283,7 +302,7 @@ def order_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_folder(spark, "backfill")
     sinks = OrderSinks(f"{run}/out")
     source = table_path(base, ORDER_MESSAGES)
-    run_backfill(spark, read_messages(spark, base), sinks, load_id_for(source), f"{run}/staging")
+    run_backfill(spark, _raw(spark, base), sinks, load_id_for(source), f"{run}/staging")
     return sinks.read_tables(spark)
 
 
@@ -299,7 +318,9 @@ def payment_history_append(spark: SparkSession, base: str) -> DataFrame:
     for table, rows in read_payment_history(spark, base).items():
         sinks.import_rows(table, rows)
     load = load_id_for(table_path(base, ORDER_MESSAGES))
-    prepared = prepare(_messages(spark, base)).where(F.col("reason").isNull() & F.col("table_name").isNotNull())
+    prepared = once_per_message(prepare(_raw(spark, base))).where(
+        F.col("reason").isNull() & F.col("table_name").isNotNull()
+    )
     for table in sinks.tables:
         sinks.write_table(table, prepared.where(F.col("table_name") == F.lit(table)), load)
     return sinks.read_tables(spark)

@@ -1,9 +1,9 @@
 """The streaming order job.
 
-Messages are read from a folder as a stream, redeliveries are dropped with
-state keyed by message_id (kept in the checkpoint), and each micro-batch is
-prepared once, persisted, and written to every output as one load whose id
-is (run, batch id).  A micro-batch replayed after a failure rewrites the same
+Messages are read from a folder as a stream and prepared (decoded, checked,
+enriched, routed); redeliveries are then dropped with state keyed by
+message_id (kept in the checkpoint).  Each micro-batch is persisted once and
+written to every output as one load whose id is (run, batch id).  A micro-batch replayed after a failure rewrites the same
 partitions, so no output gains a duplicate, even when the failure fell
 between two output writes.
 """
@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.operators.messages import dedupe_redeliveries
+from cartflow.operators.messages import once_per_message
 from cartflow.plans.job import AfterWrite, load_id_for, prepare, write_outputs
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
@@ -51,14 +51,15 @@ def start_order_stream(
     mapping: Mapping[str, str] = sinks.currency_tables or DEFAULT_CURRENCY_TABLES
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch, mapping).persist()
+        prepared = batch.persist()
         try:
             write_outputs(prepared, sinks, batch_load_id(run, batch_id), after_write)
         finally:
             prepared.unpersist()
 
     messages = read_message_stream(spark, source, file_glob, max_files_per_trigger)
-    writer = dedupe_redeliveries(messages).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    prepared = once_per_message(prepare(messages, mapping))
+    writer = prepared.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

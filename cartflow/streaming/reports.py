@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.functions.money import to_cents
 from cartflow.functions.times import parse_customer_time
-from cartflow.operators.messages import dedupe_redeliveries
+from cartflow.operators.messages import dedupe_redeliveries, once_per_message
 from cartflow.operators.orders import accepted, classify
 from cartflow.operators.payments import target_table
 from cartflow.operators.stock import listed_items, stock_updates
@@ -70,8 +70,9 @@ def start_item_demand(
     dedupe state and the counts live in the checkpoint, so a restart neither
     loses nor double-counts an order.  State holds one row per item id.
     """
-    stream = dedupe_redeliveries(read_message_stream(spark, source, file_glob, max_files_per_trigger))
-    updates = stock_updates(accepted(classify(stream)).select("message_id", "order_id", "order_items"))
+    stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
+    orders = accepted(classify(stream)).select("message_id", "order_id", "order_items")
+    updates = once_per_message(stock_updates(orders))
     counts = listed_items(updates).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("units"), F.sum("first").alias("orders")
     )
@@ -80,13 +81,15 @@ def start_item_demand(
 
 
 def _routed(stream: DataFrame) -> DataFrame:
-    orders = accepted(classify(dedupe_redeliveries(stream)))
-    return orders.select(
+    orders = accepted(classify(stream))
+    routed = orders.select(
+        "message_id",
         "publish_time",
         F.col("customer_time"),
         target_table(F.col("order_currency"), DEFAULT_CURRENCY_TABLES).alias("table_name"),
         to_cents(F.col("cost_total")).alias("cents"),
     ).where(F.col("table_name").isNotNull())
+    return once_per_message(routed)
 
 
 def start_hourly_revenue(

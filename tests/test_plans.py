@@ -22,7 +22,17 @@ def test_job_parses_each_payload_once(spark, small_base):
 def test_filters_keep_single_parse(spark, small_base):
     plan = plan_of(q.filter_usd(spark, small_base))
     assert plan.count("from_json") == 1
-    assert plan.count("Exchange") == 1
+    # One keyed shuffle (the redelivery dedupe); a small single-split input may
+    # add one round-robin spread before parsing.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange") - plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_dedupe_shuffles_pruned_rows_without_sort(spark, small_base):
+    plan = plan_of(q.item_demand(spark, small_base))
+    assert "SortAggregate" not in plan
+    dedupe = [line for line in plan.splitlines() if "HashAggregate(keys=[message_id" in line]
+    assert dedupe and all("payload" not in line for line in dedupe)
 
 
 def test_no_python_in_any_batch_query(spark, small_base):
