@@ -22,7 +22,7 @@ from cartflow.schemas import (
     TABLE_CURRENCY,
     UNROUTED,
 )
-from cartflow.session import new_run_folder, spread
+from cartflow.session import few_splits, new_run_folder
 from cartflow.sources.tables import ORDER_MESSAGES, read_messages, read_payment_history, read_stock_counts, table_path
 from cartflow.streaming import reports
 from cartflow.streaming.order_stream import start_order_stream
@@ -35,7 +35,14 @@ from cartflow.streaming.order_stream import start_order_stream
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_messages(spark, base))
+    messages = read_messages(spark, base)
+    if few_splits(messages):
+        # A small table read by few tasks: co-locate redelivered copies by
+        # message_id and drop them before parsing, so parsing runs on every
+        # core.  Large inputs skip this and shuffle only pruned rows.
+        cores = spark.sparkContext.defaultParallelism
+        return dedupe_redeliveries(messages.repartition(cores, "message_id"))
+    return messages
 
 
 def _decoded(spark: SparkSession, base: str) -> DataFrame:

@@ -59,14 +59,6 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A small table stored as one row group is read by one task; parsing it
-    there would leave the other cores idle.  Large inputs have many splits
-    and pass through unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def few_splits(df: DataFrame) -> bool:
+    """True when a scan yields fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

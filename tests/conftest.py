@@ -44,13 +44,27 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
-def base(request, data_root) -> str:
-    """A folder of input tables: the smallest scale and the copy with odd rows."""
-    folder = os.path.join(data_root, request.param)
+@pytest.fixture(scope="session", params=["sf0.001", "odd", "sf0.001-files"])
+def base(request, data_root, spark, tmp_path_factory) -> str:
+    """A folder of input tables.
+
+    The smallest scale, the copy with odd rows, and the smallest scale with
+    its message table split into many files, as large inputs are, so that
+    queries take their many-split path.
+    """
+    name = request.param.removesuffix("-files")
+    folder = os.path.join(data_root, name)
     if not os.path.isdir(folder):
-        pytest.skip(f"no {request.param} tables")
-    return folder
+        pytest.skip(f"no {name} tables")
+    if not request.param.endswith("-files"):
+        return folder
+    copy = tmp_path_factory.mktemp("many-files")
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            df = spark.read.parquet(os.path.join(folder, f))
+            parts = 12 if f == "order_messages.parquet" else 1
+            df.repartition(parts).write.parquet(str(copy / f))
+    return str(copy)
 
 
 @pytest.fixture(scope="session")
@@ -58,16 +72,21 @@ def small_base(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+def _scan(base: str, table: str) -> str:
+    path = f"{base}/{table}.parquet"
+    return f"'{path}/*.parquet'" if os.path.isdir(path) else f"'{path}'"
+
+
 def load_messages(base: str) -> dict[int, tuple]:
     """message_id -> (publish_time, payload bytes), one per message id."""
     rows = duckdb.connect().execute(
-        f"SELECT message_id, publish_time, payload FROM '{base}/order_messages.parquet'"
+        f"SELECT message_id, publish_time, payload FROM {_scan(base, 'order_messages')}"
     ).fetchall()
     return {m: (utc(t), bytes(p)) for m, t, p in rows}
 
 
 def load_stock_counts(base: str) -> dict[str, int | None]:
-    rows = duckdb.connect().execute(f"SELECT item_id, on_hand FROM '{base}/stock_counts.parquet'").fetchall()
+    rows = duckdb.connect().execute(f"SELECT item_id, on_hand FROM {_scan(base, 'stock_counts')}").fetchall()
     return dict(rows)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import os
 
 import duckdb
 import pytest
@@ -30,7 +31,9 @@ def norm(v):
 def duck(base, sql):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
+        path = f"{base}/{t}.parquet"
+        scan = f"'{path}/*.parquet'" if os.path.isdir(path) else f"'{path}'"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM {scan}")
     return collections.Counter(tuple(norm(x) for x in row) for row in con.execute(sql).fetchall())
 
 

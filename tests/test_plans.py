@@ -28,11 +28,15 @@ def test_filters_keep_single_parse(spark, small_base):
     assert plan.count("Exchange") - plan.count("Exchange hashpartitioning") <= 1
 
 
-def test_dedupe_shuffles_pruned_rows_without_sort(spark, small_base):
-    plan = plan_of(q.item_demand(spark, small_base))
+def test_dedupe_shuffles_pruned_rows_without_sort(spark, small_base, tmp_path):
+    # A copy of the tables whose message table has many files, as large inputs do.
+    read_messages(spark, small_base).repartition(16).write.parquet(str(tmp_path / "order_messages.parquet"))
+    spark.read.parquet(f"{small_base}/stock_counts.parquet").write.parquet(str(tmp_path / "stock_counts.parquet"))
+    plan = plan_of(q.item_demand(spark, str(tmp_path)))
     assert "SortAggregate" not in plan
-    dedupe = [line for line in plan.splitlines() if "HashAggregate(keys=[message_id" in line]
-    assert dedupe and all("payload" not in line for line in dedupe)
+    keyed = [line.split("functions")[0] for line in plan.splitlines() if "HashAggregate(keys=[" in line]
+    assert keyed and not any("payload" in keys for keys in keyed)
+    assert plan.count("from_json") == 1
 
 
 def test_no_python_in_any_batch_query(spark, small_base):
