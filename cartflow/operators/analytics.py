@@ -116,13 +116,15 @@ def outcome_counts(classified_routed: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*rows)))
 
 
-def customer_sessions(orders: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+def customer_sessions(orders: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 600) -> DataFrame:
     """Sessions of each customer IP: orders less than ``gap`` apart, by publish time.
 
     A hot IP is never sorted in one task.  Sessions are first built inside
     (IP, time bucket) slices in parallel, then the per-slice sessions are
     stitched across bucket edges.  An IP has at most span / gap + buckets
     slice sessions, so the stitching step is bounded by time, not by orders.
+    The result does not depend on ``bucket_seconds``; smaller buckets spread
+    a hot IP over more tasks.
     """
     gap = gap_seconds * 1_000_000
     events = orders.where(F.col("customer_ip").isNotNull()).select(

@@ -59,6 +59,22 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, on local disk and in the checkpoint.
+
+    The redelivery dedupe keeps one key per message id for as long as
+    redeliveries may arrive, which can outgrow executor memory; RocksDB
+    holds it off-heap and on disk, and changelog checkpointing uploads only
+    the changes of each micro-batch.  A query restarted from a checkpoint
+    keeps the provider it was started with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def few_splits(df: DataFrame) -> bool:
     """True when a scan yields fewer splits than the cluster has cores."""
     return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

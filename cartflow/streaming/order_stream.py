@@ -19,6 +19,7 @@ from cartflow.operators.messages import once_per_message
 from cartflow.plans.job import AfterWrite, load_id_for, prepare, write_outputs
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
+from cartflow.session import use_rocksdb_state
 from cartflow.sources.streams import read_message_stream
 
 
@@ -38,14 +39,22 @@ def start_order_stream(
     processing_time: str | None = None,
     after_write: AfterWrite | None = None,
     query_name: str | None = None,
+    rocksdb_state: bool = True,
+    output_files: int | None = 16,
 ) -> StreamingQuery:
     """Start the job on the message folder ``source``.
 
     ``available_now`` consumes everything present and stops; otherwise the
-    query runs continuously with ``processing_time`` between triggers.  The
+    query runs continuously with ``processing_time`` between triggers.
+    ``rocksdb_state`` keeps the dedupe state in RocksDB (see
+    :func:`cartflow.session.use_rocksdb_state`).  ``output_files`` caps the
+    files each output gains per micro-batch: the batch is computed once at
+    full parallelism and cached, and only the writes are coalesced.  The
     run id comes from the checkpoint location, so restarts on the same
     checkpoint keep writing the same loads.
     """
+    if rocksdb_state:
+        use_rocksdb_state(spark)
     sinks.create(spark)
     run = load_id_for(checkpoint)
     mapping: Mapping[str, str] = sinks.currency_tables or DEFAULT_CURRENCY_TABLES
@@ -53,7 +62,9 @@ def start_order_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         prepared = batch.persist()
         try:
-            write_outputs(prepared, sinks, batch_load_id(run, batch_id), after_write)
+            prepared.count()
+            rows = prepared.coalesce(output_files) if output_files else prepared
+            write_outputs(rows, sinks, batch_load_id(run, batch_id), after_write)
         finally:
             prepared.unpersist()
 

@@ -17,10 +17,12 @@ from cartflow.operators.orders import accepted, classify
 from cartflow.operators.payments import target_table
 from cartflow.operators.stock import listed_items, stock_updates
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES, MESSAGE_SCHEMA
+from cartflow.session import use_rocksdb_state
 from cartflow.sources.streams import read_message_stream
 
 
-def _finish(writer, checkpoint: str, available_now: bool):
+def _finish(spark: SparkSession, writer, checkpoint: str, available_now: bool):
+    use_rocksdb_state(spark)
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -44,7 +46,7 @@ def start_source_copy(
     skips nor repeats rows.
     """
     stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
-    return _finish(stream.writeStream.format("parquet").option("path", target), checkpoint, available_now)
+    return _finish(spark, stream.writeStream.format("parquet").option("path", target), checkpoint, available_now)
 
 
 def start_landing_archive(
@@ -53,7 +55,7 @@ def start_landing_archive(
 ) -> StreamingQuery:
     """Archive each distinct message once, payload bytes exactly as received."""
     stream = dedupe_redeliveries(read_message_stream(spark, source, file_glob, max_files_per_trigger))
-    return _finish(stream.writeStream.format("parquet").option("path", target), checkpoint, available_now)
+    return _finish(spark, stream.writeStream.format("parquet").option("path", target), checkpoint, available_now)
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:
@@ -77,7 +79,7 @@ def start_item_demand(
         F.count(F.lit(1)).alias("units"), F.sum("first").alias("orders")
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
-    return _finish(writer, checkpoint, available_now)
+    return _finish(spark, writer, checkpoint, available_now)
 
 
 def _routed(stream: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def start_hourly_revenue(
         "revenue_cents",
     )
     writer = flat.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
-    return _finish(writer, checkpoint, available_now)
+    return _finish(spark, writer, checkpoint, available_now)
 
 
 def start_late_data_revenue(
@@ -146,4 +148,4 @@ def start_late_data_revenue(
         "revenue_cents",
     )
     writer = flat.writeStream.outputMode("append").format("parquet").option("path", target)
-    return _finish(writer, checkpoint, available_now)
+    return _finish(spark, writer, checkpoint, available_now)
