@@ -99,6 +99,23 @@ def stock_count_apply(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
     )
 
 
+def updated_stock_table(applied: DataFrame, stock_counts: DataFrame) -> DataFrame:
+    """The stock table with the applied counts merged in by item_id.
+
+    Every catalog row is kept; ``on_hand`` becomes the count after the
+    updates (null stays null) and ``updated_at`` moves to the time of the
+    merge for rows that changed.
+    """
+    merged = stock_counts.join(applied.select("item_id", "units", "on_hand_after"), "item_id", "left")
+    changed = F.col("units") > 0
+    return merged.select(
+        "item_id",
+        "item_name",
+        F.when(changed, F.col("on_hand_after")).otherwise(F.col("on_hand")).alias("on_hand"),
+        F.when(changed & F.col("on_hand").isNotNull(), F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+
+
 def stock_shortfall(applied: DataFrame) -> DataFrame:
     """Items whose count is below zero after the updates, with the units missing."""
     return applied.where(F.col("on_hand_after") < 0).select("*", (-F.col("on_hand_after")).alias("shortfall"))

@@ -23,7 +23,14 @@ from cartflow.schemas import (
     UNROUTED,
 )
 from cartflow.session import few_splits, new_run_folder
-from cartflow.sources.tables import ORDER_MESSAGES, read_messages, read_payment_history, read_stock_counts, table_path
+from cartflow.sources.tables import (
+    ORDER_MESSAGES,
+    STOCK_COUNTS,
+    read_messages,
+    read_payment_history,
+    read_stock_counts,
+    table_path,
+)
 from cartflow.streaming import reports
 from cartflow.streaming.order_stream import start_order_stream
 
@@ -142,8 +149,15 @@ def enrich_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Messages set aside, with raw payload and first failing reason."""
-    return once_per_message(orders.rejects(_classified(spark, base)))
+    """Messages set aside, with raw payload and first failing reason.
+
+    Writes them to a rejects table and returns them.
+    """
+    rejected = once_per_message(orders.rejects(_classified(spark, base)))
+    sinks = OrderSinks(new_run_folder(spark, "rejects"))
+    sinks.create(spark)
+    sinks.write_rejects(rejected, load_id_for(table_path(base, ORDER_MESSAGES)))
+    return sinks.read_rejects(spark)
 
 
 # --- payments ------------------------------------------------------------------
@@ -178,8 +192,18 @@ def unrouted_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_history_typed(spark: SparkSession, base: str) -> DataFrame:
-    """Routed payment records in the declared table schema."""
-    return _typed(spark, base).drop("publish_time")
+    """Routed payment records in the declared table schema.
+
+    Creates the three payment tables (empty ones included) with that schema,
+    writes each its rows, and returns the records with their message ids.
+    """
+    typed = _typed(spark, base).drop("publish_time")
+    sinks = OrderSinks(new_run_folder(spark, "typed"))
+    sinks.create(spark)
+    load = load_id_for(table_path(base, ORDER_MESSAGES))
+    for table in sinks.tables:
+        sinks.write_table(table, typed.where(F.col("table_name") == F.lit(table)), load)
+    return typed
 
 
 # --- stock ---------------------------------------------------------------------
@@ -218,11 +242,21 @@ def unknown_item_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_count_apply(spark: SparkSession, base: str) -> DataFrame:
-    return stock.stock_count_apply(_updates(spark, base), read_stock_counts(spark, base))
+    """Units listed against each catalog item and its count after the month.
+
+    Also writes the stock table with the new counts merged in by item_id.
+    """
+    counts = read_stock_counts(spark, base)
+    applied = stock.stock_count_apply(_updates(spark, base), counts)
+    folder = new_run_folder(spark, "stock-counts")
+    applied.write.parquet(f"{folder}/applied")
+    applied = spark.read.parquet(f"{folder}/applied")
+    stock.updated_stock_table(applied, counts).write.parquet(f"{folder}/{STOCK_COUNTS}.parquet")
+    return applied
 
 
 def stock_shortfall(spark: SparkSession, base: str) -> DataFrame:
-    return stock.stock_shortfall(stock_count_apply(spark, base))
+    return stock.stock_shortfall(stock.stock_count_apply(_updates(spark, base), read_stock_counts(spark, base)))
 
 
 def stock_level_daily(spark: SparkSession, base: str) -> DataFrame:
