@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions.text import strip
-from cartflow.schemas import ADDRESS_PARTS
 
 _NUMERIC_TOKEN = r"^\p{N}+\z"
 _DIGITS_TOKEN = r"^[0-9]+\z"
