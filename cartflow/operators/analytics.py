@@ -175,3 +175,32 @@ def order_id_conflicts(orders: DataFrame) -> DataFrame:
         F.count_distinct("cost_total").alias("totals"),
     )
     return per_order.where(F.col("messages") >= 2)
+
+
+def unroutable_currency_codes(unrouted: DataFrame) -> DataFrame:
+    """Currency texts of accepted orders that reach no payment table.
+
+    One row per exact text (null included), with orders and total cents, so
+    that the currency mapping can be extended deliberately (e.g. 'USA').
+    """
+    return unrouted.groupBy("order_currency").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(to_cents(F.col("cost_total"))).alias("total_cents")
+    )
+
+
+def payment_history_overlap(routed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Order ids this run routes to a table that already holds them.
+
+    ``routed`` and ``stored`` both carry table_name, order_id and cost_total.
+    Each side is aggregated per (table, order id) before the join, so the
+    join moves one row per id and side, however often an id repeats.
+    """
+    def per_id(df: DataFrame, prefix: str) -> DataFrame:
+        return df.where(F.col("order_id").isNotNull()).groupBy("table_name", "order_id").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.sum(to_cents(F.col("cost_total"))).alias(f"{prefix}_cents"),
+        )
+
+    return per_id(routed, "new").join(per_id(stored, "stored"), ["table_name", "order_id"], "inner").select(
+        "table_name", "order_id", "stored_rows", "stored_cents", "new_rows", "new_cents"
+    )

@@ -313,6 +313,17 @@ def customer_order_sessions(spark: SparkSession, base: str) -> DataFrame:
     return analytics.customer_sessions(once_per_message(acc))
 
 
+def unroutable_currency_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Currency texts of accepted orders that no payment table receives."""
+    return analytics.unroutable_currency_codes(unrouted_orders(spark, base))
+
+
+def payment_history_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Order ids routed by this run that the stored payment tables already hold."""
+    stored = history.union_tables(read_payment_history(spark, base))
+    return analytics.payment_history_overlap(_typed(spark, base), stored)
+
+
 def order_id_conflicts(spark: SparkSession, base: str) -> DataFrame:
     acc = _accepted(spark, base).select(
         "message_id", "order_id", F.sha2(F.col("payload"), 256).alias("digest"), "cost_total"
