@@ -135,16 +135,11 @@ def stock_level_daily(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
         .groupBy("item_id", utc_date(F.col("publish_time")).alias("day"))
         .agg(F.count(F.lit(1)).alias("units"))
     )
-    # A single row holding the first and last publish date.
-    bounds = dated.agg(
-        F.min(utc_date(F.col("publish_time"))).alias("first_day"),
-        F.max(utc_date(F.col("publish_time"))).alias("last_day"),
-    ).where(F.col("first_day").isNotNull())
-    grid = (
-        stock_counts.select("item_id", "on_hand")
-        .join(F.broadcast(bounds), how="inner")
-        .select("item_id", "on_hand", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    )
+    # First and last publish date, as one scalar subquery evaluated once.
+    day = utc_date(F.col("publish_time"))
+    bounds = dated.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    days = F.sequence(bounds.getField("first"), bounds.getField("last"))
+    grid = stock_counts.select("item_id", "on_hand", F.explode(days).alias("day"))
     levels = grid.join(daily, ["item_id", "day"], "left").select(
         "item_id", "day", "on_hand", F.coalesce(F.col("units"), F.lit(0).cast("bigint")).alias("units")
     )
@@ -160,10 +155,8 @@ def heavy_hitter_items(updates: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: map-side partial aggregation keeps a hot item cheap.
     """
     per_item = listed_items(updates).groupBy("item_id").agg(F.sum("first").alias("orders"))
-    # A single row holding the number of orders.
-    total = updates.agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_item.join(F.broadcast(total), how="inner")
-        .where(F.col("orders") > F.col("n") * F.lit(share))
-        .select("item_id", F.col("orders").cast("double").alias("orders_estimate"))
+    # The number of orders, as a scalar subquery evaluated once.
+    n = updates.agg(F.count(F.lit(1))).scalar()
+    return per_item.where(F.col("orders") > n * F.lit(share)).select(
+        "item_id", F.col("orders").cast("double").alias("orders_estimate")
     )
