@@ -116,48 +116,72 @@ def outcome_counts(classified_routed: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*rows)))
 
 
-def customer_sessions(orders: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 600) -> DataFrame:
-    """Sessions of each customer IP: orders less than ``gap`` apart, by publish time.
+def merge_intervals(pieces: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Merge activity intervals closer than ``gap`` microseconds, per ``keys``.
 
-    A hot IP is never sorted in one task.  Sessions are first built inside
-    (IP, time bucket) slices in parallel, then the per-slice sessions are
-    stitched across bucket edges.  An IP has at most span / gap + buckets
-    slice sessions, so the stitching step is bounded by time, not by orders.
-    The result does not depend on ``bucket_seconds``; smaller buckets spread
-    a hot IP over more tasks.
+    ``pieces`` holds ``first`` and ``last`` (microseconds), ``orders`` and
+    ``cents``.  Sorted by ``first``, an interval starts a new group when it
+    begins ``gap`` or more after the latest end seen so far in its key, so
+    overlapping and late-arriving intervals fold into the right group.
     """
-    gap = gap_seconds * 1_000_000
-    events = orders.where(F.col("customer_ip").isNotNull()).select(
+    order = Window.partitionBy(*keys).orderBy("first")
+    seen_last = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(seen_last.isNull() | (F.col("first") - seen_last >= gap), 1).otherwise(0)
+    flagged = pieces.select(*keys, "first", "last", "orders", "cents", starts.alias("starts"))
+    grouped = flagged.select("*", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("group"))
+    return grouped.groupBy(*keys, "group").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("orders").alias("orders"),
+        F.sum("cents").alias("cents"),
+    ).drop("group")
+
+
+def session_events(orders: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Each order with an IP as a zero-length interval in its time slice."""
+    t = F.unix_micros("publish_time")
+    return orders.where(F.col("customer_ip").isNotNull()).select(
         "customer_ip",
-        F.unix_micros("publish_time").alias("t"),
+        F.floor(t / (bucket_seconds * 1_000_000)).alias("bucket"),
+        t.alias("first"),
+        t.alias("last"),
+        F.lit(1).cast("bigint").alias("orders"),
         to_cents(F.col("cost_total")).alias("cents"),
     )
-    events = events.select("*", F.floor(F.col("t") / (bucket_seconds * 1_000_000)).alias("bucket"))
-    in_slice = Window.partitionBy("customer_ip", "bucket").orderBy("t")
-    prev = F.lag("t").over(in_slice)
-    flagged = events.select("*", F.when(prev.isNull() | (F.col("t") - prev >= gap), 1).otherwise(0).alias("starts"))
-    numbered = flagged.select("*", F.sum("starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)).alias("n"))
-    pieces = numbered.groupBy("customer_ip", "bucket", "n").agg(
-        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("orders"), F.sum("cents").alias("cents")
-    )
-    by_ip = Window.partitionBy("customer_ip").orderBy("first")
-    prev_last = F.lag("last").over(by_ip)
-    pieces = pieces.select(
-        "*", F.when(prev_last.isNull() | (F.col("first") - prev_last >= gap), 1).otherwise(0).alias("starts")
-    )
-    pieces = pieces.select("*", F.sum("starts").over(by_ip.rowsBetween(Window.unboundedPreceding, 0)).alias("session"))
-    sessions = pieces.groupBy("customer_ip", "session").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("orders").alias("orders"), F.sum("cents").alias("total_cents")
-    )
+
+
+def slice_pieces(intervals: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions inside each (IP, time slice): the parallel first step."""
+    return merge_intervals(intervals, ["customer_ip", "bucket"], gap_seconds * 1_000_000)
+
+
+def stitch_sessions(pieces: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Join slice sessions across slice edges into whole sessions per IP."""
+    gap = gap_seconds * 1_000_000
+    sessions = merge_intervals(pieces.drop("bucket"), ["customer_ip"], gap)
     return sessions.select(
         "customer_ip",
         F.timestamp_micros("first").alias("session_start"),
         F.timestamp_micros(F.col("last") + gap).alias("session_end"),
         F.col("orders").cast("bigint").alias("orders"),
-        F.col("total_cents").cast("bigint").alias("total_cents"),
+        F.col("cents").cast("bigint").alias("total_cents"),
     )
 
 
+def customer_sessions(orders: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 600) -> DataFrame:
+    """Sessions of each customer IP: orders less than ``gap`` apart, by publish time.
+
+    A hot IP is never sorted in one task.  Sessions are first built inside
+    (IP, time slice) partitions in parallel, then the slice sessions are
+    stitched across slice edges.  An IP has at most span / gap + slices
+    slice sessions, so the stitching step is bounded by time, not by orders.
+    The result does not depend on ``bucket_seconds``; smaller slices spread
+    a hot IP over more tasks.
+    """
+    pieces = slice_pieces(session_events(orders, bucket_seconds), gap_seconds)
+    return stitch_sessions(pieces, gap_seconds)
+
+
 def order_id_conflicts(orders: DataFrame) -> DataFrame:
     """Order ids used by two or more accepted messages.
 

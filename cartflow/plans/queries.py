@@ -31,7 +31,7 @@ from cartflow.sources.tables import (
     read_stock_counts,
     table_path,
 )
-from cartflow.streaming import reports
+from cartflow.streaming import reports, sessions
 from cartflow.streaming.order_stream import start_order_stream
 
 # --- shared inputs -------------------------------------------------------------
@@ -430,6 +430,16 @@ def hourly_revenue_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def customer_order_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Customer sessions kept by a stream over the message table, read back whole."""
+    run = new_run_folder(spark, "sessions")
+    query = sessions.start_customer_sessions(
+        spark, base, f"{run}/out", f"{run}/checkpoint", file_glob=f"{ORDER_MESSAGES}.parquet"
+    )
+    query.awaitTermination()
+    return sessions.read_sessions(spark, f"{run}/out")
+
+
 def late_data_windowed_revenue(spark: SparkSession, base: str) -> DataFrame:
     target, _ = _stream_report(spark, base, "late-revenue", reports.start_late_data_revenue)
     return spark.read.schema(
