@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.text import strip
 
-_NUMERIC_TOKEN = r"^\p{N}+\z"
+_NUMERIC_TOKEN = r"^\p{Nd}+\z"
 _DIGITS_TOKEN = r"^[0-9]+\z"
 # Trailing "ST 12345" or "ST 12345-6789", optionally preceded by city words.
 _SPEC_TAIL = r"(?s)^(?:(.*?)\s+)?([A-Z]{2})\s+([0-9]{5}(?:-[0-9]{4})?)$"

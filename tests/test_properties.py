@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,8 @@ from cartflow.operators.orders import classify
 from cartflow.schemas import MESSAGE_SCHEMA
 from tests import model
 
-SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+# More examples on request: PROPERTY_EXAMPLES=50 python -m pytest tests/test_properties.py
+SETTINGS = settings(max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "4")), deadline=None, suppress_health_check=list(HealthCheck))
 
 # Address-like text made up for the test from a small alphabet of tokens.
 TOKENS = st.sampled_from(
