@@ -32,7 +32,7 @@ def decode(messages: DataFrame) -> DataFrame:
     ok = codec.is_decoded(F.col(_PARSED))
     fields = [F.when(F.col("decoded"), F.col(_PARSED).getField(c)).alias(c) for c in ORDER_COLUMNS]
     return parsed.withColumn("decoded", ok).select(
-        *[c for c in messages.columns], "decoded", *fields
+        *messages.columns, "decoded", *fields
     )
 
 
