@@ -19,6 +19,7 @@ from cartflow.schemas import (
     CURRENCY_TABLES_WITH_USA,
     DEFAULT_CURRENCY_TABLES,
     ENRICHED_COLUMNS,
+    PAYMENT_TABLES,
     TABLE_CURRENCY,
     UNROUTED,
 )
@@ -361,14 +362,13 @@ def order_backfill_job(spark: SparkSession, base: str) -> DataFrame:
 def payment_history_append(spark: SparkSession, base: str) -> DataFrame:
     """Append this run's payment rows to the existing payment-history tables.
 
-    The stored rows are adopted unchanged as the 'earlier' load; the run is
-    written as its own load, so running it again replaces its own rows only.
+    The stored tables stay where they are and are never rewritten; the run
+    is written as its own load next to them, so running it again replaces
+    only its own rows.  Returns each table's full content.
     """
     run = new_run_folder(spark, "append")
-    sinks = OrderSinks(f"{run}/tables")
+    sinks = OrderSinks(f"{run}/tables", earlier={t: table_path(base, t) for t in PAYMENT_TABLES})
     sinks.create(spark)
-    for table, rows in read_payment_history(spark, base).items():
-        sinks.import_rows(table, rows)
     load = load_id_for(table_path(base, ORDER_MESSAGES))
     prepared = once_per_message(prepare(_raw(spark, base))).where(
         F.col("reason").isNull() & F.col("table_name").isNotNull()

@@ -41,6 +41,9 @@ class OrderSinks:
 
     root: str
     currency_tables: Mapping[str, str] = field(default_factory=lambda: dict(DEFAULT_CURRENCY_TABLES))
+    # Payment tables written before this layout, read as they are stored and
+    # never rewritten: a table is its earlier rows plus every load written here.
+    earlier: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def tables(self) -> list[str]:
@@ -81,7 +84,11 @@ class OrderSinks:
 
     # Readers: the declared schema, load column dropped.
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.table_path(table)).select(*PAYMENT_COLUMNS)
+        loads = spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.table_path(table)).select(*PAYMENT_COLUMNS)
+        if table not in self.earlier:
+            return loads
+        stored = spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.earlier[table]).select(*PAYMENT_COLUMNS)
+        return stored.unionByName(loads)
 
     def read_tables(self, spark: SparkSession) -> DataFrame:
         frames = [self.read_table(spark, t).select(F.lit(t).alias("table_name"), *PAYMENT_COLUMNS) for t in self.tables]
@@ -95,7 +102,3 @@ class OrderSinks:
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path).select("message_id", "payload", "reason")
-
-    def import_rows(self, table: str, rows: DataFrame, load_id: str = "earlier") -> None:
-        """Adopt rows written by earlier loads into a table, unchanged."""
-        self.write_table(table, rows, load_id)
