@@ -384,7 +384,14 @@ def payment_history_append(spark: SparkSession, base: str) -> DataFrame:
 def _stream_job(spark: SparkSession, base: str) -> OrderSinks:
     run = new_run_folder(spark, "stream")
     sinks = OrderSinks(f"{run}/out")
-    query = start_order_stream(spark, base, sinks, f"{run}/checkpoint", file_glob=f"{ORDER_MESSAGES}.parquet")
+    query = start_order_stream(
+        spark,
+        base,
+        sinks,
+        f"{run}/checkpoint",
+        file_glob=f"{ORDER_MESSAGES}.parquet",
+        spread_input=few_splits(read_messages(spark, base)),
+    )
     query.awaitTermination()
     return sinks
 

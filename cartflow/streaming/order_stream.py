@@ -41,6 +41,7 @@ def start_order_stream(
     query_name: str | None = None,
     rocksdb_state: bool = True,
     output_files: int | None = 16,
+    spread_input: bool = False,
 ) -> StreamingQuery:
     """Start the job on the message folder ``source``.
 
@@ -49,7 +50,11 @@ def start_order_stream(
     ``rocksdb_state`` keeps the dedupe state in RocksDB (see
     :func:`cartflow.session.use_rocksdb_state`).  ``output_files`` caps the
     files each output gains per micro-batch: the batch is computed once at
-    full parallelism and cached, and only the writes are coalesced.  The
+    full parallelism and cached, and only the writes are coalesced.
+    ``spread_input`` hash-partitions raw messages by message_id before
+    parsing, for sources whose micro-batches hold fewer files than cores; it
+    is the partitioning the dedupe state needs anyway, so it adds no shuffle,
+    but that shuffle then carries raw payloads instead of prepared rows.  The
     run id comes from the checkpoint location, so restarts on the same
     checkpoint keep writing the same loads.
     """
@@ -69,6 +74,8 @@ def start_order_stream(
             prepared.unpersist()
 
     messages = read_message_stream(spark, source, file_glob, max_files_per_trigger)
+    if spread_input:
+        messages = messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "message_id")
     prepared = once_per_message(prepare(messages, mapping))
     writer = prepared.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:
