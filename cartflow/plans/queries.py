@@ -409,21 +409,22 @@ def stream_stock_sink(spark: SparkSession, base: str) -> DataFrame:
     return _stream_job(spark, base).read_stock(spark)
 
 
-def _stream_report(spark: SparkSession, base: str, name: str, start) -> tuple[str, object]:
+def _stream_report(spark: SparkSession, base: str, name: str, start, parses: bool = True) -> tuple[str, object]:
     run = new_run_folder(spark, name)
     target = f"{run}/out"
-    query = start(spark, base, target, f"{run}/checkpoint", file_glob=f"{ORDER_MESSAGES}.parquet")
+    extra = {"spread_input": few_splits(read_messages(spark, base))} if parses else {}
+    query = start(spark, base, target, f"{run}/checkpoint", file_glob=f"{ORDER_MESSAGES}.parquet", **extra)
     query.awaitTermination()
     return target, query
 
 
 def stream_order_source(spark: SparkSession, base: str) -> DataFrame:
-    target, _ = _stream_report(spark, base, "source", reports.start_source_copy)
+    target, _ = _stream_report(spark, base, "source", reports.start_source_copy, parses=False)
     return reports.read_archive(spark, target)
 
 
 def order_landing_archive(spark: SparkSession, base: str) -> DataFrame:
-    target, _ = _stream_report(spark, base, "archive", reports.start_landing_archive)
+    target, _ = _stream_report(spark, base, "archive", reports.start_landing_archive, parses=False)
     return reports.read_archive(spark, target)
 
 
@@ -441,7 +442,12 @@ def customer_order_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
     """Customer sessions kept by a stream over the message table, read back whole."""
     run = new_run_folder(spark, "sessions")
     query = sessions.start_customer_sessions(
-        spark, base, f"{run}/out", f"{run}/checkpoint", file_glob=f"{ORDER_MESSAGES}.parquet"
+        spark,
+        base,
+        f"{run}/out",
+        f"{run}/checkpoint",
+        file_glob=f"{ORDER_MESSAGES}.parquet",
+        spread_input=few_splits(read_messages(spark, base)),
     )
     query.awaitTermination()
     return sessions.read_sessions(spark, f"{run}/out")

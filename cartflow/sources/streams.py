@@ -26,3 +26,15 @@ def read_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def spread_by_message(messages: DataFrame) -> DataFrame:
+    """Hash-partition a message stream by message_id before parsing.
+
+    For micro-batches that hold fewer files than cores.  The partitioning is
+    the one a per-message dedupe state needs (same key, the session's shuffle
+    partitions), so the dedupe adds no second shuffle; the shuffle then
+    carries raw payloads rather than parsed rows.
+    """
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return messages.repartition(partitions, "message_id")

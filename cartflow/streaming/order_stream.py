@@ -20,7 +20,7 @@ from cartflow.plans.job import AfterWrite, load_id_for, prepare, write_outputs
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 from cartflow.session import use_rocksdb_state
-from cartflow.sources.streams import read_message_stream
+from cartflow.sources.streams import read_message_stream, spread_by_message
 
 
 def batch_load_id(run: str, batch_id: int) -> str:
@@ -75,7 +75,7 @@ def start_order_stream(
 
     messages = read_message_stream(spark, source, file_glob, max_files_per_trigger)
     if spread_input:
-        messages = messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "message_id")
+        messages = spread_by_message(messages)
     prepared = once_per_message(prepare(messages, mapping))
     writer = prepared.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:

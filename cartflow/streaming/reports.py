@@ -18,7 +18,7 @@ from cartflow.operators.payments import target_table
 from cartflow.operators.stock import listed_items, stock_updates
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES, MESSAGE_SCHEMA
 from cartflow.session import use_rocksdb_state
-from cartflow.sources.streams import read_message_stream
+from cartflow.sources.streams import read_message_stream, spread_by_message
 
 
 def _finish(spark: SparkSession, writer, checkpoint: str, available_now: bool):
@@ -37,8 +37,13 @@ def _overwrite_each_batch(path: str):
 
 
 def start_source_copy(
-    spark: SparkSession, source: str, target: str, checkpoint: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Copy the raw message stream, redeliveries included, to a Parquet folder.
 
@@ -50,8 +55,13 @@ def start_source_copy(
 
 
 def start_landing_archive(
-    spark: SparkSession, source: str, target: str, checkpoint: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Archive each distinct message once, payload bytes exactly as received."""
     stream = dedupe_redeliveries(read_message_stream(spark, source, file_glob, max_files_per_trigger))
@@ -63,8 +73,14 @@ def read_archive(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_item_demand(
-    spark: SparkSession, source: str, target: str, checkpoint: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    spread_input: bool = False,
 ) -> StreamingQuery:
     """Running units and orders per item id, rewritten after every micro-batch.
 
@@ -73,6 +89,8 @@ def start_item_demand(
     loses nor double-counts an order.  State holds one row per item id.
     """
     stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
+    if spread_input:
+        stream = spread_by_message(stream)
     orders = accepted(classify(stream)).select("message_id", "order_id", "order_items")
     updates = once_per_message(stock_updates(orders))
     counts = listed_items(updates).groupBy("item_id").agg(
@@ -95,15 +113,22 @@ def _routed(stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_revenue(
-    spark: SparkSession, source: str, target: str, checkpoint: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    spread_input: bool = False,
 ) -> StreamingQuery:
     """One-hour tumbling windows of routed revenue per table, by publish time.
 
     No watermark: every order counts however late it arrives; the state is
     one row per (hour, table), so it grows with time, not with orders.
     """
-    routed = _routed(read_message_stream(spark, source, file_glob, max_files_per_trigger))
+    stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
+    routed = _routed(spread_by_message(stream) if spread_input else stream)
     windows = routed.groupBy(F.window("publish_time", "1 hour"), "table_name").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("cents").alias("revenue_cents")
     )
@@ -119,8 +144,15 @@ def start_hourly_revenue(
 
 
 def start_late_data_revenue(
-    spark: SparkSession, source: str, target: str, checkpoint: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True, lateness: str = "2 hours",
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    spread_input: bool = False,
+    lateness: str = "2 hours",
 ) -> StreamingQuery:
     """Hourly revenue per table by order event time, closed behind a watermark.
 
@@ -131,7 +163,8 @@ def start_late_data_revenue(
     the previous micro-batch, so a row is dropped at most one batch later
     than a single-operator query would drop it.
     """
-    routed = _routed(read_message_stream(spark, source, file_glob, max_files_per_trigger))
+    stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
+    routed = _routed(spread_by_message(stream) if spread_input else stream)
     timed = routed.select("*", parse_customer_time(F.col("customer_time")).alias("event_time")).where(
         F.col("event_time").isNotNull()
     )

@@ -24,7 +24,7 @@ from cartflow.operators.analytics import session_events, slice_pieces, stitch_se
 from cartflow.operators.messages import once_per_message
 from cartflow.operators.orders import accepted, classify
 from cartflow.session import use_rocksdb_state
-from cartflow.sources.streams import read_message_stream
+from cartflow.sources.streams import read_message_stream, spread_by_message
 
 PIECE_SCHEMA = T.StructType(
     [
@@ -80,6 +80,7 @@ def start_customer_sessions(
     gap_seconds: int = 1800,
     bucket_seconds: int = 600,
     after_write: Callable[[str, int], None] | None = None,
+    spread_input: bool = False,
 ) -> StreamingQuery:
     """Keep the session pieces of accepted orders current in ``target``.
 
@@ -91,6 +92,8 @@ def start_customer_sessions(
     use_rocksdb_state(spark)
     _create(spark, target)
     stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
+    if spread_input:
+        stream = spread_by_message(stream)
     orders = accepted(classify(stream)).select("message_id", "customer_ip", "publish_time", "cost_total")
 
     def process(batch: DataFrame, batch_id: int) -> None:
