@@ -36,13 +36,15 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--max-files", type=int)
     stream.add_argument("--every", default="1 minute")
     stream.add_argument("--available-now", action="store_true")
+    for command in (backfill, stream):
+        command.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cartflow-{args.command}").getOrCreate()
     sinks = OrderSinks(args.output)
     if args.command == "backfill":
         load = args.load_id or load_id_for(table_path(args.input, ORDER_MESSAGES))
-        run_backfill(spark, read_messages(spark, args.input), sinks, load, args.staging)
+        run_backfill(spark, read_messages(spark, args.input), sinks, load, args.staging, on_error=args.on_error)
     else:
         query = start_order_stream(
             spark,
@@ -52,6 +54,7 @@ def main(argv: list[str] | None = None) -> None:
             max_files_per_trigger=args.max_files,
             available_now=args.available_now,
             processing_time=args.every,
+            on_error=args.on_error,
         )
         query.awaitTermination()
 

@@ -26,9 +26,17 @@ from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 AfterWrite = Callable[[str, str], None]
 
 
-def prepare(messages: DataFrame, mapping: Mapping[str, str] = DEFAULT_CURRENCY_TABLES) -> DataFrame:
+def prepare(
+    messages: DataFrame,
+    mapping: Mapping[str, str] = DEFAULT_CURRENCY_TABLES,
+    on_error: str = "quarantine",
+) -> DataFrame:
     """Everything the outputs need, one row per delivery of a message.
 
+    ``on_error="quarantine"`` (the default) keeps failing messages as rows with
+    a ``reason`` for the rejects output; ``on_error="fail"`` stops the job at
+    the first message that fails a check, naming the reason and message id.
+
     Apply :func:`once_per_message` to the result to drop redeliveries; doing
     it after this projection shuffles the prepared rows, not the raw payloads.
 
@@ -36,7 +44,12 @@ def prepare(messages: DataFrame, mapping: Mapping[str, str] = DEFAULT_CURRENCY_T
     rejected messages), table_name (null when unrouted or rejected), the typed
     payment columns and ``value``, the stock message.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     classified = classify(messages)
+    if on_error == "fail":
+        failure = F.raise_error(F.format_string("order message %d rejected: %s", F.col("message_id"), F.col("reason")))
+        classified = classified.where(F.when(F.col("reason").isNotNull(), failure).isNull())
     accepted = F.col("reason").isNull()
     stock_value = to_json_text(F.col("order_id"), F.transform("order_items", lambda i: i["id"]).alias("item_list"))
     return classified.select(
@@ -83,6 +96,7 @@ def run_backfill(
     load_id: str,
     staging_path: str,
     after_write: AfterWrite | None = None,
+    on_error: str = "quarantine",
 ) -> None:
     """Run the job over a whole table of messages as one load.
 
@@ -90,7 +104,7 @@ def run_backfill(
     and every output reads it back, so payloads are parsed once and a lost
     executor costs a re-read rather than a re-parse of the input.
     """
-    prepared = once_per_message(prepare(messages, sinks.currency_tables))
+    prepared = once_per_message(prepare(messages, sinks.currency_tables, on_error))
     prepared.write.mode("overwrite").parquet(staging_path)
     sinks.create(spark)
     staged = spark.read.parquet(staging_path)

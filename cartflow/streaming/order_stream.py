@@ -42,6 +42,7 @@ def start_order_stream(
     rocksdb_state: bool = True,
     output_files: int | None = 16,
     spread_input: bool = False,
+    on_error: str = "quarantine",
 ) -> StreamingQuery:
     """Start the job on the message folder ``source``.
 
@@ -54,7 +55,8 @@ def start_order_stream(
     ``spread_input`` hash-partitions raw messages by message_id before
     parsing, for sources whose micro-batches hold fewer files than cores; it
     is the partitioning the dedupe state needs anyway, so it adds no shuffle,
-    but that shuffle then carries raw payloads instead of prepared rows.  The
+    but that shuffle then carries raw payloads instead of prepared rows.
+    ``on_error`` is "quarantine" (rejects output) or "fail" (stop the query).  The
     run id comes from the checkpoint location, so restarts on the same
     checkpoint keep writing the same loads.
     """
@@ -76,7 +78,7 @@ def start_order_stream(
     messages = read_message_stream(spark, source, file_glob, max_files_per_trigger)
     if spread_input:
         messages = spread_by_message(messages)
-    prepared = once_per_message(prepare(messages, mapping))
+    prepared = once_per_message(prepare(messages, mapping, on_error))
     writer = prepared.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

@@ -200,3 +200,10 @@ def test_sample_order_end_to_end(spark):
     assert (row.order_id, tuple(row.order_address), row.customer_first_name, row.customer_last_name) == (
         46386, (3857, "Veronica Prairie Suite 215", "New Charles", "WI", 6550), "Maria", "Kearney")
     assert (row.customer_ip, row.cost_total) == ("177.216.164.66", 8074.55)
+
+
+def test_fail_mode_stops_on_first_reject(spark):
+    good = prepare(messages(spark, [json.dumps(SAMPLE)]), on_error="fail").collect()
+    assert len(good) == 1 and good[0].reason is None
+    with pytest.raises(Exception, match="rejected: bad_name"):
+        prepare(messages(spark, [json.dumps(SAMPLE), variant(customer_name="Ana")]), on_error="fail").collect()
