@@ -121,26 +121,32 @@ def order_items_flat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_customer_name(spark: SparkSession, base: str) -> DataFrame:
+    """First and second space-separated token of each decoded customer name."""
     return once_per_message(orders.split_customer_name(_decoded(spark, base)))
 
 
 def split_street_address(spark: SparkSession, base: str) -> DataFrame:
+    """Job-rule split of addresses with three or more comma segments."""
     return once_per_message(orders.split_street_addresses(_decoded(spark, base)))
 
 
 def split_military_address(spark: SparkSession, base: str) -> DataFrame:
+    """Job-rule split of addresses with fewer than three comma segments."""
     return once_per_message(orders.split_military_addresses(_decoded(spark, base)))
 
 
 def split_address_spec(spark: SparkSession, base: str) -> DataFrame:
+    """Split of every decoded address by the written requirement."""
     return once_per_message(orders.split_spec_addresses(_decoded(spark, base)))
 
 
 def address_mode_disagreement(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses whose job-rule and written-rule parts differ."""
     return once_per_message(orders.address_mode_disagreement(_decoded(spark, base)))
 
 
 def order_cost_total(spark: SparkSession, base: str) -> DataFrame:
+    """Exact total of each decoded order whose amounts are all present."""
     return once_per_message(orders.order_cost_totals(_decoded(spark, base)))
 
 
@@ -165,30 +171,37 @@ def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_record(spark: SparkSession, base: str) -> DataFrame:
+    """Payment record of each accepted order, parts as text."""
     return once_per_message(payments.payment_records(_accepted(spark, base)))
 
 
 def filter_usd(spark: SparkSession, base: str) -> DataFrame:
+    """Payment records of orders whose currency is exactly USD."""
     return once_per_message(payments.filter_currency(_accepted(spark, base), "USD"))
 
 
 def filter_eur(spark: SparkSession, base: str) -> DataFrame:
+    """Payment records of orders whose currency is exactly EUR."""
     return once_per_message(payments.filter_currency(_accepted(spark, base), "EUR"))
 
 
 def filter_gbp(spark: SparkSession, base: str) -> DataFrame:
+    """Payment records of orders whose currency is exactly GBP."""
     return once_per_message(payments.filter_currency(_accepted(spark, base), "GBP"))
 
 
 def route_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Target payment table of each accepted order (null when unrouted)."""
     return once_per_message(payments.route_payments(_accepted(spark, base), DEFAULT_CURRENCY_TABLES))
 
 
 def route_payments_with_usa(spark: SparkSession, base: str) -> DataFrame:
+    """Routing with the dollar code USA also reaching the USD table."""
     return once_per_message(payments.route_payments(_accepted(spark, base), CURRENCY_TABLES_WITH_USA))
 
 
 def unrouted_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted orders that no payment table receives."""
     return once_per_message(payments.unrouted_orders(_accepted(spark, base)))
 
 
@@ -211,14 +224,17 @@ def payment_history_typed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_update(spark: SparkSession, base: str) -> DataFrame:
+    """Order id and item ids of each accepted order."""
     return _updates(spark, base).select("message_id", "order_id", "item_list")
 
 
 def encode_stock_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Each stock update as a JSON message body."""
     return stock.encode_stock_messages(_updates(spark, base))
 
 
 def stock_update_per_item(spark: SparkSession, base: str) -> DataFrame:
+    """One message per cart entry, with integer ids."""
     return stock.stock_updates_per_item(_updates(spark, base))
 
 
@@ -235,10 +251,12 @@ def stock_update_publish(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Units and orders per listed item id, and whether the catalog knows it."""
     return stock.item_demand(_updates(spark, base), read_stock_counts(spark, base))
 
 
 def unknown_item_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Listed item ids the catalog lacks."""
     return stock.unknown_item_ids(_updates(spark, base), read_stock_counts(spark, base))
 
 
@@ -257,14 +275,17 @@ def stock_count_apply(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_shortfall(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog items whose count falls below zero after the updates."""
     return stock.stock_shortfall(stock.stock_count_apply(_updates(spark, base), read_stock_counts(spark, base)))
 
 
 def stock_level_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily units and end-of-day count of every catalog item."""
     return stock.stock_level_daily(_updates(spark, base), read_stock_counts(spark, base))
 
 
 def heavy_hitter_items(spark: SparkSession, base: str) -> DataFrame:
+    """Item ids listed by more than 1% of accepted orders."""
     return stock.heavy_hitter_items(_updates(spark, base))
 
 
@@ -272,26 +293,32 @@ def heavy_hitter_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revenue_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and revenue per payment table and state code."""
     return analytics.revenue_by_state(_typed(spark, base))
 
 
 def daily_revenue_by_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and revenue per UTC publish date and payment table."""
     return analytics.daily_revenue(_typed(spark, base))
 
 
 def top_customers_by_spend(spark: SparkSession, base: str) -> DataFrame:
+    """The ten customer IPs with the highest spend in each payment table."""
     return analytics.top_customers_by_spend(_typed(spark, base))
 
 
 def approx_distinct_customers_by_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customer IPs per payment table."""
     return analytics.approx_distinct_customers(_typed(spark, base))
 
 
 def approx_order_total_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentile of totals per payment table."""
     return analytics.approx_total_percentiles(_typed(spark, base))
 
 
 def approx_event_lag_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact count and estimated percentiles of the publish lag."""
     return analytics.approx_lag_percentiles(order_event_time(spark, base))
 
 
@@ -302,14 +329,17 @@ def _outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reject_rate_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Messages, accepted orders and rejects by reason per UTC hour."""
     return analytics.reject_rate_by_hour(_outcomes(spark, base))
 
 
 def order_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Messages and total cents per outcome, all nine outcomes."""
     return analytics.outcome_counts(_outcomes(spark, base))
 
 
 def customer_order_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions of each customer IP, separated by 30-minute pauses."""
     acc = _accepted(spark, base).select("message_id", "customer_ip", "publish_time", "cost_total")
     return analytics.customer_sessions(once_per_message(acc))
 
@@ -326,6 +356,7 @@ def payment_history_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_id_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Order ids shared by two or more accepted messages."""
     acc = _accepted(spark, base).select(
         "message_id", "order_id", F.sha2(F.col("payload"), 256).alias("digest"), "cost_total"
     )
@@ -336,10 +367,12 @@ def order_id_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_history_union(spark: SparkSession, base: str) -> DataFrame:
+    """The three stored payment tables as one, with a currency column."""
     return history.union_tables(read_payment_history(spark, base), label="currency", values=TABLE_CURRENCY)
 
 
 def payment_history_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct stored payment rows per table, with their copy counts."""
     return history.dedupe_rows(history.union_tables(read_payment_history(spark, base)))
 
 
@@ -402,10 +435,12 @@ def order_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_payment_sinks(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the job; return the rows of the three payment tables."""
     return _stream_job(spark, base).read_tables(spark)
 
 
 def stream_stock_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the job; return the stock-update messages written."""
     return _stream_job(spark, base).read_stock(spark)
 
 
@@ -419,21 +454,25 @@ def _stream_report(spark: SparkSession, base: str, name: str, start, parses: boo
 
 
 def stream_order_source(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the raw message stream; return what landed."""
     target, _ = _stream_report(spark, base, "source", reports.start_source_copy, parses=False)
     return reports.read_archive(spark, target)
 
 
 def order_landing_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive each distinct message once; return the archive."""
     target, _ = _stream_report(spark, base, "archive", reports.start_landing_archive, parses=False)
     return reports.read_archive(spark, target)
 
 
 def item_demand_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running units and orders per item id kept by a stream."""
     target, _ = _stream_report(spark, base, "item-demand", reports.start_item_demand)
     return spark.read.parquet(target).select("item_id", "units", "orders")
 
 
 def hourly_revenue_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly publish-time revenue windows per payment table kept by a stream."""
     target, _ = _stream_report(spark, base, "hourly-revenue", reports.start_hourly_revenue)
     return spark.read.parquet(target)
 
@@ -454,6 +493,7 @@ def customer_order_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_data_windowed_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly event-time revenue per payment table, closed behind a watermark."""
     target, _ = _stream_report(spark, base, "late-revenue", reports.start_late_data_revenue)
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, table_name string, orders bigint, revenue_cents bigint"
