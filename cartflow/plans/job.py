@@ -10,6 +10,7 @@ so their outputs are equal by construction.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,12 +101,15 @@ def run_backfill(
 ) -> None:
     """Run the job over a whole table of messages as one load.
 
-    The prepared frame is written once to ``staging_path`` (a shared folder)
-    and every output reads it back, so payloads are parsed once and a lost
-    executor costs a re-read rather than a re-parse of the input.
+    The prepared frame is written once to a new folder under
+    ``staging_path`` (a shared folder) and every output reads it back, so
+    payloads are parsed once and a lost executor costs a re-read rather than
+    a re-parse of the input.  Nothing already under ``staging_path`` is
+    touched.
     """
+    staged_path = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
     prepared = once_per_message(prepare(messages, sinks.currency_tables, on_error))
-    prepared.write.mode("overwrite").parquet(staging_path)
+    prepared.write.parquet(staged_path)
     sinks.create(spark)
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.parquet(staged_path)
     write_outputs(staged, sinks, load_id, after_write)

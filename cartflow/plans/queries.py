@@ -468,13 +468,13 @@ def order_landing_archive(spark: SparkSession, base: str) -> DataFrame:
 def item_demand_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running units and orders per item id kept by a stream."""
     target, _ = _stream_report(spark, base, "item-demand", reports.start_item_demand)
-    return spark.read.parquet(target).select("item_id", "units", "orders")
+    return reports.read_latest(spark, target).select("item_id", "units", "orders")
 
 
 def hourly_revenue_stream(spark: SparkSession, base: str) -> DataFrame:
     """Hourly publish-time revenue windows per payment table kept by a stream."""
     target, _ = _stream_report(spark, base, "hourly-revenue", reports.start_hourly_revenue)
-    return spark.read.parquet(target)
+    return reports.read_latest(spark, target)
 
 
 def customer_order_sessions_stream(spark: SparkSession, base: str) -> DataFrame:

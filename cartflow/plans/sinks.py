@@ -3,7 +3,8 @@
 Each output is a folder partitioned by ``load``, the id of the load (a
 backfill run, or one micro-batch of a stream) that wrote it.  A load
 overwrites only its own partition, so writing the same load twice leaves one
-copy: a replayed micro-batch or a rerun backfill adds nothing.
+copy: a replayed micro-batch or a rerun backfill adds nothing.  Nothing else
+in an output folder is ever replaced or removed.
 """
 
 from __future__ import annotations
@@ -64,11 +65,11 @@ class OrderSinks:
         """Create every output with its declared schema, empty ones included."""
         for table in self.tables:
             empty = spark.createDataFrame([], PAYMENT_TABLE_SCHEMA)
-            empty.write.mode("overwrite").parquet(f"{self.table_path(table)}/{LOAD_COLUMN}={CREATED_LOAD}")
-        spark.createDataFrame([], REJECT_SCHEMA).write.mode("overwrite").parquet(
+            empty.write.mode("ignore").parquet(f"{self.table_path(table)}/{LOAD_COLUMN}={CREATED_LOAD}")
+        spark.createDataFrame([], REJECT_SCHEMA).write.mode("ignore").parquet(
             f"{self.rejects_path}/{LOAD_COLUMN}={CREATED_LOAD}"
         )
-        spark.createDataFrame([], STOCK_SCHEMA).write.mode("overwrite").text(
+        spark.createDataFrame([], STOCK_SCHEMA).write.mode("ignore").text(
             f"{self.stock_path}/{LOAD_COLUMN}={CREATED_LOAD}"
         )
 

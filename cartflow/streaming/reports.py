@@ -29,13 +29,21 @@ def _finish(spark: SparkSession, writer, checkpoint: str, available_now: bool):
     return writer.start()
 
 
-def _overwrite_each_batch(path: str):
+def _write_each_batch(path: str):
+    # Each micro-batch writes the full current result to its own folder; a
+    # replay of the same batch rewrites only that folder.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
     return write
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The result written by the latest micro-batch of a whole-result report."""
+    latest = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    return spark.read.parquet(f"{path}/batch={latest:012d}")
+
+
 def start_source_copy(
     spark: SparkSession,
     source: str,
@@ -96,7 +104,7 @@ def start_item_demand(
     counts = listed_items(updates).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("units"), F.sum("first").alias("orders")
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_write_each_batch(target))
     return _finish(spark, writer, checkpoint, available_now)
 
 
@@ -139,7 +147,7 @@ def start_hourly_revenue(
         "orders",
         "revenue_cents",
     )
-    writer = flat.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
+    writer = flat.writeStream.outputMode("complete").foreachBatch(_write_each_batch(target))
     return _finish(spark, writer, checkpoint, available_now)
 
 

@@ -61,10 +61,10 @@ def _current_pieces(spark: SparkSession, target: str, days: list | None = None,
 
 
 def _create(spark: SparkSession, target: str) -> None:
-    spark.createDataFrame([], T.StructType(PIECE_SCHEMA.fields[:6])).write.mode("overwrite").parquet(
+    spark.createDataFrame([], T.StructType(PIECE_SCHEMA.fields[:6])).write.mode("ignore").parquet(
         f"{target}/pieces/day=1970-01-01/v=-1"
     )
-    spark.createDataFrame([], T.StructType(MANIFEST_SCHEMA.fields[:1])).write.mode("overwrite").parquet(
+    spark.createDataFrame([], T.StructType(MANIFEST_SCHEMA.fields[:1])).write.mode("ignore").parquet(
         f"{target}/manifest/v=-1"
     )
 
