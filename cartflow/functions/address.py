@@ -205,7 +205,14 @@ def split_spec(address: Column) -> Column:
     return as_struct(spec_parts(spec_pieces(address)))
 
 
-def with_parts(df: DataFrame, address: str, pieces, parts, names: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+def with_parts(
+    df: DataFrame,
+    address: str,
+    pieces,
+    parts,
+    names: dict[str, str],
+    keep: list[str] | None = None,
+) -> DataFrame:
     """Add address parts to ``df`` in two projections.
 
     ``names`` maps a part (``ok`` or an address part) to its output column.

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from cartflow.schemas import PAYMENT_COLUMNS
 
 
-def union_tables(tables: Mapping[str, DataFrame], label: str = "table_name", values: Mapping[str, str] | None = None) -> DataFrame:
+def union_tables(
+    tables: Mapping[str, DataFrame],
+    label: str = "table_name",
+    values: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Stack payment tables into one frame, tagging each row with its source.
 
     ``values`` maps a table name to the tag written in ``label`` (the table

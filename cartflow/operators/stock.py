@@ -112,7 +112,9 @@ def updated_stock_table(applied: DataFrame, stock_counts: DataFrame) -> DataFram
         "item_id",
         "item_name",
         F.when(changed, F.col("on_hand_after")).otherwise(F.col("on_hand")).alias("on_hand"),
-        F.when(changed & F.col("on_hand").isNotNull(), F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(changed & F.col("on_hand").isNotNull(), F.current_timestamp())
+        .otherwise(F.col("updated_at"))
+        .alias("updated_at"),
     )
 
 

@@ -2,10 +2,11 @@
 
 Messages are read from a folder as a stream and prepared (decoded, checked,
 enriched, routed); redeliveries are then dropped with state keyed by
-message_id (kept in the checkpoint).  Each micro-batch is persisted once and
-written to every output as one load whose id is (run, batch id).  A micro-batch replayed after a failure rewrites the same
-partitions, so no output gains a duplicate, even when the failure fell
-between two output writes.
+message_id (kept in the checkpoint). Each micro-batch is persisted once and
+written to every output as one load whose id is (run, batch id). A
+micro-batch replayed after a failure rewrites the same partitions, so no
+output gains a duplicate, even when the failure fell between two output
+writes.
 """
 
 from __future__ import annotations

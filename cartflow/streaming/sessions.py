@@ -107,7 +107,11 @@ def start_customer_sessions(
             prior = _current_pieces(spark, target, days, before=batch_id).select(*_PIECE_COLUMNS)
             merged = slice_pieces(prior.unionByName(events.select(*_PIECE_COLUMNS)), gap_seconds)
             (
-                merged.select(*_PIECE_COLUMNS, _day_of_bucket(bucket_seconds).alias("day"), F.lit(batch_id).cast("bigint").alias("v"))
+                merged.select(
+                    *_PIECE_COLUMNS,
+                    _day_of_bucket(bucket_seconds).alias("day"),
+                    F.lit(batch_id).cast("bigint").alias("v"),
+                )
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("day", "v")
