@@ -21,6 +21,8 @@ from cartflow.llm.storage import written
 FILTER_BITS = 1 << 25
 # Characters that the second step reads of each text.
 PREFIX_CHARS = 256
+# Parts that a group is dealt out in when its rows learn which one stays.
+PARTS = 8
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +60,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     alone = rows.where("digest IS NULL").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "carried"
     )
-    grouped = rows.join(groups, "digest").select(
+    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    grouped = rows.withColumn("part", F.col("row") % PARTS).join(groups, ["digest", "part"]).select(
         "id", F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "carried"
     )
     return alone.unionByName(grouped).withColumnRenamed("id", id_col)
