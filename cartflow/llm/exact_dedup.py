@@ -60,13 +60,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     alone = rows.where("digest IS NULL").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "carried"
     )
-    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
-    grouped = rows.withColumn("part", F.col("row") % PARTS).join(groups, ["digest", "part"]).select(
+    grouped = join_groups(rows, groups, "digest", F.col("row")).select(
         "id", F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "carried"
     )
     return alone.unionByName(grouped).withColumnRenamed("id", id_col)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row per ``key``, without a hot key in one task.
+
+    ``spread`` is a whole number that deals the rows of a key out in parts; each
+    group is repeated once for each part.
+    """
+    parts = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    return rows.withColumn("part", F.pmod(spread, F.lit(PARTS))).join(parts, [key, "part"]).drop("part")
+
+
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest id."""
     return exact_duplicates(docs, id_col, text_col, carry=docs.columns).where("kept").select("carried.*")

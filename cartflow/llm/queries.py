@@ -7,14 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.llm.decontamination import with_passages
 from cartflow.llm.exact_dedup import exact_duplicates
 from cartflow.llm.line_dedup import without_repeated_lines
 from cartflow.llm.sharding import shard_by_bytes, spread_key
 from cartflow.llm.storage import written
 from cartflow.llm.token_counts import with_token_counts
+from cartflow.llm.url_rules import judge_urls
+from cartflow.llm.warc_archive import read_archive, write_archive
+from cartflow.session import new_run_folder
 
 CONTEXT_TOKENS = 1024
 SHARDS = 24
+CRAWL_TIME = "2026-03-01T00:00:00Z"
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -63,3 +74,38 @@ def document_line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Lines of each document, how many go as repeats of an earlier document's, and a digest of the rest."""
     kept = without_repeated_lines(documents(spark, base).select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document that lie inside passages of the benchmark, and the items these come from."""
+    found = with_passages(documents(spark, base).select("doc_id", "text"), spark.read.parquet(f"{base}/benchmark.parquet"))
+    hit = F.aggregate("passages.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select(
+        "doc_id",
+        "passages.n_words",
+        hit.alias("n_hit"),
+        F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (F.size("passages.spans") > 0).alias("contaminated"),
+    )
+
+
+def page_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all pages as WARC records, each payload once, and list the records as read back."""
+    pages = spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url", "html")
+    path = new_run_folder(spark, "page-archive")
+    write_archive(pages, path, CRAWL_TIME)
+    id_type = pages.schema["page_id"].dataType
+    return read_archive(spark, path).select(
+        F.col("page_id").cast(id_type).alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+    )
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Judge every page's url by the crawl's host and path rules."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return judge_urls(spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url"), rules)
