@@ -98,7 +98,7 @@ def page_archive(spark: SparkSession, base: str) -> DataFrame:
     id_type = pages.schema["page_id"].dataType
     return read_archive(spark, path).select(
         F.col("page_id").cast(id_type).alias("page_id"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "payload_bytes",
         "payload_digest",
         "record_type",
         F.col("refers_to").cast(id_type).alias("refers_to"),

@@ -29,7 +29,7 @@ def write_archive(pages: DataFrame, path: str, date: str, id_col: str = "page_id
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     payloads = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.first("payload").alias("payload"))
-    payloads.write.parquet(f"{path}/payloads")
+    payloads.write.option("compression", "zstd").parquet(f"{path}/payloads")
 
     firsts = pages.sparkSession.read.parquet(f"{path}/payloads").select("digest", "first_id", F.octet_length("payload").alias("bytes"))
     records = join_groups(rows.drop("payload"), firsts, "digest", F.xxhash64("id"))
@@ -69,16 +69,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Records of the archive at ``path``.
 
     Returns ``page_id``, ``record_type``, ``refers_to`` (both ids as text, as
-    headers have them), ``url``, ``payload_digest``, the full ``payload`` (for
+    headers have them), ``url``, ``payload_digest``, ``payload_bytes``, the full ``payload`` (for
     revisits too), and ``record``, the record's exact bytes.  Reading fails if
     a payload doesn't match its digest.
     """
     stored = spark.read.parquet(f"{path}/payloads")
     damaged = F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary")
-    payloads = stored.select("digest", F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(damaged).alias("payload"))
+    verified = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(damaged)
+    # Payloads are measured before the join, so that they only travel if asked for.
+    payloads = stored.select("digest", verified.alias("payload"), F.octet_length(verified).cast("long").alias("payload_bytes"))
     headers = spark.read.parquet(f"{path}/headers")
     field = lambda name, value: F.nullif(F.regexp_extract("header", f"\r\n{name}: {value}\r\n", 1), F.lit(""))
-    records = join_groups(headers, payloads, "digest", F.xxhash64("id"))
+    records = headers.join(payloads, "digest")
     block = F.when(F.col("revisit"), F.lit(b"")).otherwise(F.col("payload"))
     return records.select(
         field("WARC-Record-ID", "<urn:page:(.*?)>").alias("page_id"),
@@ -86,6 +88,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         field("WARC-Refers-To", "<urn:page:(.*?)>").alias("refers_to"),
         field("WARC-Target-URI", "(.*?)").alias("url"),
         field("WARC-Payload-Digest", "sha256:(.*?)").alias("payload_digest"),
+        "payload_bytes",
         "payload",
         F.concat(F.encode("header", "UTF-8"), block, F.encode(F.lit(END), "UTF-8")).alias("record"),
     )
