@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cartflow.llm.decontamination import with_passages
 from cartflow.llm.exact_dedup import exact_duplicates
+from cartflow.llm.language_id import learn_languages, with_language
 from cartflow.llm.line_dedup import without_repeated_lines
 from cartflow.llm.sharding import shard_by_bytes, spread_key
+from cartflow.llm.simhash import near_duplicates
 from cartflow.llm.storage import written
 from cartflow.llm.token_counts import with_token_counts
 from cartflow.llm.url_rules import judge_urls
@@ -109,3 +111,17 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Judge every page's url by the crawl's host and path rules."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return judge_urls(spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url"), rules)
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The SimHash fingerprint of each document, and the smallest document that near copies lead to."""
+    found = near_duplicates(documents(spark, base).select("doc_id", "text"), shingle=3, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document by a model of three quarters of them; the rest are held out to measure it."""
+    docs = documents(spark, base).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    found = with_language(docs.drop("lang"), learn_languages(docs.where(~F.col("held_out"))))
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
