@@ -87,10 +87,11 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
     keyed = nodes.withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
     keyed = keyed.select("fp", "node", F.xxhash64("mask", F.col("mask").bitwiseAND(F.col("fp"))).alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    near = written(keyed.join(shared, "key", "left_semi").select("fp", "node").distinct(), "fingerprints-with-company")
+    # Spark's size estimates don't see that rows are multiplied here, so the joins must not broadcast.
+    near = written(keyed.join(shared.hint("merge"), "key", "left_semi").select("fp", "node").distinct(), "fingerprints-with-company")
 
     centres = _ball(near, max_bits // 2).groupBy("value").agg(F.min(F.struct("node", "fp")).alias("centre"))
-    met = _ball(near, max_bits - max_bits // 2).join(centres, "value").where("node > centre.node")
+    met = _ball(near, max_bits - max_bits // 2).join(centres.hint("merge"), "value").where("node > centre.node")
     verified = met.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("centre.fp"))) <= max_bits)
     return verified.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
 
