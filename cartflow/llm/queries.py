@@ -11,6 +11,7 @@ from cartflow.llm.decontamination import with_passages
 from cartflow.llm.exact_dedup import exact_duplicates
 from cartflow.llm.language_id import learn_languages, with_language
 from cartflow.llm.line_dedup import without_repeated_lines
+from cartflow.llm.pieces import with_decoded, with_pieces
 from cartflow.llm.sharding import shard_by_bytes, spread_key
 from cartflow.llm.simhash import near_duplicates
 from cartflow.llm.storage import written
@@ -125,3 +126,16 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     found = with_language(docs.drop("lang"), learn_languages(docs.where(~F.col("held_out"))))
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Each document as piece ids, and whether decoding them gives its text back."""
+    return encoded_documents(documents(spark, base).select("doc_id", "text"))
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """``piece_ids``, ``n_pieces`` and ``restored`` in place of ``text``."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = with_decoded(with_pieces(docs, path), path, name="decoded")
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return found.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "restored": restored}).drop("text", "decoded")
