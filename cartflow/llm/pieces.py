@@ -78,7 +78,9 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> Da
     known = f"edges[cuts[i - 1] * {WORD_CHARS + 1} + cuts[i]]"
     ids = f"flatten(transform(sequence(1, size(cuts) - 1), i -> if({known} IS NULL, {as_bytes}, array({known}.id))))"
     folded = lattices.withColumn("edges", F.coalesce("edges", F.expr("cast(map() AS map<int, struct<score: double, id: int>>)")))
-    return folded.withColumn("cuts", F.expr(cuts)).withColumn("byte_ids", F.array(*map(F.lit, byte_ids))).select("word", F.expr(ids).alias("ids"))
+    # Exploding a single value keeps Spark from folding the word anew for each place that reads its cuts.
+    folded = folded.withColumn("cuts", F.explode(F.array(F.expr(cuts))))
+    return folded.withColumn("byte_ids", F.array(*map(F.lit, byte_ids))).select("word", F.expr(ids).alias("ids"))
 
 
 def with_pieces(docs: DataFrame, model_path: str, text_col: str = "text", name: str = "piece_ids") -> DataFrame:
@@ -93,7 +95,7 @@ def with_pieces(docs: DataFrame, model_path: str, text_col: str = "text", name:
     words = written(frequent_words(docs, text_col), "frequent-words")
     encoded = encode_words(words.repartition(FOLD_TASKS, "word"), piece_table(spark, model), byte_ids)
     # At most TABLE_WORDS words of WORD_CHARS characters.
-    table = {r.word: np.array(r.ids, dtype=np.int32) for r in encoded.toLocalIterator()}
+    table = {r.word: np.array(r.ids, dtype=np.int32) for r in encoded.collect()}
     # A lone space, which ends a text; the model drops one if it gets it alone.
     table[SPACE] = np.array([model.piece_to_id(SPACE)], dtype=np.int32)
     shared = spark.sparkContext.broadcast((model.serialized_model_proto(), table))
