@@ -14,6 +14,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.llm.storage import small_batches
+
 # Words are runs of digits, letters a to z and everything beyond ASCII.
 WORD = regex.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SEPARATORS = [c for c in range(128) if not (48 <= c <= 57 or 97 <= c <= 122)]
@@ -127,6 +129,7 @@ def _add(spans: list[tuple[int, int]], first: int, last: int) -> None:
 
 
 def _finder(docs: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, window: int):
+    small_batches(docs.sparkSession)
     items = [(str(r[0]), r[1]) for r in _bounded(benchmark.select(item_col, text_col))]
     shared = docs.sparkSession.sparkContext.broadcast(items)
     return lambda: PassageAutomaton(shared.value, window)

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.llm.storage import small_batches
+
 ORDER = 4
 # Labelled documents to learn from per language, about; chosen by a hash of their id.
 SAMPLE_DOCS = 2_000
@@ -230,6 +232,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     rejected.  Rejected texts with letters still name the nearest language.  A
     column of that name is replaced.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(FOUND)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cartflow.llm.storage import written
+from cartflow.llm.storage import small_batches, written
 
 SPACE = "▁"
 # Words that are encoded ahead, the most frequent ones, and their longest length in characters.
@@ -28,7 +28,7 @@ WORD_CHARS = 32
 # Tasks that fold lattices; they hold few bytes and much work, so Spark must not merge them.
 FOLD_TASKS = 96
 # Other words that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 # Spaces belong to the word that follows them; no piece has one elsewhere.
 WORD = regex.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -91,6 +91,7 @@ def with_pieces(docs: DataFrame, model_path: str, text_col: str = "text", name:
     that name is replaced.
     """
     spark, model = docs.sparkSession, _load(model_path)
+    small_batches(spark)
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     words = written(frequent_words(docs, text_col), "frequent-words")
     encoded = encode_words(words.repartition(FOLD_TASKS, "word"), piece_table(spark, model), byte_ids)

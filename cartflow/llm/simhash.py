@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cartflow.llm.components import components
 from cartflow.llm.exact_dedup import join_groups
-from cartflow.llm.storage import written
+from cartflow.llm.storage import small_batches, written
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Shingles whose bits are counted at a time.
@@ -71,6 +71,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     as one document with several texts.  Rows with a null id link nothing, and
     have the component of their fingerprint if another row has one.
     """
+    small_batches(docs.sparkSession)
     marked = written(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fp")), "fingerprints")
     # A fingerprint goes by the smallest id that has it.
     nodes = written(marked.groupBy("fp").agg(F.min("id").alias("node")), "fingerprint-nodes")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cartflow.llm.storage import small_batches
+
 # The split pattern of byte-level BPE.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pre-tokens whose merged length a task remembers before it starts afresh.
@@ -72,6 +74,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
     Its special strings count as one token where a text holds them.  Null and
     empty texts have no tokens.  A column of that name is replaced.
     """
+    small_batches(docs.sparkSession)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     if json.loads(tokenizer.to_str())["pre_tokenizer"].get("type") != "ByteLevel":
         raise ValueError(f"{tokenizer_path} is not a byte-level BPE tokenizer")
