@@ -50,10 +50,19 @@ def piece_table(spark: SparkSession, model: SentencePieceProcessor) -> DataFrame
 
 
 def frequent_words(docs: DataFrame, text_col: str, limit: int = TABLE_WORDS) -> DataFrame:
-    """The ``limit`` most frequent words of all texts, each with the space before it."""
+    """The most frequent words of all texts, at most ``limit``, each with the space before it.
+
+    Words are ranked by the rounded logarithm of their count, so no task sorts them all.
+    """
     words = docs.select(F.explode(F.split(text_col, " ")).alias("word")).where(F.length("word") < WORD_CHARS)
     words = words.where(~F.contains("word", F.lit(SPACE))).groupBy("word").count()
-    return words.orderBy(F.desc("count"), "word").limit(limit).select(F.concat(F.lit(SPACE), "word").alias("word"))
+    ranked = written(words.withColumn("rank", F.floor(8 * F.log2("count")).cast("int")), "word-counts")
+    room, lowest = limit, 1 << 30
+    for rank, n in ranked.groupBy("rank").count().orderBy(F.desc("rank")).collect():
+        if n > room:
+            break
+        room, lowest = room - n, rank
+    return ranked.where(F.col("rank") >= lowest).select(F.concat(F.lit(SPACE), "word").alias("word"))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> DataFrame:
