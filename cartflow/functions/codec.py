@@ -13,6 +13,7 @@ DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 

@@ -23,7 +23,7 @@ from cartflow.schemas import (
     TABLE_CURRENCY,
     UNROUTED,
 )
-from cartflow.session import few_splits, new_run_folder
+from cartflow.session import new_run_folder
 from cartflow.sources.tables import (
     ORDER_MESSAGES,
     STOCK_COUNTS,
@@ -32,6 +32,7 @@ from cartflow.sources.tables import (
     read_stock_counts,
     table_path,
 )
+from cartflow.sources.streams import message_table_source
 from cartflow.streaming import reports, sessions
 from cartflow.streaming.order_stream import start_order_stream
 
@@ -42,24 +43,13 @@ from cartflow.streaming.order_stream import start_order_stream
 # deduplication costs carries narrow rows, never whole payloads.
 
 
-def _raw(spark: SparkSession, base: str) -> DataFrame:
-    messages = read_messages(spark, base)
-    if few_splits(messages):
-        # A small table read by few tasks: co-locate redelivered copies by
-        # message_id and drop them before parsing, so parsing runs on every
-        # core.  Large inputs skip this and shuffle only pruned rows.
-        cores = spark.sparkContext.defaultParallelism
-        return dedupe_redeliveries(messages.repartition(cores, "message_id"))
-    return messages
-
-
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
     """Decoded orders with publish_time and payload (before deduplication)."""
-    return orders.decode(_raw(spark, base)).where(F.col("decoded"))
+    return orders.decode(read_messages(spark, base)).where(F.col("decoded"))
 
 
 def _classified(spark: SparkSession, base: str) -> DataFrame:
-    return orders.classify(_raw(spark, base))
+    return orders.classify(read_messages(spark, base))
 
 
 def _accepted(spark: SparkSession, base: str) -> DataFrame:
@@ -89,22 +79,22 @@ def _updates(spark: SparkSession, base: str) -> DataFrame:
 
 def redelivery_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct message_id."""
-    return dedupe_redeliveries(_raw(spark, base))
+    return dedupe_redeliveries(read_messages(spark, base))
 
 
 def republished_orders(spark: SparkSession, base: str) -> DataFrame:
     """Payloads published under two or more message ids."""
-    return republished_payloads(_raw(spark, base))
+    return republished_payloads(read_messages(spark, base))
 
 
 def decode_orders(spark: SparkSession, base: str) -> DataFrame:
     """Each message's payload as a typed order row, or decoded=false."""
-    return once_per_message(orders.decode_orders(_raw(spark, base)))
+    return once_per_message(orders.decode_orders(read_messages(spark, base)))
 
 
 def extra_key_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Top-level payload keys outside the order schema, with message counts."""
-    return orders.extra_keys(_raw(spark, base))
+    return orders.extra_keys(read_messages(spark, base))
 
 
 def order_event_time(spark: SparkSession, base: str) -> DataFrame:
@@ -388,7 +378,7 @@ def order_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_folder(spark, "backfill")
     sinks = OrderSinks(f"{run}/out")
     source = table_path(base, ORDER_MESSAGES)
-    run_backfill(spark, _raw(spark, base), sinks, load_id_for(source), f"{run}/staging")
+    run_backfill(spark, read_messages(spark, base), sinks, load_id_for(source), f"{run}/staging")
     return sinks.read_tables(spark)
 
 
@@ -403,7 +393,7 @@ def payment_history_append(spark: SparkSession, base: str) -> DataFrame:
     sinks = OrderSinks(f"{run}/tables", earlier={t: table_path(base, t) for t in PAYMENT_TABLES})
     sinks.create(spark)
     load = load_id_for(table_path(base, ORDER_MESSAGES))
-    prepared = once_per_message(prepare(_raw(spark, base))).where(
+    prepared = once_per_message(prepare(read_messages(spark, base))).where(
         F.col("reason").isNull() & F.col("table_name").isNotNull()
     )
     for table in sinks.tables:
@@ -419,11 +409,9 @@ def _stream_job(spark: SparkSession, base: str) -> OrderSinks:
     sinks = OrderSinks(f"{run}/out")
     query = start_order_stream(
         spark,
-        base,
-        sinks,
-        f"{run}/checkpoint",
-        file_glob=f"{ORDER_MESSAGES}.parquet",
-        spread_input=few_splits(read_messages(spark, base)),
+        sinks=sinks,
+        checkpoint=f"{run}/checkpoint",
+        **message_table_source(spark, base),
     )
     query.awaitTermination()
     return sinks
@@ -444,24 +432,23 @@ def stream_stock_sink(spark: SparkSession, base: str) -> DataFrame:
     return _stream_job(spark, base).read_stock(spark)
 
 
-def _stream_report(spark: SparkSession, base: str, name: str, start, parses: bool = True) -> tuple[str, object]:
+def _stream_report(spark: SparkSession, base: str, name: str, start) -> tuple[str, object]:
     run = new_run_folder(spark, name)
     target = f"{run}/out"
-    extra = {"spread_input": few_splits(read_messages(spark, base))} if parses else {}
-    query = start(spark, base, target, f"{run}/checkpoint", file_glob=f"{ORDER_MESSAGES}.parquet", **extra)
+    query = start(spark, target=target, checkpoint=f"{run}/checkpoint", **message_table_source(spark, base))
     query.awaitTermination()
     return target, query
 
 
 def stream_order_source(spark: SparkSession, base: str) -> DataFrame:
     """Copy the raw message stream; return what landed."""
-    target, _ = _stream_report(spark, base, "source", reports.start_source_copy, parses=False)
+    target, _ = _stream_report(spark, base, "source", reports.start_source_copy)
     return reports.read_archive(spark, target)
 
 
 def order_landing_archive(spark: SparkSession, base: str) -> DataFrame:
     """Archive each distinct message once; return the archive."""
-    target, _ = _stream_report(spark, base, "archive", reports.start_landing_archive, parses=False)
+    target, _ = _stream_report(spark, base, "archive", reports.start_landing_archive)
     return reports.read_archive(spark, target)
 
 
@@ -482,11 +469,9 @@ def customer_order_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_folder(spark, "sessions")
     query = sessions.start_customer_sessions(
         spark,
-        base,
-        f"{run}/out",
-        f"{run}/checkpoint",
-        file_glob=f"{ORDER_MESSAGES}.parquet",
-        spread_input=few_splits(read_messages(spark, base)),
+        target=f"{run}/out",
+        checkpoint=f"{run}/checkpoint",
+        **message_table_source(spark, base),
     )
     query.awaitTermination()
     return sessions.read_sessions(spark, f"{run}/out")

@@ -62,8 +62,3 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
-def few_splits(df: DataFrame) -> bool:
-    """True when a scan yields fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

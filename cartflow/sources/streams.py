@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.schemas import MESSAGE_SCHEMA
+from cartflow.sources.tables import ORDER_MESSAGES, table_path
+
+
+def message_table_source(spark: SparkSession, base: str) -> dict[str, str | None]:
+    """``source`` and ``file_glob`` that stream the whole message table at ``base``.
+
+    A table of several files is a folder and streams as it is.  Spark can't
+    stream a single file, so that one is picked by name from the folder above.
+    """
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, ORDER_MESSAGES))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(table).isDirectory():
+        return {"source": table_path(base, ORDER_MESSAGES), "file_glob": None}
+    return {"source": base, "file_glob": f"{ORDER_MESSAGES}.parquet"}
 
 
 def read_message_stream(

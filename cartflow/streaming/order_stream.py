@@ -41,7 +41,7 @@ def start_order_stream(
     after_write: AfterWrite | None = None,
     query_name: str | None = None,
     rocksdb_state: bool = True,
-    output_files: int | None = 16,
+    output_files: int | None = None,
     spread_input: bool = False,
     on_error: str = "quarantine",
 ) -> StreamingQuery:
@@ -50,8 +50,8 @@ def start_order_stream(
     ``available_now`` consumes everything present and stops; otherwise the
     query runs continuously with ``processing_time`` between triggers.
     ``rocksdb_state`` keeps the dedupe state in RocksDB (see
-    :func:`cartflow.session.use_rocksdb_state`).  ``output_files`` caps the
-    files each output gains per micro-batch: the batch is computed once at
+    :func:`cartflow.session.use_rocksdb_state`).  ``output_files`` caps, if given,
+    the files each output gains per micro-batch: the batch is computed once at
     full parallelism and cached, and only the writes are coalesced.
     ``spread_input`` hash-partitions raw messages by message_id before
     parsing, for sources whose micro-batches hold fewer files than cores; it

@@ -47,6 +47,11 @@ def _number(v):
     return float(v)
 
 
+def _no_number(text: str):
+    """NaN and Infinity are not JSON."""
+    raise ValueError(text)
+
+
 def decode(payload: bytes):
     """Order dict, or None when the payload does not decode."""
     try:
@@ -56,7 +61,7 @@ def decode(payload: bytes):
     if not text.strip():
         return None
     try:
-        obj, _ = json.JSONDecoder(parse_constant=lambda c: float(c)).raw_decode(text.lstrip(" \t\n\r"))
+        obj, _ = json.JSONDecoder(parse_constant=_no_number).raw_decode(text.lstrip(" \t\n\r"))
     except ValueError:
         return None
     if not isinstance(obj, dict):
