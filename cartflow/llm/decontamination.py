@@ -182,8 +182,9 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
         for texts in batches:
             yield pd.Series([_cut(text, finder) for text in texts], dtype=object)
 
-    # A null stands for a document with nothing left; null texts pass by.
-    rest = docs.withColumn(text_col, F.struct(F.col(text_col).isNull().alias("none"), cut(text_col).alias("text")))
+    # A null stands for a document with nothing left; null texts pass by.  Nondeterministic, so that the
+    # filter below does not run it a second time.
+    rest = docs.withColumn(text_col, F.struct(F.col(text_col).isNull().alias("none"), cut.asNondeterministic()(text_col).alias("text")))
     kept = rest.where(F.col(f"{text_col}.none") | F.col(f"{text_col}.text").isNotNull())
     return kept.withColumn(text_col, F.col(f"{text_col}.text"))
 
