@@ -1,7 +1,7 @@
 """Command line: run the order job as a backfill or as a stream.
 
-    spark-submit -m cartflow backfill  --input BASE --output OUT --staging DIR [--load-id ID]
-    spark-submit -m cartflow stream    --source DIR --output OUT --checkpoint DIR
+    python -m cartflow backfill  --input BASE --output OUT --staging DIR [--load-id ID]
+    python -m cartflow stream    --source DIR --output OUT --checkpoint DIR
                                        [--max-files N] [--every "1 minute" | --available-now]
 
 BASE holds ``order_messages.parquet``; DIR for a stream is the folder where
