@@ -1,12 +1,13 @@
 """Command line: run the order job as a backfill or as a stream.
 
-    python -m cartflow backfill  --input BASE --output OUT --staging DIR [--load-id ID]
+    python -m cartflow backfill  --input BASE --output OUT --staging DIR --load-id ID
     python -m cartflow stream    --source DIR --output OUT --checkpoint DIR
                                        [--max-files N] [--every "1 minute" | --available-now]
 
 BASE holds ``order_messages.parquet``; DIR for a stream is the folder where
 message files land.  OUT receives the three payment tables, the stock-update
-messages and the rejects.
+messages and the rejects.  ID names what a backfill loads, such as 2026-03;
+running it again with the same ID takes the place of the earlier run.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from cartflow.plans.job import load_id_for, run_backfill
+from cartflow.plans.job import run_backfill
 from cartflow.plans.sinks import OrderSinks
-from cartflow.sources.tables import ORDER_MESSAGES, read_messages, table_path
+from cartflow.sources.tables import read_messages
 from cartflow.streaming.order_stream import start_order_stream
 
 
@@ -28,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     backfill.add_argument("--input", required=True)
     backfill.add_argument("--output", required=True)
     backfill.add_argument("--staging", required=True)
-    backfill.add_argument("--load-id")
+    backfill.add_argument("--load-id", required=True)
     stream = sub.add_parser("stream", help="run the job continuously over a landing folder")
     stream.add_argument("--source", required=True)
     stream.add_argument("--output", required=True)
@@ -43,8 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"cartflow-{args.command}").getOrCreate()
     sinks = OrderSinks(args.output)
     if args.command == "backfill":
-        load = args.load_id or load_id_for(table_path(args.input, ORDER_MESSAGES))
-        run_backfill(spark, read_messages(spark, args.input), sinks, load, args.staging, on_error=args.on_error)
+        run_backfill(spark, read_messages(spark, args.input), sinks, args.load_id, args.staging, on_error=args.on_error)
     else:
         query = start_order_stream(
             spark,

@@ -24,5 +24,14 @@ def order_total(shipping: Column, tax: Column, items: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """A two-decimal amount as a whole number of cents."""
-    return F.round(amount * 100).cast("bigint")
+    """A two-decimal amount as a whole number of cents; null if it is too large for one."""
+    return F.round(amount * 100).try_cast("bigint")
+
+
+def sum_cents(cents: Column, among: Column | None = None) -> Column:
+    """Sum of whole cents over a group, or over its rows where ``among`` holds.
+
+    Null if one of them is null or the sum is too large: never a smaller sum.
+    """
+    missing = cents.isNull() if among is None else among & cents.isNull()
+    return F.when(F.count_if(missing) == 0, F.try_sum(cents if among is None else F.when(among, cents)))

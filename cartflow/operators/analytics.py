@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartflow.functions.money import to_cents
+from cartflow.functions.money import sum_cents, to_cents
 from cartflow.functions.times import parse_customer_time, seconds_between, utc_date, utc_hour
 from cartflow.schemas import PAYMENT_TABLES, REJECT_REASONS, UNROUTED
 
@@ -13,14 +13,14 @@ from cartflow.schemas import PAYMENT_TABLES, REJECT_REASONS, UNROUTED
 def revenue_by_state(typed: DataFrame) -> DataFrame:
     """Orders and revenue (cents) per payment table and state code as split."""
     return typed.groupBy("table_name", F.col("order_address.order_state_code").alias("order_state_code")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(to_cents(F.col("cost_total"))).alias("revenue_cents")
+        F.count(F.lit(1)).alias("orders"), sum_cents(to_cents(F.col("cost_total"))).alias("revenue_cents")
     )
 
 
 def daily_revenue(typed_with_time: DataFrame) -> DataFrame:
     """Orders and revenue (cents) per UTC publish date and payment table."""
     return typed_with_time.groupBy(utc_date(F.col("publish_time")).alias("day"), "table_name").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(to_cents(F.col("cost_total"))).alias("revenue_cents")
+        F.count(F.lit(1)).alias("orders"), sum_cents(to_cents(F.col("cost_total"))).alias("revenue_cents")
     )
 
 
@@ -33,7 +33,7 @@ def top_customers_by_spend(typed: DataFrame, k: int = 10) -> DataFrame:
     spend = (
         typed.where(F.col("customer_ip").isNotNull())
         .groupBy("table_name", "customer_ip")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum(to_cents(F.col("cost_total"))).alias("spend_cents"))
+        .agg(F.count(F.lit(1)).alias("orders"), sum_cents(to_cents(F.col("cost_total"))).alias("spend_cents"))
     )
     order = Window.partitionBy("table_name").orderBy(F.col("spend_cents").desc(), F.col("customer_ip").asc())
     ranked = spend.select("*", F.row_number().over(order).alias("rank"))
@@ -100,7 +100,7 @@ def outcome_counts(classified_routed: DataFrame) -> DataFrame:
     for name in accepted_outcomes:
         aggs += [
             F.count_if(outcome == F.lit(name)).alias(f"{name}__n"),
-            F.coalesce(F.sum(F.when(outcome == F.lit(name), cents)), F.lit(0).cast("bigint")).alias(f"{name}__c"),
+            sum_cents(cents, among=outcome == F.lit(name)).alias(f"{name}__c"),
         ]
     for name in REJECT_REASONS:
         aggs.append(F.count_if(outcome == F.lit(name)).alias(f"{name}__n"))
@@ -109,7 +109,9 @@ def outcome_counts(classified_routed: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("outcome"),
             F.col(f"{name}__n").alias("orders"),
-            (F.col(f"{name}__c") if name in accepted_outcomes else F.lit(None).cast("bigint")).alias("total_cents"),
+            (
+                F.when(F.col(f"{name}__n") == 0, 0).otherwise(F.col(f"{name}__c")) if name in accepted_outcomes else F.lit(None)
+            ).cast("bigint").alias("total_cents"),
         )
         for name in accepted_outcomes + REJECT_REASONS
     ]
@@ -133,7 +135,7 @@ def merge_intervals(pieces: DataFrame, keys: list[str], gap: int) -> DataFrame:
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.sum("orders").alias("orders"),
-        F.sum("cents").alias("cents"),
+        sum_cents(F.col("cents")).alias("cents"),
     ).drop("group")
 
 
@@ -208,7 +210,7 @@ def unroutable_currency_codes(unrouted: DataFrame) -> DataFrame:
     that the currency mapping can be extended deliberately (e.g. 'USA').
     """
     return unrouted.groupBy("order_currency").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(to_cents(F.col("cost_total"))).alias("total_cents")
+        F.count(F.lit(1)).alias("orders"), sum_cents(to_cents(F.col("cost_total"))).alias("total_cents")
     )
 
 
@@ -222,7 +224,7 @@ def payment_history_overlap(routed: DataFrame, stored: DataFrame) -> DataFrame:
     def per_id(df: DataFrame, prefix: str) -> DataFrame:
         return df.where(F.col("order_id").isNotNull()).groupBy("table_name", "order_id").agg(
             F.count(F.lit(1)).alias(f"{prefix}_rows"),
-            F.sum(to_cents(F.col("cost_total"))).alias(f"{prefix}_cents"),
+            sum_cents(to_cents(F.col("cost_total"))).alias(f"{prefix}_cents"),
         )
 
     return per_id(routed, "new").join(per_id(stored, "stored"), ["table_name", "order_id"], "inner").select(

@@ -17,21 +17,22 @@ from cartflow.operators.messages import once_per_message
 from cartflow.schemas import ADDRESS_PARTS, ENRICHED_COLUMNS, ORDER_COLUMNS
 
 _PARSED = "_order"
+_DECODED = "_decoded"
 
 
 def _with_parsed(messages: DataFrame) -> DataFrame:
     # explode(array(x)) yields exactly one row per message but stops the
     # optimizer from copying the JSON parser into filters pushed below it, so
     # each payload is parsed once however many predicates follow.
-    return messages.select("*", F.explode(F.array(codec.parse_payload(F.col("payload")))).alias(_PARSED))
+    parsed = messages.select("*", F.explode(F.array(codec.parse_payload(F.col("payload")))).alias(_PARSED))
+    return parsed.select("*", F.explode(F.array(codec.is_decoded(F.col(_PARSED), F.col("payload")))).alias(_DECODED))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``decoded`` and the order fields (all null when not decoded)."""
     parsed = _with_parsed(messages)
-    ok = codec.is_decoded(F.col(_PARSED))
     fields = [F.when(F.col("decoded"), F.col(_PARSED).getField(c)).alias(c) for c in ORDER_COLUMNS]
-    return parsed.withColumn("decoded", ok).select(
+    return parsed.withColumnRenamed(_DECODED, "decoded").select(
         *messages.columns, "decoded", *fields
     )
 
@@ -203,7 +204,7 @@ def extra_keys(messages: DataFrame) -> DataFrame:
     message counts once however often it was delivered.
     """
     known = F.array(*[F.lit(c) for c in ORDER_COLUMNS])
-    parsed = _with_parsed(messages).where(codec.is_decoded(F.col(_PARSED)))
+    parsed = _with_parsed(messages).where(_DECODED)
     keys = parsed.select(
         "message_id",
         F.explode(

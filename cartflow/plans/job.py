@@ -9,7 +9,6 @@ so their outputs are equal by construction.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -85,11 +84,6 @@ def write_outputs(
             after_write(name, load_id)
 
 
-def load_id_for(*parts: str) -> str:
-    """A short stable id for a load, from what identifies it (e.g. its input)."""
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def run_backfill(
     spark: SparkSession,
     messages: DataFrame,
@@ -101,6 +95,9 @@ def run_backfill(
 ) -> None:
     """Run the job over a whole table of messages as one load.
 
+    ``load_id`` names what is loaded, such as a month: a run with the same id
+    takes the place of the earlier one, a run with another id adds to it.
+
     The prepared frame is written once to a new folder under
     ``staging_path`` (a shared folder) and every output reads it back, so
     payloads are parsed once and a lost executor costs a re-read rather than

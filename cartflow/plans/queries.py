@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import analytics, history, orders, payments, stock
 from cartflow.operators.messages import dedupe_redeliveries, once_per_message, republished_payloads
-from cartflow.plans.job import load_id_for, prepare, run_backfill
+from cartflow.plans.job import run_backfill
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import (
     CURRENCY_TABLES_WITH_USA,
@@ -25,7 +25,6 @@ from cartflow.schemas import (
 )
 from cartflow.session import new_run_folder
 from cartflow.sources.tables import (
-    ORDER_MESSAGES,
     STOCK_COUNTS,
     read_messages,
     read_payment_history,
@@ -36,6 +35,9 @@ from cartflow.sources.streams import message_table_source
 from cartflow.streaming import reports, sessions
 from cartflow.streaming.order_stream import start_order_stream
 
+# Each writing query fills a fresh folder with this one load.
+LOAD = "all"
+
 # --- shared inputs -------------------------------------------------------------
 #
 # Every query parses the raw deliveries, keeps only the columns it needs and
@@ -74,6 +76,12 @@ def _updates(spark: SparkSession, base: str) -> DataFrame:
     return once_per_message(stock.stock_updates(acc))
 
 
+def _staged(rows: DataFrame, run: str) -> DataFrame:
+    """``rows`` written once under ``run`` and read back, so that several outputs parse no payload again."""
+    rows.write.parquet(f"{run}/staged")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{run}/staged")
+
+
 # --- messages ------------------------------------------------------------------
 
 
@@ -153,7 +161,7 @@ def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
     rejected = once_per_message(orders.rejects(_classified(spark, base)))
     sinks = OrderSinks(new_run_folder(spark, "rejects"))
     sinks.create(spark)
-    sinks.write_rejects(rejected, load_id_for(table_path(base, ORDER_MESSAGES)))
+    sinks.write_rejects(rejected, LOAD)
     return sinks.read_rejects(spark)
 
 
@@ -201,12 +209,12 @@ def payment_history_typed(spark: SparkSession, base: str) -> DataFrame:
     Creates the three payment tables (empty ones included) with that schema,
     writes each its rows, and returns the records with their message ids.
     """
-    typed = _typed(spark, base).drop("publish_time")
-    sinks = OrderSinks(new_run_folder(spark, "typed"))
+    run = new_run_folder(spark, "typed")
+    typed = _staged(_typed(spark, base).drop("publish_time"), run)
+    sinks = OrderSinks(f"{run}/tables")
     sinks.create(spark)
-    load = load_id_for(table_path(base, ORDER_MESSAGES))
     for table in sinks.tables:
-        sinks.write_table(table, typed.where(F.col("table_name") == F.lit(table)), load)
+        sinks.write_table(table, typed.where(F.col("table_name") == F.lit(table)), LOAD)
     return typed
 
 
@@ -233,10 +241,11 @@ def stock_update_publish(spark: SparkSession, base: str) -> DataFrame:
 
     Returns the published messages with their message ids.
     """
-    messages = stock.encode_stock_messages(_updates(spark, base))
-    sinks = OrderSinks(new_run_folder(spark, "stock-publish"))
+    run = new_run_folder(spark, "stock-publish")
+    messages = _staged(stock.encode_stock_messages(_updates(spark, base)), run)
+    sinks = OrderSinks(f"{run}/out")
     sinks.create(spark)
-    sinks.write_stock(messages, load_id_for(table_path(base, ORDER_MESSAGES)))
+    sinks.write_stock(messages, LOAD)
     return messages
 
 
@@ -377,8 +386,7 @@ def order_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     """
     run = new_run_folder(spark, "backfill")
     sinks = OrderSinks(f"{run}/out")
-    source = table_path(base, ORDER_MESSAGES)
-    run_backfill(spark, read_messages(spark, base), sinks, load_id_for(source), f"{run}/staging")
+    run_backfill(spark, read_messages(spark, base), sinks, LOAD, f"{run}/staging")
     return sinks.read_tables(spark)
 
 
@@ -392,12 +400,9 @@ def payment_history_append(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_folder(spark, "append")
     sinks = OrderSinks(f"{run}/tables", earlier={t: table_path(base, t) for t in PAYMENT_TABLES})
     sinks.create(spark)
-    load = load_id_for(table_path(base, ORDER_MESSAGES))
-    prepared = once_per_message(prepare(read_messages(spark, base))).where(
-        F.col("reason").isNull() & F.col("table_name").isNotNull()
-    )
+    typed = _staged(_typed(spark, base), run)
     for table in sinks.tables:
-        sinks.write_table(table, prepared.where(F.col("table_name") == F.lit(table)), load)
+        sinks.write_table(table, typed.where(F.col("table_name") == F.lit(table)), LOAD)
     return sinks.read_tables(spark)
 
 

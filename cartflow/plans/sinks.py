@@ -1,14 +1,15 @@
 """The job's outputs: three payment tables, a stock-update folder and rejects.
 
-Each output is a folder partitioned by ``load``, the id of the load (a
-backfill run, or one micro-batch of a stream) that wrote it.  A load
-overwrites only its own partition, so writing the same load twice leaves one
-copy: a replayed micro-batch or a rerun backfill adds nothing.  Nothing else
-in an output folder is ever replaced or removed.
+Each output holds one folder per load (a backfill run, or one micro-batch of a
+stream), and in it one folder per attempt at writing that load.  Readers take
+the last complete attempt of each load, so a replayed micro-batch or a
+corrected rerun takes the place of what the load wrote before, even where it
+has no rows for an output.  Nothing in an output folder is replaced or removed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -18,22 +19,38 @@ from pyspark.sql import types as T
 
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES, PAYMENT_COLUMNS, PAYMENT_TABLE_SCHEMA, REJECT_SCHEMA
 
-LOAD_COLUMN = "load"
-# Partition written when a table is created, so that it exists with its
-# declared schema before any row arrives.
+# Load written when a table is created, so that it exists with its declared
+# schema before any row arrives.
 CREATED_LOAD = "created"
 STOCK_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
+def _attempt_path(path: str, load_id: str, attempt: int) -> str:
+    return f"{path}/load={load_id}/attempt={attempt:06d}"
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern``, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
 def _write_load(df: DataFrame, path: str, load_id: str, fmt: str) -> None:
-    (
-        df.withColumn(LOAD_COLUMN, F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .format(fmt)
-        .save(path)
-    )
+    if not re.fullmatch(r"[\w.-]+", load_id):
+        raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_', '.' and '-'")
+    earlier = _matching(df.sparkSession, f"{path}/load={load_id}/attempt=*")
+    attempt = int(earlier[-1].rsplit("=", 1)[1]) + 1 if earlier else 0
+    df.write.format(fmt).save(_attempt_path(path, load_id, attempt))
+
+
+def _read_loads(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+    """Rows of the last complete attempt of every load."""
+    complete = [marker.rsplit("/", 1)[0] for marker in _matching(spark, f"{path}/load=*/attempt=*/_SUCCESS")]
+    last = {attempt.rsplit("/", 1)[0]: attempt for attempt in complete}
+    if not last:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(list(last.values()))
 
 
 @dataclass
@@ -65,12 +82,12 @@ class OrderSinks:
         """Create every output with its declared schema, empty ones included."""
         for table in self.tables:
             empty = spark.createDataFrame([], PAYMENT_TABLE_SCHEMA)
-            empty.write.mode("ignore").parquet(f"{self.table_path(table)}/{LOAD_COLUMN}={CREATED_LOAD}")
+            empty.write.mode("ignore").parquet(_attempt_path(self.table_path(table), CREATED_LOAD, 0))
         spark.createDataFrame([], REJECT_SCHEMA).write.mode("ignore").parquet(
-            f"{self.rejects_path}/{LOAD_COLUMN}={CREATED_LOAD}"
+            _attempt_path(self.rejects_path, CREATED_LOAD, 0)
         )
         spark.createDataFrame([], STOCK_SCHEMA).write.mode("ignore").text(
-            f"{self.stock_path}/{LOAD_COLUMN}={CREATED_LOAD}"
+            _attempt_path(self.stock_path, CREATED_LOAD, 0)
         )
 
     # Writers: one load each.
@@ -83,9 +100,9 @@ class OrderSinks:
     def write_rejects(self, rejected: DataFrame, load_id: str) -> None:
         _write_load(rejected.select("message_id", "payload", "reason"), self.rejects_path, load_id, "parquet")
 
-    # Readers: the declared schema, load column dropped.
+    # Readers: the declared schema.
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        loads = spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.table_path(table)).select(*PAYMENT_COLUMNS)
+        loads = _read_loads(spark, self.table_path(table), PAYMENT_TABLE_SCHEMA, "parquet")
         if table not in self.earlier:
             return loads
         stored = spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.earlier[table]).select(*PAYMENT_COLUMNS)
@@ -99,7 +116,7 @@ class OrderSinks:
         return out
 
     def read_stock(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(STOCK_SCHEMA).text(self.stock_path).select("value")
+        return _read_loads(spark, self.stock_path, STOCK_SCHEMA, "text")
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path).select("message_id", "payload", "reason")
+        return _read_loads(spark, self.rejects_path, REJECT_SCHEMA, "parquet")

@@ -40,6 +40,18 @@ ORDER_COLUMNS = [f.name for f in ORDER_FIELDS]
 CORRUPT_COLUMN = "_unparsed_payload"
 DECODE_SCHEMA = T.StructType(ORDER_FIELDS + [T.StructField(CORRUPT_COLUMN, T.StringType())])
 
+# The text fields of an order, and a schema that keeps the JSON types of all texts.
+TEXT_FIELDS = [f.name for f in ORDER_FIELDS if f.dataType == T.StringType()]
+JSON_TYPES_SCHEMA = T.StructType(
+    [T.StructField(name, T.VariantType()) for name in TEXT_FIELDS]
+    + [
+        T.StructField(
+            "order_items",
+            T.ArrayType(T.StructType([T.StructField("id", T.VariantType()), T.StructField("name", T.VariantType())])),
+        )
+    ]
+)
+
 ADDRESS_PARTS = [
     "order_building_number",
     "order_street_name",

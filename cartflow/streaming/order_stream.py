@@ -3,8 +3,8 @@
 Messages are read from a folder as a stream and prepared (decoded, checked,
 enriched, routed); redeliveries are then dropped with state keyed by
 message_id (kept in the checkpoint). Each micro-batch is persisted once and
-written to every output as one load whose id is (run, batch id). A
-micro-batch replayed after a failure rewrites the same partitions, so no
+written to every output as one load whose id is (query id, batch id). A
+micro-batch replayed after a failure writes the same loads again, so no
 output gains a duplicate, even when the failure fell between two output
 writes.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators.messages import once_per_message
-from cartflow.plans.job import AfterWrite, load_id_for, prepare, write_outputs
+from cartflow.plans.job import AfterWrite, prepare, write_outputs
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 from cartflow.session import use_rocksdb_state
@@ -57,17 +57,20 @@ def start_order_stream(
     parsing, for sources whose micro-batches hold fewer files than cores; it
     is the partitioning the dedupe state needs anyway, so it adds no shuffle,
     but that shuffle then carries raw payloads instead of prepared rows.
-    ``on_error`` is "quarantine" (rejects output) or "fail" (stop the query).  The
-    run id comes from the checkpoint location, so restarts on the same
-    checkpoint keep writing the same loads.
+    ``on_error`` is "quarantine" (rejects output) or "fail" (stop the query).
+    Loads are named by the query id that Spark keeps in the checkpoint, so
+    restarts keep writing the same loads, and a new checkpoint, at whatever
+    path, writes new ones.
     """
     if rocksdb_state:
         use_rocksdb_state(spark)
     sinks.create(spark)
-    run = load_id_for(checkpoint)
     mapping: Mapping[str, str] = sinks.currency_tables or DEFAULT_CURRENCY_TABLES
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not run:
+            raise RuntimeError("Spark did not name the streaming query of this micro-batch")
         prepared = batch.persist()
         try:
             prepared.count()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.functions.money import to_cents
+from cartflow.functions.money import sum_cents, to_cents
 from cartflow.functions.times import parse_customer_time
 from cartflow.operators.messages import dedupe_redeliveries, once_per_message
 from cartflow.operators.orders import accepted, classify
@@ -138,7 +138,7 @@ def start_hourly_revenue(
     stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
     routed = _routed(spread_by_message(stream) if spread_input else stream)
     windows = routed.groupBy(F.window("publish_time", "1 hour"), "table_name").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("cents").alias("revenue_cents")
+        F.count(F.lit(1)).alias("orders"), sum_cents(F.col("cents")).alias("revenue_cents")
     )
     flat = windows.select(
         F.col("window.start").alias("window_start"),
@@ -161,6 +161,7 @@ def start_late_data_revenue(
     available_now: bool = True,
     spread_input: bool = False,
     lateness: str = "2 hours",
+    clock_error: str = "1 day",
 ) -> StreamingQuery:
     """Hourly revenue per table by order event time, closed behind a watermark.
 
@@ -170,16 +171,24 @@ def start_late_data_revenue(
     the dedupe state upstream, Spark judges lateness against the watermark of
     the previous micro-batch, so a row is dropped at most one batch later
     than a single-operator query would drop it.
+
+    An event time more than ``clock_error`` after the publish time comes from
+    a wrong customer clock.  Such orders are left out, so that they cannot move
+    the watermark past everyone else's; each micro-batch reports their number
+    as ``wrong_clocks`` in the observed metric ``event_times``.
     """
     stream = read_message_stream(spark, source, file_glob, max_files_per_trigger)
     routed = _routed(spread_by_message(stream) if spread_input else stream)
     timed = routed.select("*", parse_customer_time(F.col("customer_time")).alias("event_time")).where(
         F.col("event_time").isNotNull()
     )
+    ahead = F.col("event_time") > F.col("publish_time") + F.expr(f"INTERVAL {clock_error}")
+    counted = timed.observe("event_times", F.count_if(ahead).alias("wrong_clocks"))
     windows = (
-        timed.withWatermark("event_time", lateness)
+        counted.where(F.coalesce(~ahead, F.lit(True)))
+        .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "table_name")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("cents").alias("revenue_cents"))
+        .agg(F.count(F.lit(1)).alias("orders"), sum_cents(F.col("cents")).alias("revenue_cents"))
     )
     flat = windows.select(
         F.col("window.start").alias("window_start"),

@@ -24,18 +24,10 @@ class Bad(Exception):
 
 
 def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, str):
+    if v is None or isinstance(v, str):
         return v
-    if isinstance(v, (int, float)):
-        return v if isinstance(v, str) else _num_text(v)
-    return json.dumps(v, separators=(",", ":"))
-
-
-def _num_text(v):
+    if isinstance(v, (bool, dict, list)):
+        raise Bad()
     return str(v)
 
 
@@ -71,7 +63,7 @@ def decode(payload: bytes):
         for f in FIELDS:
             v = obj.get(f)
             if f in TEXT:
-                out[f] = None if v is None else (v if isinstance(v, str) else _numtext(v))
+                out[f] = _text(v)
             elif f == "order_items":
                 if v is None:
                     out[f] = None
@@ -86,8 +78,8 @@ def decode(payload: bytes):
                         if not isinstance(it, dict):
                             raise Bad()
                         items.append({
-                            "id": None if it.get("id") is None else (it["id"] if isinstance(it["id"], str) else _numtext(it["id"])),
-                            "name": None if it.get("name") is None else (it["name"] if isinstance(it["name"], str) else _numtext(it["name"])),
+                            "id": _text(it.get("id")),
+                            "name": _text(it.get("name")),
                             "price": _number(it.get("price")),
                         })
                     out[f] = items
@@ -98,12 +90,6 @@ def decode(payload: bytes):
     return out
 
 
-def _numtext(v):
-    if isinstance(v, bool) or isinstance(v, (dict, list)):
-        raise Bad()
-    return str(v)
-
-
 WS = "".join(c for c in map(chr, range(0x110000)) if c.isspace())
 
 

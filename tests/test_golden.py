@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartflow.functions import address as addr
 from cartflow.functions import names
 from cartflow.functions.money import order_total
+from cartflow.operators.analytics import outcome_counts, top_customers_by_spend
 from cartflow.functions.text import strict_bigint
 from cartflow.operators.orders import classify, decode_orders
 from cartflow.operators.payments import target_table
@@ -127,6 +128,16 @@ def test_order_total(spark):
     assert got == [want for *_, want in TOTALS]
 
 
+def test_huge_amounts_stop_no_report(spark):
+    table = "usd_order_payment_history"
+    rows = [(table, "a", 1.5, None), (table, "a", 1e300, None), (table, "b", 2.25, None)]
+    outcomes = spark.createDataFrame(rows, "outcome string, customer_ip string, cost_total double, table_name string")
+    got = {r.outcome: (r.orders, r.total_cents) for r in outcome_counts(outcomes).collect()}
+    assert got[table] == (3, None) and got["unrouted"] == (0, 0) and got["bad_json"] == (0, None)
+    spend = top_customers_by_spend(outcomes.withColumn("table_name", F.col("outcome"))).collect()
+    assert {r.customer_ip: r.spend_cents for r in spend} == {"a": None, "b": 225}
+
+
 def test_strict_bigint(spark):
     cases = [("06550", 6550), (" 42 ", 42), ("+7", 7), ("-3", -3), ("", None), ("19901-1234", None),
              ("12.5", None), ("1e3", None), ("99999999999999999999", None), (None, None), ("٣", None)]
@@ -148,6 +159,11 @@ PAYLOADS = [
     ("sample", json.dumps(SAMPLE), None),
     ("missing comma", json.dumps(SAMPLE).replace('", "order_currency"', '" "order_currency"'), "bad_json"),
     ("trailing comma", json.dumps(SAMPLE)[:-1] + ",}", "bad_json"),
+    ("boolean as text", variant(customer_ip=True), "bad_json"),
+    ("object as text", variant(order_currency={"code": "USD"}), "bad_json"),
+    ("list as text", variant(customer_name=["Ana Reyes"]), "bad_json"),
+    ("boolean as item id", variant(order_items=[{"id": False, "name": "Lamp", "price": 1.0}]), "bad_json"),
+    ("text that reads like a boolean", variant(customer_ip="true"), None),
     ("single quotes", json.dumps(SAMPLE).replace('"', "'"), "bad_json"),
     ("empty", "", "bad_json"),
     ("blank", " \n\t ", "bad_json"),

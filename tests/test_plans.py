@@ -12,16 +12,22 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_parsed_once(plan: str) -> None:
+    # One reading of every order, and one for the JSON types of the few suspicious ones.
+    assert plan.count("from_json(StructField(order_id,StringType") == 1
+    assert plan.count("from_json") == 2
+
+
 def test_job_parses_each_payload_once(spark, small_base):
     plan = plan_of(prepare(dedupe_redeliveries(read_messages(spark, small_base))))
-    assert plan.count("from_json") == 1
+    assert_parsed_once(plan)
     assert "Python" not in plan
     assert plan.count("Exchange") == 1
 
 
 def test_filters_keep_single_parse(spark, small_base):
     plan = plan_of(q.filter_usd(spark, small_base))
-    assert plan.count("from_json") == 1
+    assert_parsed_once(plan)
     # One keyed shuffle (the redelivery dedupe); a small single-split input may
     # add one round-robin spread before parsing.
     assert plan.count("Exchange hashpartitioning") == 1
@@ -36,7 +42,7 @@ def test_dedupe_shuffles_pruned_rows_without_sort(spark, small_base, tmp_path):
     assert "SortAggregate" not in plan
     keyed = [line.split("functions")[0] for line in plan.splitlines() if "HashAggregate(keys=[" in line]
     assert keyed and not any("payload" in keys for keys in keyed)
-    assert plan.count("from_json") == 1
+    assert_parsed_once(plan)
 
 
 def test_no_python_in_any_batch_query(spark, small_base):

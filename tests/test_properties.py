@@ -61,13 +61,6 @@ ORDER = st.fixed_dictionaries(
 PAYLOAD = st.one_of(ORDER.map(lambda o: json.dumps(o).encode()), st.binary(max_size=40))
 
 
-def _strict_types(o: dict) -> bool:
-    """Orders whose text fields hold no booleans or objects (see the decode rules)."""
-    text = ["order_id", "order_address", "order_currency", "customer_ip", "customer_name"]
-    values = [o.get(k) for k in text] + [i.get(k) for i in (o.get("order_items") or []) if isinstance(i, dict) for k in ("id", "name")]
-    return not any(isinstance(v, bool) for v in values)
-
-
 @SETTINGS
 @given(st.lists(PAYLOAD, min_size=30, max_size=80))
 def test_any_payload_gets_one_outcome(spark, payloads):
@@ -76,10 +69,4 @@ def test_any_payload_gets_one_outcome(spark, payloads):
     got = {r.message_id: r.reason for r in df.select("message_id", "reason").collect()}
     assert set(got) == set(range(len(payloads)))
     for i, p in enumerate(payloads):
-        try:
-            obj = json.loads(p)
-        except ValueError:
-            obj = None
-        if isinstance(obj, dict) and not _strict_types(obj):
-            continue
         assert got[i] == model.reason(model.decode(p)), p
