@@ -8,6 +8,7 @@ BASE holds ``order_messages.parquet``; DIR for a stream is the folder where
 message files land.  OUT receives the three payment tables, the stock-update
 messages and the rejects.  ID names what a backfill loads, such as 2026-03;
 running it again with the same ID takes the place of the earlier run.
+``--rules written`` runs the job as its written requirements have it.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from cartflow.plans.job import run_backfill
+from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, run_backfill
 from cartflow.plans.sinks import OrderSinks
+from cartflow.schemas import CURRENCY_TABLES_WITH_USA, DEFAULT_CURRENCY_TABLES
 from cartflow.sources.tables import read_messages
 from cartflow.streaming.order_stream import start_order_stream
 
@@ -39,12 +41,16 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--available-now", action="store_true")
     for command in (backfill, stream):
         command.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
+        command.add_argument("--rules", choices=["historical", "written"], default="historical")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cartflow-{args.command}").getOrCreate()
-    sinks = OrderSinks(args.output)
+    written = args.rules == "written"
+    rules = WRITTEN_RULES if written else HISTORICAL_RULES
+    sinks = OrderSinks(args.output, CURRENCY_TABLES_WITH_USA if written else DEFAULT_CURRENCY_TABLES)
     if args.command == "backfill":
-        run_backfill(spark, read_messages(spark, args.input), sinks, args.load_id, args.staging, on_error=args.on_error)
+        messages = read_messages(spark, args.input)
+        run_backfill(spark, messages, sinks, args.load_id, args.staging, on_error=args.on_error, rules=rules)
     else:
         query = start_order_stream(
             spark,
@@ -55,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
             available_now=args.available_now,
             processing_time=args.every,
             on_error=args.on_error,
+            rules=rules,
         )
         query.awaitTermination()
 

@@ -181,6 +181,10 @@ def spec_parts(p: dict[str, Column]) -> dict[str, Column]:
     }
 
 
+# Pieces and parts of each rule set, by its name.
+RULES = {"compat": (compat_pieces, compat_parts), "spec": (spec_pieces, spec_parts)}
+
+
 def as_struct(parts: dict[str, Column]) -> Column:
     return F.struct(*[v.alias(k) for k, v in parts.items()])
 
@@ -211,7 +215,6 @@ def with_parts(
     pieces,
     parts,
     names: dict[str, str],
-    keep: list[str] | None = None,
 ) -> DataFrame:
     """Add address parts to ``df`` in two projections.
 
@@ -224,5 +227,4 @@ def with_parts(
     temp = {k: f"__{address}_{k}" for k in p}
     staged = df.select("*", *[v.alias(temp[k]) for k, v in p.items()])
     built = parts({k: F.col(c) for k, c in temp.items()})
-    extra = [F.col(temp[k]).alias(k) for k in (keep or [])]
-    return staged.select(*[F.col(c) for c in df.columns], *[built[k].alias(n) for k, n in names.items()], *extra)
+    return staged.select(*[F.col(c) for c in df.columns], *[built[k].alias(n) for k, n in names.items()])

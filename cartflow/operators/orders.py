@@ -44,8 +44,7 @@ def decode_orders(messages: DataFrame) -> DataFrame:
 
 def _reject_reason(o: dict[str, Column]) -> Column:
     items = o["order_items"]
-    address = o["order_address"]
-    bad_address = address.isNull() | ((o["segments"] < 3) & ~o["military_ok"])
+    bad_address = ~F.coalesce(o["address_ok"], F.lit(False))
     bad_cost = (
         o["cost_shipping"].isNull()
         | o["cost_tax"].isNull()
@@ -62,22 +61,22 @@ def _reject_reason(o: dict[str, Column]) -> Column:
     )
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, address_rules: str = "compat") -> DataFrame:
     """Decode, check and enrich every message.
 
     Adds ``reason`` (null when the order is accepted, else the first failing
     check), the customer first and last name, the five address parts and
     ``cost_total``.  The enrichment columns are only meaningful for accepted
-    orders.
+    orders.  ``address_rules`` is "compat" or "spec" (see
+    :mod:`cartflow.functions.address`); an address that the rules can't split is
+    a ``bad_address``.
     """
     decoded = decode(messages)
     with_address = addr.with_parts(
         decoded,
         "order_address",
-        addr.compat_pieces,
-        addr.compat_parts,
-        {p: p for p in ADDRESS_PARTS},
-        keep=["segments", "military_ok"],
+        *addr.RULES[address_rules],
+        {"ok": "address_ok"} | {p: p for p in ADDRESS_PARTS},
     )
     o = {c: F.col(c) for c in with_address.columns}
     return with_address.select(
@@ -156,7 +155,9 @@ def address_mode_disagreement(orders: DataFrame) -> DataFrame:
     )
     compat_cols = [F.when(F.col("compat_ok"), F.col(f"compat_{l}")).alias(f"compat_{l}") for l in labels.values()]
     spec_cols = [F.when(F.col("spec_ok"), F.col(f"spec_{l}")).alias(f"spec_{l}") for l in labels.values()]
-    parts = both.select("message_id", "order_address", *compat_cols, *spec_cols)
+    # As the element of a list, the parts are computed once, not again in the filter on them.
+    staged = both.select("message_id", "order_address", F.explode(F.array(F.struct(*compat_cols, *spec_cols))).alias("parts"))
+    parts = staged.select("message_id", "order_address", "parts.*")
     differs = [~F.col(f"compat_{l}").eqNullSafe(F.col(f"spec_{l}")) for l in labels.values()]
     cond = differs[0]
     for d in differs[1:]:

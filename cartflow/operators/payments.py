@@ -70,6 +70,18 @@ def typed_columns() -> list[Column]:
     ]
 
 
+def text_columns() -> list[Column]:
+    """Payment-table columns with order id and address parts as the text they came as."""
+    return [
+        F.col("order_id"),
+        F.struct(*ADDRESS_PARTS).alias("order_address"),
+        F.col("customer_first_name"),
+        F.col("customer_last_name"),
+        F.col("customer_ip"),
+        F.col("cost_total").cast("double").alias("cost_total"),
+    ]
+
+
 def typed_payments(enriched: DataFrame, mapping: Mapping[str, str] = DEFAULT_CURRENCY_TABLES) -> DataFrame:
     """Routed accepted orders as typed payment-table rows with ``table_name``."""
     routed = enriched.select("*", target_table(F.col("order_currency"), mapping).alias("table_name"))

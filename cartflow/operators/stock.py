@@ -123,23 +123,21 @@ def stock_shortfall(applied: DataFrame) -> DataFrame:
     return applied.where(F.col("on_hand_after") < 0).select("*", (-F.col("on_hand_after")).alias("shortfall"))
 
 
-def stock_level_daily(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
-    """Daily units and end-of-day count of every catalog item.
+def daily_units(updates: DataFrame) -> DataFrame:
+    """Units listed per item id and UTC publish date; a null item for dates of empty carts."""
+    items = updates.select(utc_date(F.col("publish_time")).alias("day"), F.explode_outer("item_list").alias("item_id"))
+    return items.groupBy("item_id", "day").agg(F.count("item_id").alias("units"))
 
-    Days run from the first to the last UTC publish date of the updates.
-    The grid is catalog x days, bounded by the catalog size and the date
-    range, never by the number of orders.
+
+def stock_level_daily(daily: DataFrame, stock_counts: DataFrame) -> DataFrame:
+    """Daily units and end-of-day count of every catalog item, from :func:`daily_units`.
+
+    ``daily`` is read twice, so pass a stored table.  Days run from its first
+    to its last date.  The grid is catalog x days, bounded by the catalog size
+    and the date range, never by the number of orders.
     """
-    dated = updates.select("message_id", "item_list", F.col("publish_time"))
-    daily = (
-        listed_items(dated)
-        .join(_catalog_ids(stock_counts), "item_id", "left_semi")
-        .groupBy("item_id", utc_date(F.col("publish_time")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("units"))
-    )
     # First and last publish date, as one scalar subquery evaluated once.
-    day = utc_date(F.col("publish_time"))
-    bounds = dated.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    bounds = daily.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     days = F.sequence(bounds.getField("first"), bounds.getField("last"))
     grid = stock_counts.select("item_id", "on_hand", F.explode(days).alias("day"))
     levels = grid.join(daily, ["item_id", "day"], "left").select(
@@ -151,6 +149,64 @@ def stock_level_daily(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
     )
 
 
+def cart_entries(updates: DataFrame) -> DataFrame:
+    """One row per cart entry, each asking for one unit of ``item_id``."""
+    return updates.select(
+        "message_id", "order_id", "publish_time", F.posexplode("item_list").alias("position", "item_id")
+    )
+
+
+def backorders(entries: DataFrame, stock_counts: DataFrame) -> DataFrame:
+    """Cart entries left without a unit when stock is given out first published, first served.
+
+    ``entries`` (:func:`cart_entries`) is read twice, so pass a stored table.
+    Units asked for are first counted per item and minute, which tells how
+    many are ahead of each minute.  Only minutes that stock does not cover are
+    then sorted, each by itself, so an item in very many carts never meets in one task.
+    """
+    minutes = entries.withColumn("minute", F.date_trunc("minute", "publish_time"))
+    stocked = stock_counts.where("on_hand IS NOT NULL").select("item_id", F.greatest("on_hand", F.lit(0)).alias("stock"))
+    earlier = Window.partitionBy("item_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    short = (
+        minutes.groupBy("item_id", "minute")
+        .agg(F.count("*").alias("units"))
+        .join(stocked, "item_id")
+        .withColumn("ahead", F.coalesce(F.sum("units").over(earlier), F.lit(0)) - F.col("stock"))
+        .where("ahead + units > 0")
+    )
+    in_minute = Window.partitionBy("item_id", "minute").orderBy("publish_time", "message_id", "position")
+    queued = minutes.join(short, ["item_id", "minute"]).withColumn("queue_no", F.col("ahead") + F.row_number().over(in_minute))
+    return queued.where("queue_no > 0").select("message_id", "position", "order_id", "item_id", "publish_time", "queue_no")
+
+
+def carts(updates: DataFrame) -> DataFrame:
+    """The different item ids of each order, in order."""
+    return updates.select("message_id", F.sort_array(F.array_distinct("item_list")).alias("ids"))
+
+
+def bought_together(carts: DataFrame, companions: int = 10) -> DataFrame:
+    """The ``companions`` ids most often in the same cart as each item, with their lift.
+
+    ``carts`` (:func:`carts`) is read three times, so pass a stored table.  Each
+    pair of a cart is counted once, in one direction, and combined before the shuffle.
+    """
+    first = carts.select("ids", F.posexplode("ids").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+    both_ways = F.array(*[F.struct(F.col(x).alias("item_id"), F.col(y).alias("companion_id")) for x, y in ("ab", "ba")])
+    directed = counted.select(F.explode(both_ways).alias("pair"), "together").select("pair.*", "together")
+    best = Window.partitionBy("item_id").orderBy(F.desc("together"), "companion_id")
+    ranked = directed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= companions)
+
+    orders = carts.select(F.explode("ids").alias("item_id")).groupBy("item_id").agg(F.count("*").alias("orders"))
+    companion = orders.select(F.col("item_id").alias("companion_id"), F.col("orders").alias("companion_orders"))
+    n = carts.agg(F.count("*")).scalar()
+    lift = F.col("together").cast("double") * n / (F.col("orders").cast("double") * F.col("companion_orders"))
+    return ranked.join(orders, "item_id").join(companion, "companion_id").select(
+        "item_id", "rank", "companion_id", "together", lift.alias("lift")
+    )
+
+
 def heavy_hitter_items(updates: DataFrame, share: float = 0.01) -> DataFrame:
     """Item ids listed by more than ``share`` of orders, with their order counts.
 

@@ -10,15 +10,17 @@ so their outputs are equal by construction.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.codec import to_json_text
+from cartflow.functions.text import strict_bigint
 from cartflow.operators.messages import once_per_message
 from cartflow.operators.orders import classify
-from cartflow.operators.payments import target_table, typed_columns
+from cartflow.operators.payments import target_table, text_columns, typed_columns
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 
@@ -26,10 +28,36 @@ from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 AfterWrite = Callable[[str, str], None]
 
 
+@dataclass(frozen=True)
+class JobRules:
+    """How the job splits addresses and announces stock; the defaults are its historical ways."""
+
+    # "compat" or "spec", see cartflow.functions.address.
+    address: str = "compat"
+    # One stock message per cart entry, with integer ids, in place of one per order.
+    stock_per_item: bool = False
+
+
+HISTORICAL_RULES = JobRules()
+# The job as its written requirements have it.
+WRITTEN_RULES = JobRules(address="spec", stock_per_item=True)
+
+
+def _stock_messages(per_item: bool) -> Column:
+    """The messages that an order sends, as a list."""
+    if per_item:
+        order_id = strict_bigint(F.col("order_id")).alias("order_id")
+        return F.transform("order_items", lambda i: to_json_text(order_id, F.array(strict_bigint(i["id"])).alias("item_list")))
+    return F.array(to_json_text(F.col("order_id"), F.transform("order_items", lambda i: i["id"]).alias("item_list")))
+
+
 def prepare(
     messages: DataFrame,
     mapping: Mapping[str, str] = DEFAULT_CURRENCY_TABLES,
     on_error: str = "quarantine",
+    rules: JobRules = HISTORICAL_RULES,
+    typed: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Everything the outputs need, one row per delivery of a message.
 
@@ -41,25 +69,26 @@ def prepare(
     it after this projection shuffles the prepared rows, not the raw payloads.
 
     Columns: message_id, publish_time, reason, payload (kept only for
-    rejected messages), table_name (null when unrouted or rejected), the typed
-    payment columns and ``value``, the stock message.
+    rejected messages), table_name (null when unrouted or rejected), the
+    payment columns (as text unless ``typed``), ``values``, the stock messages
+    of the order, and the columns of ``messages`` named in ``carry``.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    classified = classify(messages)
+    classified = classify(messages, rules.address)
     if on_error == "fail":
         failure = F.raise_error(F.format_string("order message %d rejected: %s", F.col("message_id"), F.col("reason")))
         classified = classified.where(F.when(F.col("reason").isNotNull(), failure).isNull())
     accepted = F.col("reason").isNull()
-    stock_value = to_json_text(F.col("order_id"), F.transform("order_items", lambda i: i["id"]).alias("item_list"))
     return classified.select(
         "message_id",
         "publish_time",
         "reason",
         F.when(~accepted, F.col("payload")).alias("payload"),
         F.when(accepted, target_table(F.col("order_currency"), mapping)).alias("table_name"),
-        *typed_columns(),
-        F.when(accepted, stock_value).alias("value"),
+        *(typed_columns() if typed else text_columns()),
+        F.when(accepted, _stock_messages(rules.stock_per_item)).alias("values"),
+        *carry,
     )
 
 
@@ -68,16 +97,20 @@ def write_outputs(
     sinks: OrderSinks,
     load_id: str,
     after_write: AfterWrite | None = None,
+    rejects_load: str | None = None,
 ) -> None:
-    """Write one load of every output from a prepared frame."""
+    """Write one load of every output from a prepared frame.
+
+    The rejects come last, under ``rejects_load`` if that is given.
+    """
     accepted = prepared.where(F.col("reason").isNull())
-    steps: list[tuple[str, Callable[[], None]]] = [
-        ("stock_updates", lambda: sinks.write_stock(accepted, load_id)),
-        ("rejects", lambda: sinks.write_rejects(prepared.where(F.col("reason").isNotNull()), load_id)),
-    ]
+    announced = accepted.select("message_id", F.explode("values").alias("value"))
+    steps: list[tuple[str, Callable[[], None]]] = [("stock_updates", lambda: sinks.write_stock(announced, load_id))]
     for table in sinks.tables:
         rows = accepted.where(F.col("table_name") == F.lit(table))
         steps.append((table, lambda t=table, r=rows: sinks.write_table(t, r, load_id)))
+    rejected = prepared.where(F.col("reason").isNotNull())
+    steps.append(("rejects", lambda: sinks.write_rejects(rejected, rejects_load or load_id)))
     for name, step in steps:
         step()
         if after_write is not None:
@@ -92,6 +125,7 @@ def run_backfill(
     staging_path: str,
     after_write: AfterWrite | None = None,
     on_error: str = "quarantine",
+    rules: JobRules = HISTORICAL_RULES,
 ) -> None:
     """Run the job over a whole table of messages as one load.
 
@@ -104,9 +138,40 @@ def run_backfill(
     a re-parse of the input.  Nothing already under ``staging_path`` is
     touched.
     """
-    staged_path = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
-    prepared = once_per_message(prepare(messages, sinks.currency_tables, on_error))
-    prepared.write.parquet(staged_path)
+    prepared = once_per_message(prepare(messages, sinks.currency_tables, on_error, rules, sinks.typed))
+    staged = _staged(prepared, staging_path)
     sinks.create(spark)
-    staged = spark.read.parquet(staged_path)
     write_outputs(staged, sinks, load_id, after_write)
+
+
+def replay_rejects(
+    spark: SparkSession, sinks: OrderSinks, load_id: str, staging_path: str, rules: JobRules
+) -> DataFrame:
+    """Judge the messages that load ``load_id`` set aside again, under ``rules``.
+
+    Orders now accepted get their payment record and stock messages and leave
+    the rejects; the others stay there with their new reason.  The bookings are
+    named after the attempt at the rejects that they were taken from, and the
+    rejects are written last.  So a replay that was stopped can be run again, and
+    one that ended books nothing more.  Run it when no stream is writing.
+
+    Returns the prepared rows with ``first_reason``, the reason before.
+    """
+    attempt, rejected = sinks.read_rejects_of(spark, load_id)
+    messages = rejected.select(
+        "message_id",
+        F.lit(None).cast("timestamp").alias("publish_time"),
+        "payload",
+        F.col("reason").alias("first_reason"),
+    )
+    prepared = prepare(messages, sinks.currency_tables, rules=rules, typed=sinks.typed, carry=["first_reason"])
+    staged = _staged(prepared, staging_path)
+    write_outputs(staged, sinks, f"{load_id}-replay-{attempt}", rejects_load=load_id)
+    return staged
+
+
+def _staged(prepared: DataFrame, staging_path: str) -> DataFrame:
+    """``prepared`` written to a new folder under ``staging_path`` and read back."""
+    path = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
+    prepared.write.parquet(path)
+    return prepared.sparkSession.read.schema(prepared.schema).parquet(path)

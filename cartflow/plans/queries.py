@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import analytics, history, orders, payments, stock
 from cartflow.operators.messages import dedupe_redeliveries, once_per_message, republished_payloads
-from cartflow.plans.job import run_backfill
+from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, JobRules, replay_rejects, run_backfill
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import (
     CURRENCY_TABLES_WITH_USA,
@@ -280,7 +280,19 @@ def stock_shortfall(spark: SparkSession, base: str) -> DataFrame:
 
 def stock_level_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily units and end-of-day count of every catalog item."""
-    return stock.stock_level_daily(_updates(spark, base), read_stock_counts(spark, base))
+    daily = _staged(stock.daily_units(_updates(spark, base)), new_run_folder(spark, "daily-units"))
+    return stock.stock_level_daily(daily, read_stock_counts(spark, base))
+
+
+def stock_backorders(spark: SparkSession, base: str) -> DataFrame:
+    """Cart entries that the stock does not cover, first published first served."""
+    entries = _staged(stock.cart_entries(_updates(spark, base)), new_run_folder(spark, "cart-entries"))
+    return stock.backorders(entries, read_stock_counts(spark, base))
+
+
+def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """The ten items most often in the same cart as each item."""
+    return stock.bought_together(_staged(stock.carts(_updates(spark, base)), new_run_folder(spark, "carts")))
 
 
 def heavy_hitter_items(spark: SparkSession, base: str) -> DataFrame:
@@ -406,16 +418,44 @@ def payment_history_append(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_tables(spark)
 
 
+def payment_history_reload(spark: SparkSession, base: str) -> DataFrame:
+    """Load the month, then correct that load under the written rules.
+
+    The correction takes the place of all that the first run wrote, in every
+    table, and leaves earlier rows as they are.  Returns each table's content.
+    """
+    run = new_run_folder(spark, "reload")
+    earlier = {t: table_path(base, t) for t in PAYMENT_TABLES}
+    run_backfill(spark, read_messages(spark, base), OrderSinks(f"{run}/tables", earlier=earlier), LOAD, f"{run}/staging")
+    corrected = OrderSinks(f"{run}/tables", CURRENCY_TABLES_WITH_USA, earlier)
+    run_backfill(spark, read_messages(spark, base), corrected, LOAD, f"{run}/staging", rules=WRITTEN_RULES)
+    return corrected.read_tables(spark)
+
+
+def reject_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Run the job, then judge what it set aside again under the written rules.
+
+    Returns each such message with its first reason and what became of it.
+    """
+    run = new_run_folder(spark, "replay")
+    run_backfill(spark, read_messages(spark, base), OrderSinks(f"{run}/out"), LOAD, f"{run}/staging")
+    sinks = OrderSinks(f"{run}/out", CURRENCY_TABLES_WITH_USA)
+    replayed = replay_rejects(spark, sinks, LOAD, f"{run}/staging", WRITTEN_RULES)
+    outcome = F.coalesce("reason", "table_name", F.lit(UNROUTED))
+    return replayed.select("message_id", "first_reason", outcome.alias("outcome"))
+
+
 # --- streams -------------------------------------------------------------------
 
 
-def _stream_job(spark: SparkSession, base: str) -> OrderSinks:
+def _stream_job(spark: SparkSession, base: str, rules: JobRules = HISTORICAL_RULES, **sink_options) -> OrderSinks:
     run = new_run_folder(spark, "stream")
-    sinks = OrderSinks(f"{run}/out")
+    sinks = OrderSinks(f"{run}/out", **sink_options)
     query = start_order_stream(
         spark,
         sinks=sinks,
         checkpoint=f"{run}/checkpoint",
+        rules=rules,
         **message_table_source(spark, base),
     )
     query.awaitTermination()
@@ -427,6 +467,20 @@ def order_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return _stream_job(spark, base).read_tables(spark)
 
 
+def order_job_as_specified(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the job under the written rules; return the payment rows written.
+
+    Suites stay in the street line, the code USA counts as dollars, and stock
+    messages go out per cart entry with integer ids.
+    """
+    return _stream_job(spark, base, WRITTEN_RULES, currency_tables=CURRENCY_TABLES_WITH_USA).read_tables(spark)
+
+
+def order_job_any_format(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the job into ORC payment tables of text columns and JSON stock messages; return the payment rows."""
+    return _stream_job(spark, base, table_format="orc", stock_format="json", typed=False).read_tables(spark)
+
+
 def stream_payment_sinks(spark: SparkSession, base: str) -> DataFrame:
     """Stream the job; return the rows of the three payment tables."""
     return _stream_job(spark, base).read_tables(spark)

@@ -17,12 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.schemas import DEFAULT_CURRENCY_TABLES, PAYMENT_COLUMNS, PAYMENT_TABLE_SCHEMA, REJECT_SCHEMA
+from cartflow.schemas import (
+    DEFAULT_CURRENCY_TABLES,
+    PAYMENT_COLUMNS,
+    PAYMENT_TABLE_SCHEMA,
+    REJECT_SCHEMA,
+    TEXT_PAYMENT_TABLE_SCHEMA,
+)
 
 # Load written when a table is created, so that it exists with its declared
 # schema before any row arrives.
 CREATED_LOAD = "created"
 STOCK_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+KEYED_STOCK_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()), *STOCK_SCHEMA.fields])
 
 
 def _attempt_path(path: str, load_id: str, attempt: int) -> str:
@@ -44,10 +51,15 @@ def _write_load(df: DataFrame, path: str, load_id: str, fmt: str) -> None:
     df.write.format(fmt).save(_attempt_path(path, load_id, attempt))
 
 
+def _complete_attempts(spark: SparkSession, path: str, load_id: str = "*") -> dict[str, str]:
+    """The last complete attempt of each load, by the load's folder."""
+    complete = [marker.rsplit("/", 1)[0] for marker in _matching(spark, f"{path}/load={load_id}/attempt=*/_SUCCESS")]
+    return {attempt.rsplit("/", 1)[0]: attempt for attempt in complete}
+
+
 def _read_loads(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     """Rows of the last complete attempt of every load."""
-    complete = [marker.rsplit("/", 1)[0] for marker in _matching(spark, f"{path}/load=*/attempt=*/_SUCCESS")]
-    last = {attempt.rsplit("/", 1)[0]: attempt for attempt in complete}
+    last = _complete_attempts(spark, path)
     if not last:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(list(last.values()))
@@ -62,6 +74,20 @@ class OrderSinks:
     # Payment tables written before this layout, read as they are stored and
     # never rewritten: a table is its earlier rows plus every load written here.
     earlier: Mapping[str, str] = field(default_factory=dict)
+    # File formats of payment tables and stock messages.  Text files hold bare
+    # messages; any other format holds each with the message_id it comes from.
+    table_format: str = "parquet"
+    stock_format: str = "text"
+    # False keeps order id, building number and ZIP as the text they came as.
+    typed: bool = True
+
+    @property
+    def table_schema(self) -> T.StructType:
+        return PAYMENT_TABLE_SCHEMA if self.typed else TEXT_PAYMENT_TABLE_SCHEMA
+
+    @property
+    def stock_schema(self) -> T.StructType:
+        return STOCK_SCHEMA if self.stock_format == "text" else KEYED_STOCK_SCHEMA
 
     @property
     def tables(self) -> list[str]:
@@ -81,31 +107,31 @@ class OrderSinks:
     def create(self, spark: SparkSession) -> None:
         """Create every output with its declared schema, empty ones included."""
         for table in self.tables:
-            empty = spark.createDataFrame([], PAYMENT_TABLE_SCHEMA)
-            empty.write.mode("ignore").parquet(_attempt_path(self.table_path(table), CREATED_LOAD, 0))
+            empty = spark.createDataFrame([], self.table_schema)
+            empty.write.mode("ignore").format(self.table_format).save(_attempt_path(self.table_path(table), CREATED_LOAD, 0))
         spark.createDataFrame([], REJECT_SCHEMA).write.mode("ignore").parquet(
             _attempt_path(self.rejects_path, CREATED_LOAD, 0)
         )
-        spark.createDataFrame([], STOCK_SCHEMA).write.mode("ignore").text(
+        spark.createDataFrame([], self.stock_schema).write.mode("ignore").format(self.stock_format).save(
             _attempt_path(self.stock_path, CREATED_LOAD, 0)
         )
 
     # Writers: one load each.
     def write_table(self, table: str, rows: DataFrame, load_id: str) -> None:
-        _write_load(rows.select(*PAYMENT_COLUMNS), self.table_path(table), load_id, "parquet")
+        _write_load(rows.select(*PAYMENT_COLUMNS), self.table_path(table), load_id, self.table_format)
 
     def write_stock(self, messages: DataFrame, load_id: str) -> None:
-        _write_load(messages.select("value"), self.stock_path, load_id, "text")
+        _write_load(messages.select(*self.stock_schema.names), self.stock_path, load_id, self.stock_format)
 
     def write_rejects(self, rejected: DataFrame, load_id: str) -> None:
         _write_load(rejected.select("message_id", "payload", "reason"), self.rejects_path, load_id, "parquet")
 
     # Readers: the declared schema.
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        loads = _read_loads(spark, self.table_path(table), PAYMENT_TABLE_SCHEMA, "parquet")
+        loads = _read_loads(spark, self.table_path(table), self.table_schema, self.table_format)
         if table not in self.earlier:
             return loads
-        stored = spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.earlier[table]).select(*PAYMENT_COLUMNS)
+        stored = spark.read.schema(self.table_schema).parquet(self.earlier[table]).select(*PAYMENT_COLUMNS)
         return stored.unionByName(loads)
 
     def read_tables(self, spark: SparkSession) -> DataFrame:
@@ -116,7 +142,14 @@ class OrderSinks:
         return out
 
     def read_stock(self, spark: SparkSession) -> DataFrame:
-        return _read_loads(spark, self.stock_path, STOCK_SCHEMA, "text")
+        return _read_loads(spark, self.stock_path, self.stock_schema, self.stock_format)
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
         return _read_loads(spark, self.rejects_path, REJECT_SCHEMA, "parquet")
+
+    def read_rejects_of(self, spark: SparkSession, load_id: str) -> tuple[int, DataFrame]:
+        """The rejects of one load, and which attempt at writing them this is."""
+        found = list(_complete_attempts(spark, self.rejects_path, load_id).values())
+        if not found:
+            raise ValueError(f"no rejects were written by load {load_id!r}")
+        return int(found[0].rsplit("=", 1)[1]), spark.read.schema(REJECT_SCHEMA).parquet(found[0])

@@ -89,6 +89,14 @@ PAYMENT_TABLE_SCHEMA = T.StructType(
         T.StructField("cost_total", T.DoubleType()),
     ]
 )
+# The same columns where order id, building number and ZIP stay text.
+TEXT_PAYMENT_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("order_address", T.StructType([T.StructField(p, T.StringType()) for p in ADDRESS_PARTS])),
+        *PAYMENT_TABLE_SCHEMA.fields[2:],
+    ]
+)
 PAYMENT_COLUMNS = [f.name for f in PAYMENT_TABLE_SCHEMA.fields]
 
 REJECT_SCHEMA = T.StructType(

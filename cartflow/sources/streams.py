@@ -1,13 +1,32 @@
-"""Streaming reader of order messages landed as Parquet files."""
+"""Streaming reader of order messages, landed as files or taken from a broker."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartflow.schemas import MESSAGE_SCHEMA
 from cartflow.sources.tables import ORDER_MESSAGES, table_path
 
 
+@dataclass(frozen=True)
+class MessageFormat:
+    """A format of Spark's streaming readers, its options, and where it keeps what the job needs."""
+
+    name: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    message_id: str = "message_id"
+    publish_time: str = "publish_time"
+    payload: str = "payload"
+
+
+LANDED_PARQUET = MessageFormat()
+
+
 def message_table_source(spark: SparkSession, base: str) -> dict[str, str | None]:
     """``source`` and ``file_glob`` that stream the whole message table at ``base``.
 
@@ -23,23 +42,28 @@ def message_table_source(spark: SparkSession, base: str) -> dict[str, str | None
 
 def read_message_stream(
     spark: SparkSession,
-    folder: str,
+    folder: str | None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    stored: MessageFormat = LANDED_PARQUET,
 ) -> DataFrame:
-    """Unbounded stream of (message_id, publish_time, payload) from a folder.
+    """Unbounded stream of (message_id, publish_time, payload) from a folder, or from a broker if that is None.
 
-    The schema is fixed; nothing is inferred or decoded.  Files are taken in
+    The schema of files is fixed; nothing is inferred or decoded.  Files are taken in
     arrival (modification-time) order; ``max_files_per_trigger`` bounds the
     size of each micro-batch.  The stream's position is kept in the query's
     checkpoint, so a restart resumes after the last committed file.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    names = [stored.message_id, stored.publish_time, stored.payload]
+    reader = spark.readStream.format(stored.name).options(**stored.options)
+    if folder is not None:
+        reader = reader.schema(T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, MESSAGE_SCHEMA, strict=True)]))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    rows = reader.load(folder)
+    return rows.select(*[F.col(n).cast(f.dataType).alias(f.name) for n, f in zip(names, MESSAGE_SCHEMA, strict=True)])
 
 
 def spread_by_message(messages: DataFrame) -> DataFrame:

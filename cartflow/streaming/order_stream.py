@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators.messages import once_per_message
-from cartflow.plans.job import AfterWrite, prepare, write_outputs
+from cartflow.plans.job import HISTORICAL_RULES, AfterWrite, JobRules, prepare, write_outputs
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 from cartflow.session import use_rocksdb_state
-from cartflow.sources.streams import read_message_stream, spread_by_message
+from cartflow.sources.streams import LANDED_PARQUET, MessageFormat, read_message_stream, spread_by_message
 
 
 def batch_load_id(run: str, batch_id: int) -> str:
@@ -30,7 +30,7 @@ def batch_load_id(run: str, batch_id: int) -> str:
 
 def start_order_stream(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     sinks: OrderSinks,
     checkpoint: str,
     *,
@@ -44,9 +44,14 @@ def start_order_stream(
     output_files: int | None = None,
     spread_input: bool = False,
     on_error: str = "quarantine",
+    rules: JobRules = HISTORICAL_RULES,
+    message_format: MessageFormat = LANDED_PARQUET,
 ) -> StreamingQuery:
     """Start the job on the message folder ``source``.
 
+    ``message_format`` says how messages are stored there; with a broker's
+    format ``source`` is None and its options name the subscription.
+
     ``available_now`` consumes everything present and stops; otherwise the
     query runs continuously with ``processing_time`` between triggers.
     ``rocksdb_state`` keeps the dedupe state in RocksDB (see
@@ -79,10 +84,10 @@ def start_order_stream(
         finally:
             prepared.unpersist()
 
-    messages = read_message_stream(spark, source, file_glob, max_files_per_trigger)
+    messages = read_message_stream(spark, source, file_glob, max_files_per_trigger, message_format)
     if spread_input:
         messages = spread_by_message(messages)
-    prepared = once_per_message(prepare(messages, mapping, on_error))
+    prepared = once_per_message(prepare(messages, mapping, on_error, rules, sinks.typed))
     writer = prepared.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

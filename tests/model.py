@@ -159,14 +159,14 @@ def total(ship, tax, items):
     return float(d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
 
-def reason(o):
+def reason(o, split=compat_split):
     if o is None:
         return "bad_json"
     n = o["customer_name"]
     if n is None or " " not in n:
         return "bad_name"
     a = o["order_address"]
-    if a is None or (a != "" and len(a.split(",")) < 3 and military_split(a) is None):
+    if a is None or split(a) is None:
         return "bad_address"
     items = o["order_items"]
     if o["cost_shipping"] is None or o["cost_tax"] is None or items is None or any(
@@ -188,14 +188,14 @@ def strict_int(s):
     return v if -(2**63) <= v < 2**63 else None
 
 
-def enrich(message_id, payload):
+def enrich(message_id, payload, split=compat_split):
     """(reason, enriched dict or None)."""
     o = decode(payload)
-    r = reason(o)
+    r = reason(o, split)
     if r:
         return r, None
     first, last = name_split(o["customer_name"])
-    parts = compat_split(o["order_address"])
+    parts = split(o["order_address"])
     e = dict(o)
     e.update(message_id=message_id, customer_first_name=first, customer_last_name=last)
     for k, v in zip(["order_building_number", "order_street_name", "order_city", "order_state_code", "order_zip_code"], parts):

@@ -214,7 +214,7 @@ def test_sample_order_end_to_end(spark):
     row = prepare(messages(spark, [json.dumps(SAMPLE)])).collect()[0]
     assert row.reason is None
     assert row.table_name == "eur_order_payment_history"
-    assert json.loads(row.value) == {"order_id": "70218", "item_list": ["40817", "05533"]}
+    assert [json.loads(v) for v in row["values"]] == [{"order_id": "70218", "item_list": ["40817", "05533"]}]
     assert (row.order_id, tuple(row.order_address), row.customer_first_name, row.customer_last_name) == (
         70218, (914, "Larkspur Terrace Suite 8", "Port Amble", "OR", 97099), "Tamsin", "Oyelaran")
     assert (row.customer_ip, row.cost_total) == ("198.51.100.23", 927.02)

@@ -57,6 +57,16 @@ def test_catalog_join_is_broadcast(spark, small_base):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_address_rules_run_once_per_row(spark, small_base):
+    plan = plan_of(q.address_mode_disagreement(spark, small_base))
+    assert plan.count("regexp_extract") == 3
+
+
+def test_daily_stock_reads_messages_once(spark, small_base):
+    # The query parses messages into a small stored table; its plan holds only that.
+    assert "from_json" not in plan_of(q.stock_level_daily(spark, small_base))
+
+
 def test_top_k_limits_before_shuffle(spark, small_base):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
