@@ -3,8 +3,8 @@
 Each language has a model of runs of up to four characters.  The models lie in
 arrays sorted by the runs' hashes, one column per language, so a text is scored
 against all languages at once.  The language with the lowest cross-entropy per
-character wins; a text that fits it far worse than labelled texts do is
-rejected.
+character wins; a text that fits far worse than labelled texts do is rejected,
+even if each stretch of it may be in another of the languages.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ ORDER = 4
 SAMPLE_DOCS = 2_000
 # Every so many-th sampled document is kept back to calibrate the rejection.
 CALIBRATION_SHARE = 5
+# Share of these that the rejection is measured by; the oddest of the rest may be no text of the language.
+CALIBRATION_QUANTILE = 0.99
 # Characters that are scored at a time.
 CHUNK = 1 << 20
+# Characters of a text that are taken to be in one language when its fit is judged.
+STRETCH = 256
 UNDETERMINED = "und"
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -115,26 +119,31 @@ class LanguageModel:
         out[left] += self.unseen
         return out
 
-    def score(self, text: str | None, letters: Letters) -> tuple[np.ndarray, int]:
-        """Log-probability of ``text`` in each language, and the number of characters that count."""
+    def score(self, text: str | None, letters: Letters) -> tuple[np.ndarray, float, int]:
+        """Log-probability of ``text`` in each language and in the best one of each stretch, and the characters that count."""
         codes = letters.codes(text or "")
         n = max(0, len(codes) - ORDER + 1)
-        total = np.zeros(len(self.languages))
+        total, fit = np.zeros(len(self.languages)), 0.0
+        if not self.languages:
+            return total, fit, n
         for at in range(0, n, CHUNK):
-            total += self.totals(codes, np.arange(at, min(n, at + CHUNK)) + ORDER - 1).sum(axis=0, dtype=np.float64)
-        return total, n
+            each = self.totals(codes, np.arange(at, min(n, at + CHUNK)) + ORDER - 1)
+            stretches = np.add.reduceat(each, np.arange(0, len(each), STRETCH), axis=0, dtype=np.float64)
+            total += stretches.sum(axis=0)
+            fit += float(stretches.max(axis=1).sum())
+        return total, fit, n
 
-    def oddness(self, best: int, total: np.ndarray, n: int) -> float:
-        """How much worse than usual ``total`` is, in units of what is usual at ``n`` characters."""
-        return float((self.typical[best] - total[best] / n) / (self.spread[best] * np.sqrt(1 + 100 / n)))
+    def oddness(self, best: int, fit: float, n: int) -> float:
+        """How much worse than usual ``fit`` is, in units of what is usual at ``n`` characters."""
+        return float((self.typical[best] - fit / n) / (self.spread[best] * np.sqrt(1 + 100 / n)))
 
     def identify(self, text: str | None, letters: Letters) -> tuple[str, float, bool]:
-        total, n = self.score(text, letters)
+        total, fit, n = self.score(text, letters)
         if not n or not self.languages:
             return UNDETERMINED, 0.0, True
         best = int(total.argmax())
         share = 1 / np.exp(np.maximum(total - total[best], -700)).sum()
-        return self.languages[best], float(share), self.oddness(best, total, n) > self.limit[best]
+        return self.languages[best], float(share), self.oddness(best, fit, n) > self.limit[best]
 
 
 def _smoothed(counts: pd.DataFrame) -> tuple[list[Table], list[Table], float]:
@@ -166,17 +175,26 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """A model of every language of ``labelled``.
 
     Learns from whole texts of about ``sample_docs`` documents per language, or
-    all if there are fewer, chosen by a hash of their id.  Rows without a text
-    or a language teach nothing; without any other row, no language is known.
+    all if there are fewer, chosen by a hash of their id.  A language of a single
+    document is learnt from half its text, as the rest shows what is usual.  Rows
+    without a text or a language teach nothing; without any other row, no
+    language is known.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = rows.select(F.xxhash64(id_col).alias("place"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    ends = rows.groupBy("lang").agg(F.count("*").alias("count"), F.min("place").alias("first"), F.max("place").alias("last")).collect()
+    sizes = {r["lang"]: r["count"] for r in ends}
     languages = sorted(sizes)
     places = 1_000_000
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(places, places * sample_docs // sizes[lang] + 1))]) if sizes else F.lit(None)
     sample = rows.where(F.pmod("place", F.lit(places)) < share[F.col("lang")]) if sizes else rows
-    back = F.pmod(F.floor(F.col("place") / places), F.lit(CALIBRATION_SHARE)) == 0
+    # However few documents a language has, one is kept back and one is learnt from.
+    first, last = F.col("place").isin([r["first"] for r in ends]), F.col("place").isin([r["last"] for r in ends])
+    back = ((F.pmod(F.floor(F.col("place") / places), F.lit(CALIBRATION_SHARE)) == 0) | first) & ~last
+    alone = F.col("lang").isin([r["lang"] for r in ends if r["first"] == r["last"]])
+    half = F.floor(F.length("text") / 2).cast("int")
+    learnt = sample.where(alone | ~back).select("lang", F.when(alone, F.substring("text", F.lit(1), half)).otherwise(F.col("text")).alias("text"))
+    kept_back = sample.where(alone | back).select("lang", F.when(alone, F.substring("text", half + 1, F.length("text"))).otherwise(F.col("text")).alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = Letters()
@@ -188,7 +206,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                     found.update(line[i : i + ORDER] for i in range(len(line) - ORDER + 1))
                 yield pd.DataFrame({"lang": lang, "run": list(found), "n": list(found.values())})
 
-    counted = sample.where(~back).select("lang", "text").mapInPandas(count, "lang string, run string, n long")
+    counted = learnt.mapInPandas(count, "lang string, run string, n long")
     counts = counted.groupBy("run", "lang").agg(F.sum("n").alias("n")).toPandas()
     if not len(counts):
         return LanguageModel([], [], [], 0.0, *np.zeros((3, 0)))
@@ -196,12 +214,17 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     known = list(table.columns)
     ones = np.ones(len(known))
     model = LanguageModel(known, *_smoothed(table), 0 * ones, ones, np.inf * ones)
-    _calibrate(model, sample.where(back).select("lang", "text"))
+    _calibrate(model, kept_back)
     return model
 
 
 def _calibrate(model: LanguageModel, kept_back: DataFrame) -> None:
-    """Set what is usual for a language, and reject only what is odder than every text kept back."""
+    """Set what is usual for a language, and reject only what is far odder than nearly all texts kept back.
+
+    Texts that another language fits better may be wrongly labelled and don't
+    count.  A language without any others takes what is usual for all languages
+    together; without a text for any language, nothing is rejected.
+    """
     shared = kept_back.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,19 +232,28 @@ def _calibrate(model: LanguageModel, kept_back: DataFrame) -> None:
         for batch in batches:
             rows = []
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                total, n = model.score(text, letters)
+                total, fit, n = model.score(text, letters)
                 if n and lang in model.languages:
                     at = model.languages.index(lang)
-                    rows.append((at, float(total[at]), n))
-            yield pd.DataFrame(rows, columns=["lang", "total", "n"])
-
-    measured = kept_back.mapInPandas(measure, "lang int, total double, n long").toPandas()
-    for at, texts in measured.groupby("lang"):
-        each = texts["total"] / texts["n"]
-        model.typical[at] = each.median()
-        model.spread[at] = max(0.05, float((each - each.median()).abs().median()))
-        odd = (model.typical[at] - each) / (model.spread[at] * np.sqrt(1 + 100 / texts["n"]))
-        model.limit[at] = 1.5 * max(4.0, float(odd.max()))
+                    if total[at] == total.max():
+                        rows.append((at, fit / n, n))
+            yield pd.DataFrame(rows, columns=["lang", "each", "n"])
+
+    measured = kept_back.mapInPandas(measure, "lang int, each double, n long").toPandas()
+    if not len(measured):
+        return
+    usual = {at: _usual(texts) for at, texts in measured.groupby("lang")}
+    pooled = _usual(measured)
+    for at in range(len(model.languages)):
+        model.typical[at], model.spread[at], model.limit[at] = usual.get(at, pooled)
+
+
+def _usual(texts: pd.DataFrame) -> tuple[float, float, float]:
+    """Median and spread of the log-probability per character, and the oddness from which on to reject."""
+    typical = float(texts["each"].median())
+    spread = max(0.05, float((texts["each"] - typical).abs().median()))
+    odd = (typical - texts["each"]) / (spread * np.sqrt(1 + 100 / texts["n"]))
+    return typical, spread, 1.5 * max(4.0, float(odd.quantile(CALIBRATION_QUANTILE, interpolation="lower")))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "language") -> DataFrame:

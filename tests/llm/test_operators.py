@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import pytest
 import sentencepiece
@@ -170,3 +171,23 @@ def test_languages(spark, none):
     assert all(r.language.lang == r.want and 0 <= r.language.score <= 1 for r in found)
     untaught = learn_languages(none.withColumnRenamed("digest", "lang"))
     assert not untaught.languages
+
+
+def test_languages_without_labels_are_rejected(spark):
+    # Invented texts of shuffled words; one in a language without labels of its own is labelled wrongly.
+    words = {
+        "en": "the ship and tree with things that were there when night came over hills where people sing about water",
+        "de": "der Baum und das Schiff mit Dingen die nicht da sind wenn Nacht über Berge kommt wo Menschen vom Wasser singen",
+        "es": "los barcos y árboles que estaban allí cuando la noche llegó sobre colinas donde gente canta del agua",
+        "fi": "kaikki puut ja laivat olivat siellä missä tuuli käy yli kun yö saapui mäkien ylle ja ihmiset lauloivat vedestä",
+    }
+    rng = random.Random(7)
+    text = lambda *langs: " ".join(" ".join(rng.choices(words[lang].split(), k=60)) for lang in langs)
+    labels = ["en", "de"] * 400 + ["es"] * 2
+    # The wrong label is on a text that is kept back, as its id tells.
+    rows = [(i, text(lang), lang) for i, lang in enumerate(labels)] + [(1000, text("fi"), "en")]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert model.languages == ["de", "en", "es"] and max(model.limit) < float("inf")
+    asked = [(text("fi"), True) for _ in range(20)] + [(text(*langs), False) for langs in (["en"], ["de"], ["es"], ["en"] * 8 + ["de"] * 8) for _ in range(20)]
+    found = with_language(spark.createDataFrame(asked, "text string, want boolean"), model).collect()
+    assert [r.language.rejected for r in found] == [r.want for r in found]
