@@ -17,7 +17,7 @@ from cartflow.llm.simhash import near_duplicates
 from cartflow.llm.storage import written
 from cartflow.llm.token_counts import with_token_counts
 from cartflow.llm.url_rules import judge_urls
-from cartflow.llm.warc_archive import read_archive, write_archive
+from cartflow.llm.warc_archive import parse_records, read_archive, write_archive
 from cartflow.session import new_run_folder
 
 CONTEXT_TOKENS = 1024
@@ -94,12 +94,12 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Archive all pages as WARC records, each payload once, and list the records as read back."""
+    """Archive all pages as WARC records, each payload once, put every record together again and list what it says."""
     pages = spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url", "html")
     path = new_run_folder(spark, "page-archive")
     write_archive(pages, path, CRAWL_TIME)
     id_type = pages.schema["page_id"].dataType
-    return read_archive(spark, path).select(
+    return parse_records(read_archive(spark, path)).select(
         F.col("page_id").cast(id_type).alias("page_id"),
         "payload_bytes",
         "payload_digest",

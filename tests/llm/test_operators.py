@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 import tokenizers
 import xxhash
+from pyspark.sql import functions as F
 
 from cartflow.llm.components import components
 from cartflow.llm.decontamination import with_passages, without_passages
@@ -21,7 +22,7 @@ from cartflow.llm.sharding import shard_by_bytes, spread_key
 from cartflow.llm.simhash import near_duplicates, simhash
 from cartflow.llm.token_counts import with_token_counts
 from cartflow.llm.url_rules import judge_urls
-from cartflow.llm.warc_archive import export_warc, read_archive, write_archive
+from cartflow.llm.warc_archive import export_warc, parse_records, read_archive, write_archive
 
 LONG = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen " * 400
 # Made up for the tests; the extra columns bear names that the operators use themselves.
@@ -115,6 +116,20 @@ def test_archive(spark, tmp_path):
     assert len(written) == sum(len(r.record) for r in rows.values())
 
 
+def test_parsed_records(spark, tmp_path):
+    # Invented pages; one payload is frequent enough to be dealt out in parts.
+    html = {i: "<p>é\r\n\r\n" + ("same" if i % 2 else str(i)) * 40 for i in range(500)} | {500: ""}
+    write_archive(spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in html.items()], "page_id int, url string, html string"), str(tmp_path / "a"), "2026-03-01T00:00:00Z")
+    records = read_archive(spark, str(tmp_path / "a"))
+    found = {int(r.page_id): (r.payload_bytes, r.payload_digest, r.refers_to) for r in parse_records(records).collect()}
+    assert found == {
+        i: (len(h.encode()), hashlib.sha256(h.encode()).hexdigest(), "1" if i % 2 and i > 1 else None) for i, h in html.items()
+    }
+    cut = records.withColumn("record", F.expr("substring(record, 1, octet_length(record) - 5)"))
+    with pytest.raises(Exception, match="damaged record"):
+        parse_records(cut).collect()
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/x", "allow"), ("b.a.net", "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.net/x?y", "http://c.a.net/xy#z", "http://b.a.net/x", "http://ba.net/", "http://a.net", "http://a.org/x", "a.net/x", None]
