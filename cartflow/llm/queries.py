@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartflow.llm.centroids import cluster_vectors
 from cartflow.llm.decontamination import with_passages
 from cartflow.llm.exact_dedup import exact_duplicates
 from cartflow.llm.language_id import learn_languages, with_language
+from cartflow.llm.lexical_search import best_documents
 from cartflow.llm.line_dedup import without_repeated_lines
+from cartflow.llm.packing import pack_documents
 from cartflow.llm.pieces import with_decoded, with_pieces
 from cartflow.llm.sharding import shard_by_bytes, spread_key
 from cartflow.llm.simhash import near_duplicates
@@ -22,6 +25,7 @@ from cartflow.session import new_run_folder
 
 CONTEXT_TOKENS = 1024
 SHARDS = 24
+SEQUENCE_TOKENS = 4096
 CRAWL_TIME = "2026-03-01T00:00:00Z"
 URL_RULES = [
     ("block", "net", "/"),
@@ -128,6 +132,31 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
 
+def benchmark_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, weighted by how rare the shared terms are."""
+    return best_documents(documents(spark, base).select("doc_id", "text"), spark.read.parquet(f"{base}/benchmark.parquet"), top=50)
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens, and a checksum of its ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(documents(spark, base).select("doc_id", "text"), path, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of each vector, how far it lies from its centroid, and how well all clusters fit."""
+    found = cluster_vectors(spark.read.parquet(f"{base}/embeddings.parquet").select("vec_id", "embedding"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    return found.vectors.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Each document as piece ids, and whether decoding them gives its text back."""
     return encoded_documents(documents(spark, base).select("doc_id", "text"))
