@@ -61,3 +61,12 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows of which ``after`` has more or fewer copies than ``before``, and ``change``, how many more.
+
+    Rows are equal if all their columns are, nulls included.
+    """
+    copies = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+    return copies.groupBy(*before.columns).agg(F.sum("change").alias("change")).where("change <> 0")

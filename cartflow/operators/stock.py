@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartflow.functions.codec import to_json_text
 from cartflow.functions.text import strict_bigint
 from cartflow.functions.times import utc_date
-from cartflow.session import bounded_broadcast
 
 
 def stock_updates(enriched: DataFrame) -> DataFrame:
@@ -51,10 +50,6 @@ def listed_items(updates: DataFrame) -> DataFrame:
     return exploded.select("message_id", "item_id", *extra, first.alias("first"))
 
 
-def _catalog_ids(stock_counts: DataFrame) -> DataFrame:
-    return bounded_broadcast(stock_counts.select("item_id"))
-
-
 def item_demand(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
     """Units and orders per listed item id, and whether the catalog knows it.
 
@@ -64,7 +59,7 @@ def item_demand(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
     demand = listed_items(updates).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("units"), F.sum("first").alias("orders")
     )
-    known = _catalog_ids(stock_counts).select("item_id", F.lit(True).alias("in_catalog"))
+    known = stock_counts.select("item_id", F.lit(True).alias("in_catalog"))
     return demand.join(known, "item_id", "left").select(
         "item_id", "units", "orders", F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog")
     )
@@ -73,10 +68,10 @@ def item_demand(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
 def unknown_item_ids(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
     """Listed item ids the catalog lacks, with units, orders and first sighting.
 
-    The anti-join against the broadcast catalog runs before the shuffle, so
+    The anti-join against the catalog runs before the aggregation, so
     only unknown ids are aggregated.
     """
-    unknown = listed_items(updates).join(_catalog_ids(stock_counts), "item_id", "left_anti")
+    unknown = listed_items(updates).join(stock_counts.select("item_id"), "item_id", "left_anti")
     return unknown.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("first").alias("orders"),
@@ -85,7 +80,7 @@ def unknown_item_ids(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
 
 
 def _catalog_units(updates: DataFrame, stock_counts: DataFrame) -> DataFrame:
-    known = listed_items(updates).join(_catalog_ids(stock_counts), "item_id", "left_semi")
+    known = listed_items(updates).join(stock_counts.select("item_id"), "item_id", "left_semi")
     return known.groupBy("item_id").agg(F.count(F.lit(1)).alias("units"))
 
 

@@ -1,7 +1,7 @@
 """The order job: one preparation step shared by every output.
 
 :func:`prepare` decodes, checks, enriches and routes deduplicated messages
-and builds each stock message.  :func:`write_outputs` writes the four kinds of
+and builds each stock message.  :func:`outputs_of` takes the rows of every
 output from that single prepared frame.  Both the streaming job (per
 micro-batch) and :func:`run_backfill` (whole table) use these two functions,
 so their outputs are equal by construction.
@@ -10,7 +10,7 @@ so their outputs are equal by construction.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +21,9 @@ from cartflow.functions.text import strict_bigint
 from cartflow.operators.messages import once_per_message
 from cartflow.operators.orders import classify
 from cartflow.operators.payments import target_table, text_columns, typed_columns
-from cartflow.plans.sinks import OrderSinks
+from cartflow.plans.sinks import REJECTS, STOCK, AfterWrite, OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 
-# Called after each output is written: (output name, load id).
-AfterWrite = Callable[[str, str], None]
-
 
 @dataclass(frozen=True)
 class JobRules:
@@ -92,29 +89,12 @@ def prepare(
     )
 
 
-def write_outputs(
-    prepared: DataFrame,
-    sinks: OrderSinks,
-    load_id: str,
-    after_write: AfterWrite | None = None,
-    rejects_load: str | None = None,
-) -> None:
-    """Write one load of every output from a prepared frame.
-
-    The rejects come last, under ``rejects_load`` if that is given.
-    """
+def outputs_of(prepared: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """The rows of every output, by its name."""
     accepted = prepared.where(F.col("reason").isNull())
     announced = accepted.select("message_id", F.explode("values").alias("value"))
-    steps: list[tuple[str, Callable[[], None]]] = [("stock_updates", lambda: sinks.write_stock(announced, load_id))]
-    for table in sinks.tables:
-        rows = accepted.where(F.col("table_name") == F.lit(table))
-        steps.append((table, lambda t=table, r=rows: sinks.write_table(t, r, load_id)))
-    rejected = prepared.where(F.col("reason").isNotNull())
-    steps.append(("rejects", lambda: sinks.write_rejects(rejected, rejects_load or load_id)))
-    for name, step in steps:
-        step()
-        if after_write is not None:
-            after_write(name, load_id)
+    payments = {table: accepted.where(F.col("table_name") == F.lit(table)) for table in tables}
+    return {STOCK: announced, **payments, REJECTS: prepared.where(F.col("reason").isNotNull())}
 
 
 def run_backfill(
@@ -141,7 +121,7 @@ def run_backfill(
     prepared = once_per_message(prepare(messages, sinks.currency_tables, on_error, rules, sinks.typed))
     staged = _staged(prepared, staging_path)
     sinks.create(spark)
-    write_outputs(staged, sinks, load_id, after_write)
+    sinks.write(outputs_of(staged, sinks.tables), load_id, after_write=after_write)
 
 
 def replay_rejects(
@@ -149,16 +129,17 @@ def replay_rejects(
 ) -> DataFrame:
     """Judge the messages that load ``load_id`` set aside again, under ``rules``.
 
-    Orders now accepted get their payment record and stock messages and leave
-    the rejects; the others stay there with their new reason.  The bookings are
-    named after the attempt at the rejects that they were taken from, and the
-    rejects are written last.  So a replay that was stopped can be run again, and
-    one that ended books nothing more.  Run it when no stream is writing.
+    For a stream the load is its query id, and the rejects are those of all its
+    micro-batches so far.  Orders now accepted get their payment record and
+    stock messages and leave the rejects; the others stay there with their new
+    reason.  All of that counts at once, so a replay that was stopped can be run
+    again, and one that ended books nothing more.  What it booked belongs to the
+    load, and goes when a backfill replaces that.  A stream may go on meanwhile.
 
     Returns the prepared rows with ``first_reason``, the reason before.
     """
-    attempt, rejected = sinks.read_rejects_of(spark, load_id)
-    messages = rejected.select(
+    version, parts = sinks.rejects_of(spark, load_id)
+    messages = sinks.rows_of(spark, REJECTS, parts).select(
         "message_id",
         F.lit(None).cast("timestamp").alias("publish_time"),
         "payload",
@@ -166,7 +147,7 @@ def replay_rejects(
     )
     prepared = prepare(messages, sinks.currency_tables, rules=rules, typed=sinks.typed, carry=["first_reason"])
     staged = _staged(prepared, staging_path)
-    write_outputs(staged, sinks, f"{load_id}-replay-{attempt}", rejects_load=load_id)
+    sinks.replace_rejects(parts, outputs_of(staged, sinks.tables), load_id, version.number)
     return staged
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartflow.operators import analytics, history, orders, payments, stock
 from cartflow.operators.messages import dedupe_redeliveries, once_per_message, republished_payloads
 from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, JobRules, replay_rejects, run_backfill
-from cartflow.plans.sinks import OrderSinks
+from cartflow.plans.sinks import Destination, OrderSinks
 from cartflow.schemas import (
     CURRENCY_TABLES_WITH_USA,
     DEFAULT_CURRENCY_TABLES,
@@ -432,6 +432,19 @@ def payment_history_reload(spark: SparkSession, base: str) -> DataFrame:
     return corrected.read_tables(spark)
 
 
+def payment_history_reload_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Load the month, replay its rejects and correct the load; return the payment rows that the correction added and removed."""
+    run = new_run_folder(spark, "reload-changes")
+    earlier = {t: table_path(base, t) for t in PAYMENT_TABLES}
+    run_backfill(spark, read_messages(spark, base), OrderSinks(f"{run}/tables", earlier=earlier), LOAD, f"{run}/staging")
+    corrected = OrderSinks(f"{run}/tables", CURRENCY_TABLES_WITH_USA, earlier)
+    replay_rejects(spark, corrected, LOAD, f"{run}/staging", WRITTEN_RULES)
+    # Stored rows are never replaced, so this still reads what was there before the correction.
+    before = corrected.read_tables(spark)
+    run_backfill(spark, read_messages(spark, base), corrected, LOAD, f"{run}/staging", rules=WRITTEN_RULES)
+    return history.row_changes(before, corrected.read_tables(spark))
+
+
 def reject_replay(spark: SparkSession, base: str) -> DataFrame:
     """Run the job, then judge what it set aside again under the written rules.
 
@@ -477,8 +490,9 @@ def order_job_as_specified(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_job_any_format(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the job into ORC payment tables of text columns and JSON stock messages; return the payment rows."""
-    return _stream_job(spark, base, table_format="orc", stock_format="json", typed=False).read_tables(spark)
+    """Stream the job into ORC payment tables of text columns and packed JSON stock messages; return the payment rows."""
+    sinks = {"tables_to": Destination("orc", {"compression": "zlib"}), "stock_to": Destination("json", {"compression": "gzip"})}
+    return _stream_job(spark, base, **sinks, typed=False).read_tables(spark)
 
 
 def stream_payment_sinks(spark: SparkSession, base: str) -> DataFrame:

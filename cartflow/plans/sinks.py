@@ -1,22 +1,27 @@
-"""The job's outputs: three payment tables, a stock-update folder and rejects.
-
-Each output holds one folder per load (a backfill run, or one micro-batch of a
-stream), and in it one folder per attempt at writing that load.  Readers take
-the last complete attempt of each load, so a replayed micro-batch or a
-corrected rerun takes the place of what the load wrote before, even where it
-has no rows for an output.  Nothing in an output folder is replaced or removed.
+"""The job's outputs: three payment tables, stock updates and rejects.
+
+Each output is a set of folders named by a :class:`~cartflow.plans.ledger.Ledger`,
+or, for payment tables and stock updates, any writer of Spark, such as that of a
+message broker.  Rows belong to a load: a backfill, or all micro-batches of a
+stream.  A backfill takes the place of what its load held before, replayed
+rejects included, even where it has no rows for an output.  A micro-batch that
+counts already is never written again.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartflow.plans.ledger import Ledger, Part, Version
 from cartflow.schemas import (
     DEFAULT_CURRENCY_TABLES,
     PAYMENT_COLUMNS,
@@ -25,44 +30,37 @@ from cartflow.schemas import (
     TEXT_PAYMENT_TABLE_SCHEMA,
 )
 
-# Load written when a table is created, so that it exists with its declared
-# schema before any row arrives.
+# Load of the empty files with which a table begins, so that it exists with its
+# declared schema before any row arrives.
 CREATED_LOAD = "created"
+STOCK, REJECTS = "stock_updates", "rejects"
+MESSAGE_ID = T.StructField("message_id", T.LongType())
 STOCK_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-KEYED_STOCK_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()), *STOCK_SCHEMA.fields])
-
-
-def _attempt_path(path: str, load_id: str, attempt: int) -> str:
-    return f"{path}/load={load_id}/attempt={attempt:06d}"
+# Bytes that a data file should have.
+FILE_BYTES = 128 << 20
 
+# Called after each output is written, and with "ledger" once all of them count: (output, load id).
+AfterWrite = Callable[[str, str], None]
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match ``pattern``, in order."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
 
+@dataclass(frozen=True)
+class Destination:
+    """A format of Spark's writers with its options.
 
-def _write_load(df: DataFrame, path: str, load_id: str, fmt: str) -> None:
-    if not re.fullmatch(r"[\w.-]+", load_id):
-        raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_', '.' and '-'")
-    earlier = _matching(df.sparkSession, f"{path}/load={load_id}/attempt=*")
-    attempt = int(earlier[-1].rsplit("=", 1)[1]) + 1 if earlier else 0
-    df.write.format(fmt).save(_attempt_path(path, load_id, attempt))
+    With ``in_folders`` rows go to folders that the ledger names.  Otherwise the
+    options say where, and may hold ``{output}``, ``{load}`` and ``{batch}``.
+    The latter two are the same when a stopped run writes again what it may have
+    written, so a writer that is told both can keep rows from coming twice.
+    """
 
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    in_folders: bool = True
 
-def _complete_attempts(spark: SparkSession, path: str, load_id: str = "*") -> dict[str, str]:
-    """The last complete attempt of each load, by the load's folder."""
-    complete = [marker.rsplit("/", 1)[0] for marker in _matching(spark, f"{path}/load={load_id}/attempt=*/_SUCCESS")]
-    return {attempt.rsplit("/", 1)[0]: attempt for attempt in complete}
-
-
-def _read_loads(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
-    """Rows of the last complete attempt of every load."""
-    last = _complete_attempts(spark, path)
-    if not last:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(list(last.values()))
+    def filled(self, output: str, load: str = "", batch: int = 0) -> dict[str, str]:
+        names = {"{output}": output, "{load}": load, "{batch}": str(batch)}
+        fill = lambda text: reduce(lambda t, name: t.replace(name, names[name]), names, text)
+        return {key: fill(text) for key, text in self.options.items()}
 
 
 @dataclass
@@ -74,61 +72,152 @@ class OrderSinks:
     # Payment tables written before this layout, read as they are stored and
     # never rewritten: a table is its earlier rows plus every load written here.
     earlier: Mapping[str, str] = field(default_factory=dict)
-    # File formats of payment tables and stock messages.  Text files hold bare
-    # messages; any other format holds each with the message_id it comes from.
-    table_format: str = "parquet"
-    stock_format: str = "text"
+    tables_to: Destination = Destination()
+    # Text files hold bare messages; any other format holds each with the message_id it comes from.
+    stock_to: Destination = Destination("text")
     # False keeps order id, building number and ZIP as the text they came as.
     typed: bool = True
+    # True stores payment rows with the message_id they come from, for audits.
+    traced: bool = False
 
     @property
     def table_schema(self) -> T.StructType:
         return PAYMENT_TABLE_SCHEMA if self.typed else TEXT_PAYMENT_TABLE_SCHEMA
 
-    @property
-    def stock_schema(self) -> T.StructType:
-        return STOCK_SCHEMA if self.stock_format == "text" else KEYED_STOCK_SCHEMA
-
     @property
     def tables(self) -> list[str]:
         return list(dict.fromkeys(self.currency_tables.values()))
 
-    def table_path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def stored_schema(self, output: str) -> T.StructType:
+        """Columns of an output as it is written."""
+        if output == REJECTS:
+            return REJECT_SCHEMA
+        if output == STOCK:
+            return STOCK_SCHEMA if self.stock_to.format == "text" else T.StructType([MESSAGE_ID, *STOCK_SCHEMA.fields])
+        return T.StructType([MESSAGE_ID, *self.table_schema.fields]) if self.traced else self.table_schema
 
-    @property
-    def stock_path(self) -> str:
-        return f"{self.root.rstrip('/')}/stock_updates"
+    def destination(self, output: str) -> Destination:
+        return {STOCK: self.stock_to, REJECTS: Destination()}.get(output, self.tables_to)
 
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root.rstrip('/')}/rejects"
+    def ledger(self, spark: SparkSession) -> Ledger:
+        return Ledger(spark, self.root)
 
     def create(self, spark: SparkSession) -> None:
         """Create every output with its declared schema, empty ones included."""
-        for table in self.tables:
-            empty = spark.createDataFrame([], self.table_schema)
-            empty.write.mode("ignore").format(self.table_format).save(_attempt_path(self.table_path(table), CREATED_LOAD, 0))
-        spark.createDataFrame([], REJECT_SCHEMA).write.mode("ignore").parquet(
-            _attempt_path(self.rejects_path, CREATED_LOAD, 0)
-        )
-        spark.createDataFrame([], self.stock_schema).write.mode("ignore").format(self.stock_format).save(
-            _attempt_path(self.stock_path, CREATED_LOAD, 0)
-        )
-
-    # Writers: one load each.
+        there = {p.output for p in self.ledger(spark).current().parts}
+        missing = [o for o in (*self.tables, STOCK, REJECTS) if o not in there and self.destination(o).in_folders]
+        parts = [self._put(o, spark.createDataFrame([], self.stored_schema(o)), CREATED_LOAD) for o in missing]
+        if parts:
+            self.ledger(spark).commit(lambda now: replace(now, parts=(*now.parts, *parts)))
+
+    def _put(self, output: str, rows: DataFrame, load_id: str, batch: int = 0) -> Part | None:
+        """Write rows that don't count yet, or send them off."""
+        to, spark = self.destination(output), rows.sparkSession
+        writer = rows.select(*self.stored_schema(output).names).write.format(to.format).options(**to.filled(output, load_id, batch))
+        if not to.in_folders:
+            writer.mode("append").save()
+            return None
+        folder = f"{output}/load={load_id}/{uuid.uuid4().hex}"
+        writer.save(f"{self.root.rstrip('/')}/{folder}")
+        return self.ledger(spark).part(output, load_id, folder)
+
+    def is_done(self, spark: SparkSession, load_id: str, batch: int) -> bool:
+        return self.ledger(spark).current().done.get(load_id, -1) >= batch
+
+    def write(
+        self, outputs: Mapping[str, DataFrame], load_id: str, batch: int | None = None, after_write: AfterWrite | None = None
+    ) -> None:
+        """Write rows of several outputs, which then count together.
+
+        They take the place of what the load held in these outputs.  With a
+        ``batch`` number they are added to it, unless that batch counts already.
+        """
+        if not re.fullmatch(r"[\w.-]+", load_id):
+            raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_', '.' and '-'")
+        spark = next(iter(outputs.values())).sparkSession
+        ledger, label = self.ledger(spark), load_id if batch is None else f"{load_id}-{batch:012d}"
+        before = ledger.current()
+        if batch is not None and before.done.get(load_id, -1) >= batch:
+            return
+        sent = [o for o in outputs if not self.destination(o).in_folders]
+        if batch is None and sent and load_id in before.done:
+            raise ValueError(f"load {load_id!r} has been sent to {sent}; what was sent can't be replaced")
+        parts = []
+        for output, rows in outputs.items():
+            parts.append(self._put(output, rows, load_id, batch or 0))
+            if after_write is not None:
+                after_write(output, label)
+
+        def book(now: Version) -> Version:
+            old = [p for p in now.parts if batch is None and p.load == load_id and p.output in outputs]
+            done = {load_id: batch or 0} if REJECTS in outputs else {}
+            return replace(now.swapped(old, filter(None, parts)), done=now.done | done)
+
+        ledger.commit(book)
+        if after_write is not None:
+            after_write("ledger", label)
+
     def write_table(self, table: str, rows: DataFrame, load_id: str) -> None:
-        _write_load(rows.select(*PAYMENT_COLUMNS), self.table_path(table), load_id, self.table_format)
+        self.write({table: rows}, load_id)
 
     def write_stock(self, messages: DataFrame, load_id: str) -> None:
-        _write_load(messages.select(*self.stock_schema.names), self.stock_path, load_id, self.stock_format)
+        self.write({STOCK: messages}, load_id)
 
     def write_rejects(self, rejected: DataFrame, load_id: str) -> None:
-        _write_load(rejected.select("message_id", "payload", "reason"), self.rejects_path, load_id, "parquet")
+        self.write({REJECTS: rejected}, load_id)
+
+    def rejects_of(self, spark: SparkSession, load_id: str) -> tuple[Version, list[Part]]:
+        """The ledger's version and, in it, the parts of a load's rejects."""
+        now = self.ledger(spark).current()
+        if load_id not in now.done:
+            raise ValueError(f"nothing was written by load {load_id!r}")
+        return now, [p for p in now.parts if p.output == REJECTS and p.load == load_id]
+
+    def replace_rejects(self, old: list[Part], outputs: Mapping[str, DataFrame], load_id: str, attempt: int) -> None:
+        """Book what became of the rejects ``old`` of a load, and keep only those in ``outputs``."""
+        spark = outputs[REJECTS].sparkSession
+        # Sent under a name of its own, as the load's batches have sent under theirs.
+        name = lambda output: load_id if self.destination(output).in_folders else f"{load_id}-replay"
+        parts = [self._put(output, rows, name(output), attempt) for output, rows in outputs.items()]
+        self.ledger(spark).commit(lambda now: now.swapped(old, filter(None, parts)))
+
+    def compact(self, spark: SparkSession, file_bytes: int = FILE_BYTES, after_write: AfterWrite | None = None) -> None:
+        """Merge small files of each output into fewer of about ``file_bytes``, without changing a row.
+
+        Files are merged within their load, so a load can still be replaced.  A
+        folder whose files are large enough on average stays as it is.  Streams
+        may go on meanwhile, and a compaction that stops can be run again.
+        """
+        now = self.ledger(spark).current()
+        groups: dict[tuple[str, str], list[Part]] = {}
+        for part in now.parts:
+            if part.size < part.files * file_bytes / 2:
+                groups.setdefault((part.output, part.load), []).append(part)
+        for (output, load_id), parts in groups.items():
+            files = max(1, math.ceil(sum(p.size for p in parts) / file_bytes))
+            if sum(p.files for p in parts) <= files:
+                continue
+            merged = self._put(output, self.rows_of(spark, output, parts).coalesce(files), load_id)
+            if after_write is not None:
+                after_write(output, load_id)
+            self.ledger(spark).commit(lambda now, old=parts, new=merged: now.swapped(old, [new]))
+
+    def rows_of(self, spark: SparkSession, output: str, parts: list[Part]) -> DataFrame:
+        """The rows of some parts of an output, as they are written."""
+        schema = self.stored_schema(output)
+        if not parts:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).format(self.destination(output).format).load([f"{self.root.rstrip('/')}/{p.folder}" for p in parts])
 
     # Readers: the declared schema.
+    def _read(self, spark: SparkSession, output: str) -> DataFrame:
+        to = self.destination(output)
+        if to.in_folders:
+            return self.rows_of(spark, output, [p for p in self.ledger(spark).current().parts if p.output == output])
+        return spark.read.format(to.format).options(**to.filled(output)).load().select(*self.stored_schema(output).names)
+
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        loads = _read_loads(spark, self.table_path(table), self.table_schema, self.table_format)
+        loads = self._read(spark, table).select(*PAYMENT_COLUMNS)
         if table not in self.earlier:
             return loads
         stored = spark.read.schema(self.table_schema).parquet(self.earlier[table]).select(*PAYMENT_COLUMNS)
@@ -136,20 +225,14 @@ class OrderSinks:
 
     def read_tables(self, spark: SparkSession) -> DataFrame:
         frames = [self.read_table(spark, t).select(F.lit(t).alias("table_name"), *PAYMENT_COLUMNS) for t in self.tables]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return reduce(DataFrame.unionByName, frames)
+
+    def read_payment_sources(self, spark: SparkSession) -> DataFrame:
+        """``message_id`` and ``table_name`` of every payment row written here; needs ``traced``."""
+        return reduce(DataFrame.unionByName, [self._read(spark, t).select("message_id", F.lit(t).alias("table_name")) for t in self.tables])
 
     def read_stock(self, spark: SparkSession) -> DataFrame:
-        return _read_loads(spark, self.stock_path, self.stock_schema, self.stock_format)
+        return self._read(spark, STOCK)
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return _read_loads(spark, self.rejects_path, REJECT_SCHEMA, "parquet")
-
-    def read_rejects_of(self, spark: SparkSession, load_id: str) -> tuple[int, DataFrame]:
-        """The rejects of one load, and which attempt at writing them this is."""
-        found = list(_complete_attempts(spark, self.rejects_path, load_id).values())
-        if not found:
-            raise ValueError(f"no rejects were written by load {load_id!r}")
-        return int(found[0].rsplit("=", 1)[1]), spark.read.schema(REJECT_SCHEMA).parquet(found[0])
+        return self._read(spark, REJECTS)

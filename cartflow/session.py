@@ -1,16 +1,11 @@
-"""Session-level helpers: scratch locations and size-checked broadcasts."""
+"""Session-level helpers: scratch locations and streaming state."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension table (in rows) that operators hint Spark to broadcast.
-# Above it, the join falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,16 +33,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/cartflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count against ``max_rows``.
-
-    Beyond the bound the frame is returned unchanged and Spark plans a
-    shuffle join instead.
-    """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -3,10 +3,9 @@
 Messages are read from a folder as a stream and prepared (decoded, checked,
 enriched, routed); redeliveries are then dropped with state keyed by
 message_id (kept in the checkpoint). Each micro-batch is persisted once and
-written to every output as one load whose id is (query id, batch id). A
-micro-batch replayed after a failure writes the same loads again, so no
-output gains a duplicate, even when the failure fell between two output
-writes.
+written to every output. Its rows count in all of them at once, as a batch of
+the load that the query id names. A micro-batch replayed after a failure is
+written again only if it doesn't count yet, so no output gains a duplicate.
 """
 
 from __future__ import annotations
@@ -17,17 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators.messages import once_per_message
-from cartflow.plans.job import HISTORICAL_RULES, AfterWrite, JobRules, prepare, write_outputs
-from cartflow.plans.sinks import OrderSinks
+from cartflow.plans.job import HISTORICAL_RULES, JobRules, outputs_of, prepare
+from cartflow.plans.sinks import AfterWrite, OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 from cartflow.session import use_rocksdb_state
 from cartflow.sources.streams import LANDED_PARQUET, MessageFormat, read_message_stream, spread_by_message
 
 
-def batch_load_id(run: str, batch_id: int) -> str:
-    return f"{run}-{batch_id:012d}"
-
-
 def start_order_stream(
     spark: SparkSession,
     source: str | None,
@@ -63,9 +58,9 @@ def start_order_stream(
     is the partitioning the dedupe state needs anyway, so it adds no shuffle,
     but that shuffle then carries raw payloads instead of prepared rows.
     ``on_error`` is "quarantine" (rejects output) or "fail" (stop the query).
-    Loads are named by the query id that Spark keeps in the checkpoint, so
-    restarts keep writing the same loads, and a new checkpoint, at whatever
-    path, writes new ones.
+    The load is named by the query id that Spark keeps in the checkpoint, so
+    restarts go on with it, and a new checkpoint, at whatever path, begins
+    another.
     """
     if rocksdb_state:
         use_rocksdb_state(spark)
@@ -76,11 +71,15 @@ def start_order_stream(
         run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not run:
             raise RuntimeError("Spark did not name the streaming query of this micro-batch")
+        if sinks.is_done(batch.sparkSession, run, batch_id):
+            # Nothing to write, but the dedupe state must take the batch in.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         prepared = batch.persist()
         try:
             prepared.count()
             rows = prepared.coalesce(output_files) if output_files else prepared
-            write_outputs(rows, sinks, batch_load_id(run, batch_id), after_write)
+            sinks.write(outputs_of(rows, sinks.tables), run, batch_id, after_write)
         finally:
             prepared.unpersist()
 
