@@ -8,20 +8,21 @@ occurs in an item, so one pass finds every shared window, however long.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.storage import small_batches
+from cartflow.llm.storage import small_batches, written
 
 # Words are runs of digits, letters a to z and everything beyond ASCII.
 WORD = regex.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SEPARATORS = [c for c in range(128) if not (48 <= c <= 57 or 97 <= c <= 122)]
 _TO_WORDS = bytes(32 if c in _SEPARATORS and not 65 <= c <= 90 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-# Words of all items together that one automaton may hold, about 2 GB of it.
-MAX_ITEM_WORDS = 5_000_000
+# Text of the items in one automaton, about 2 GB of it; more items take more passes over the documents.
+PART_BYTES = 30_000_000
 
 FOUND = "n_words long, spans array<struct<first: int, last: int>>, items array<string>"
 
@@ -37,7 +38,7 @@ class PassageAutomaton:
     An item of fewer words is one window as a whole; one without words is none.
     """
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: tuple[tuple[str, str | None], ...], window: int):
         self.window = window
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -128,19 +129,56 @@ def _add(spans: list[tuple[int, int]], first: int, last: int) -> None:
     spans.append((first, last))
 
 
-def _finder(docs: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, window: int):
-    small_batches(docs.sparkSession)
-    items = [(str(r[0]), r[1]) for r in _bounded(benchmark.select(item_col, text_col))]
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    return lambda: PassageAutomaton(shared.value, window)
+@lru_cache(maxsize=1)
+def _automaton(items: tuple[tuple[str, str | None], ...], window: int) -> PassageAutomaton:
+    """The automaton of this worker, kept from task to task."""
+    return PassageAutomaton(items, window)
 
 
-def _bounded(items: DataFrame) -> list:
-    """Rows of ``items``, once their size is known to fit one automaton."""
-    letters = items.agg(F.sum(F.octet_length(items.columns[1]))).first()[0] or 0
-    if letters > 6 * MAX_ITEM_WORDS:
-        raise ValueError("the benchmark is too large for one automaton: pass its items in parts, one call after the other")
-    return items.collect()
+class _Finder:
+    """Finds passages of some items, and unites them with those found before."""
+
+    def __init__(self, items, window: int):
+        self.items, self.window = items, window
+
+    def find(self, texts: pd.Series, before: pd.DataFrame) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+        """For each text its number of words, the spans of them inside windows of items, and those items."""
+        automaton = _automaton(self.items.value, self.window)
+        for text, old_spans, old_items in zip(texts, before["spans"], before["items"], strict=True):
+            words = words_of(text)
+            spans, items = automaton.find(words)
+            if old_items is not None and len(old_items):
+                spans, both = [], sorted([*((s["first"], s["last"]) for s in old_spans), *spans], key=lambda span: span[::-1])
+                for first, last in both:
+                    _add(spans, first, last)
+                items = items.union(old_items)
+            yield len(words), spans, items
+
+
+def _found(finder: _Finder, text: Column, before: Column) -> Column:
+    @F.pandas_udf(FOUND)
+    def passages(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        for texts, earlier in batches:
+            rows = [(n, [{"first": a, "last": b} for a, b in spans], sorted(items)) for n, spans, items in finder.find(texts, earlier)]
+            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+
+    return passages(text, before)
+
+
+def _last_part(docs: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str, text_col: str, window: int) -> tuple[DataFrame, _Finder]:
+    """``docs`` as ``doc`` and ``text``, what all parts of the items but the last have ``found`` there, and a finder for the last."""
+    spark = docs.sparkSession
+    small_batches(spark)
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
+    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), F.lit(None).cast(f"struct<{FOUND}>").alias("found"))
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        finder = _Finder(spark.sparkContext.broadcast(tuple(map(tuple, own))), window)
+        if part < parts - 1:
+            # Stored, so that no worker holds two automata.
+            rows = written(rows.withColumn("found", _found(finder, F.col("text"), F.col("found"))), "passages-so-far")
+    return rows, finder
 
 
 def with_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
@@ -151,20 +189,9 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     one.  Items are sorted texts of their ids.  Null texts and texts without
     words have none of either.  A column named ``passages`` is replaced.
     """
-    automaton = _finder(docs, benchmark, item_col, item_text_col, window)
-
-    @F.pandas_udf(FOUND)
-    def passages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        finder = automaton()
-        for texts in batches:
-            rows = []
-            for text in texts:
-                words = words_of(text)
-                spans, items = finder.find(words)
-                rows.append((len(words), [{"first": a, "last": b} for a, b in spans], sorted(items)))
-            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-
-    return docs.withColumn("passages", passages(text_col))
+    rows, finder = _last_part(docs, benchmark, item_col, item_text_col, text_col, window)
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "passages"]
+    return rows.select(*kept, _found(finder, F.col("text"), F.col("found")).alias("passages"))
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
@@ -174,23 +201,22 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
     It goes from its first word to its last, with what stands between.
     Documents of which no word is left after that are dropped.
     """
-    automaton = _finder(docs, benchmark, item_col, item_text_col, window)
+    rows, finder = _last_part(docs, benchmark, item_col, item_text_col, text_col, window)
 
     @F.pandas_udf("string")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = automaton()
-        for texts in batches:
-            yield pd.Series([_cut(text, finder) for text in texts], dtype=object)
+    def cut(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.Series]:
+        for texts, earlier in batches:
+            found = finder.find(texts, earlier)
+            yield pd.Series([_cut(text, spans) for text, (_, spans, _) in zip(texts, found, strict=True)], dtype=object)
 
     # A null stands for a document with nothing left; null texts pass by.  Nondeterministic, so that the
     # filter below does not run it a second time.
-    rest = docs.withColumn(text_col, F.struct(F.col(text_col).isNull().alias("none"), cut.asNondeterministic()(text_col).alias("text")))
-    kept = rest.where(F.col(f"{text_col}.none") | F.col(f"{text_col}.text").isNotNull())
-    return kept.withColumn(text_col, F.col(f"{text_col}.text"))
+    rest = rows.withColumn("rest", cut.asNondeterministic()("text", "found"))
+    kept = rest.where(F.col("text").isNull() | F.col("rest").isNotNull())
+    return kept.select(*[F.col("rest").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
-def _cut(text: str | None, finder: PassageAutomaton) -> str | None:
-    spans = finder.find(words_of(text))[0]
+def _cut(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     if not spans:
         return text
     places = [m.span() for m in WORD.finditer(regex.sub("[A-Z]", "a", text))]

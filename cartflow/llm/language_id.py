@@ -35,13 +35,14 @@ UNDETERMINED = "und"
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = 32
+_FIRST_MARK, _LAST_MARK = 0x300, 0x36F
 FOUND = "lang string, score double, rejected boolean"
 
 
 def _letters() -> np.ndarray:
     """Each character's code if it is a letter or combines with one, else that of a space."""
     codes = np.arange(0x110000, dtype=np.uint32)
-    inside = np.fromiter((chr(c).isalpha() or 0x300 <= c <= 0x36F for c in range(0x110000)), dtype=bool, count=0x110000)
+    inside = np.fromiter((chr(c).isalpha() or _FIRST_MARK <= c <= _LAST_MARK for c in range(0x110000)), dtype=bool, count=0x110000)
     return np.where(inside, codes, np.uint32(_SPACE))
 
 
@@ -56,7 +57,7 @@ class Letters:
         raw = self.table[np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)]
         spaces = raw == _SPACE
         kept = raw[~(spaces & np.concatenate(([True], spaces[:-1])))] if len(raw) else raw
-        if not (kept != _SPACE).any():
+        if not ((kept != _SPACE) & ((kept < _FIRST_MARK) | (kept > _LAST_MARK))).any():
             return kept[:0]
         return np.concatenate((np.full(ORDER - 1, _SPACE, dtype=np.uint32), kept))
 

@@ -60,7 +60,7 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """Deal documents out to shards of near equal bytes, copies of a text side by side.
+    """Deal documents out to shards of near equal bytes, copies of a text in the same one.
 
     A document takes the bytes of its text and eight for its id.
     """
@@ -71,7 +71,7 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         spread_key(text, F.col("doc_id")).alias("key"),
     )
-    placed = shard_by_bytes(written(rows, "document-sizes"), SHARDS)
+    placed = shard_by_bytes(written(rows, "document-sizes"), SHARDS, group_digits=16)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
@@ -163,8 +163,13 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
-    """``piece_ids``, ``n_pieces`` and ``restored`` in place of ``text``."""
+    """``piece_ids``, ``n_pieces`` and ``restored`` in place of ``text`` and of columns of these names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = with_decoded(with_pieces(docs, path), path, name="decoded")
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return found.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "restored": restored}).drop("text", "decoded")
+    found = with_decoded(with_pieces(docs.select(F.struct("*").alias("doc"), "text"), path), path, name="decoded")
+    added = {
+        "piece_ids": F.col("piece_ids"),
+        "n_pieces": F.size("piece_ids").cast("long"),
+        "restored": F.col("decoded") == F.coalesce("text", F.lit("")),
+    }
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "text" and c not in added]
+    return found.select(*kept, *[column.alias(name) for name, column in added.items()])

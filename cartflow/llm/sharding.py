@@ -23,18 +23,19 @@ def spread_key(group: Column, row_id: Column) -> Column:
     return F.concat(*[F.lpad(F.hex(F.xxhash64(c)), 16, "0") for c in (group, row_id)])
 
 
-def splitters(keys: DataFrame, shards: int, tolerance: float) -> list[str]:
+def splitters(keys: DataFrame, shards: int, tolerance: float, group_digits: int = KEY_DIGITS) -> list[str]:
     """Key prefixes that cut ``keys`` (columns ``key``, ``size``) into ``shards`` parts of near equal size.
 
-    Each lies within ``tolerance`` of an even shard's size from its target, or
-    at the nearest single key if one key is heavier than that.
+    Each lies within ``tolerance`` of an even shard's size from its target.  Keys
+    that agree in their first ``group_digits`` stay together: where such a group
+    is heavier than that, the cut is at its nearer end.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     near = tolerance * total / shards
     found: dict[int, str] = {}
     # Targets that are still open, by the prefix they fall into and the bytes below it.
     open_at: dict[tuple[str, int], list[int]] = {("", 0): list(range(1, shards))} if total else {}
-    for digits in range(STEP, KEY_DIGITS + 1, STEP):
+    for digits in range(STEP, group_digits + 1, STEP):
         if not open_at:
             break
         within = [prefix for prefix, _ in open_at]
@@ -51,9 +52,9 @@ def splitters(keys: DataFrame, shards: int, tolerance: float) -> list[str]:
                     if low + size >= at:
                         break
                     low += size
-                if at - low <= near or digits == KEY_DIGITS and at - low <= low + size - at:
+                if at - low <= near or digits == group_digits and at - low <= low + size - at:
                     found[target] = prefix
-                elif low + size - at <= near or digits == KEY_DIGITS:
+                elif low + size - at <= near or digits == group_digits:
                     found[target] = prefix + "~"  # above every key with this prefix
                 else:
                     deeper.setdefault((prefix, low), []).append(target)
@@ -61,16 +62,18 @@ def splitters(keys: DataFrame, shards: int, tolerance: float) -> list[str]:
     return [found[i] for i in sorted(found)]
 
 
-def shard_by_bytes(rows: DataFrame, shards: int, key: str = "key", size: str = "size", tolerance: float = 0.001) -> DataFrame:
+def shard_by_bytes(rows: DataFrame, shards: int, key: str = "key", size: str = "size", tolerance: float = 0.001, group_digits: int = KEY_DIGITS) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in each shard, in key order).
 
     ``key`` names a column of 32 hexadecimal digits, such as :func:`spread_key`
-    makes, and ``size`` one of whole numbers; a null size counts as zero.
+    makes, and ``size`` one of whole numbers; a null size counts as zero.  Rows
+    whose keys agree in the first ``group_digits``, an even number, share a shard;
+    with 16 these are the rows of a group of :func:`spread_key`, however large.
     Columns of the input named ``shard`` or ``slot`` are replaced.  Repeated
     rows each get a slot of their own.  ``rows`` is read a few times, so pass a
     stored table.  An empty table gives no rows.
     """
-    cuts = splitters(rows.select(F.col(key).alias("key"), F.coalesce(size, F.lit(0)).alias("size")), shards, tolerance)
+    cuts = splitters(rows.select(F.col(key).alias("key"), F.coalesce(size, F.lit(0)).alias("size")), shards, tolerance, group_digits)
     shard = sum((F.when(F.col(key) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     columns = [c for c in rows.columns if c not in ("shard", "slot")]
     moved = rows.select(*columns).repartitionByRange(key).sortWithinPartitions(key)

@@ -62,24 +62,22 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str = "page_id", url_c
     # Stored, so that the order and the tasks stay as they are between the two passes.
     sweep = events.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("task", F.spark_partition_id()).checkpoint()
 
-    # Rules that are open where a task begins: those on the hosts that its first host lies under.
+    # Rules that are open where a task begins, those on the hosts that its first host lies under, go ahead of it.
     heads = sweep.groupBy("task").agg(F.min("key").alias("first"))
     above = F.expr("transform(sequence(0, length(first)), i -> left(first, i))")
     open_hosts = heads.withColumn("key", F.explode(F.array_distinct(above)))
-    carried: dict[int, list[tuple]] = {}
-    for r in open_hosts.join(sites, "key").select("task", "key", "host", "path", "verdict").collect():
-        carried.setdefault(r.task, []).append(tuple(r)[1:])
-    shared = urls.sparkSession.sparkContext.broadcast(carried)
+    carried = open_hosts.join(sites, "key").drop("first").withColumn("kind", F.lit(RULE))
+    stretches = sweep.unionByName(carried, allowMissingColumns=True).repartition("task").sortWithinPartitions("task", *order)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stack: list[tuple[str, dict[str, tuple]]] | None = None
+        stack: list[tuple[str, dict[str, tuple]]] = []
+        current = None
         for batch in batches:
-            if stack is None:
-                stack = []
-                for rule in sorted(shared.value.get(int(batch["task"].iat[0]), [])) if len(batch) else []:
-                    _open(stack, *rule)
             found = []
-            for key, kind, host, path, verdict in zip(*(batch[c] for c in ("key", "kind", "host", "path", "verdict")), strict=True):
+            for task, key, kind, host, path, verdict in zip(*(batch[c] for c in ("task", "key", "kind", "host", "path", "verdict")), strict=True):
+                if task != current:
+                    current = task
+                    stack.clear()
                 while stack and not key.startswith(stack[-1][0]):
                     stack.pop()
                 if kind == RULE:
@@ -90,7 +88,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str = "page_id", url_c
             batch["rule"], batch["verdict"] = zip(*found, strict=True) if found else ([], [])
             yield batch.loc[batch["kind"] == URL, ["id", "host", "path", "rule", "verdict"]]
 
-    result = sweep.mapInPandas(match, "id string, host string, path string, rule string, verdict string")
+    result = stretches.mapInPandas(match, "id string, host string, path string, rule string, verdict string")
     return result.select(F.col("id").cast(urls.schema[id_col].dataType).alias(id_col), "host", "path", "rule", "verdict")
 
 

@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before kept and returns what it
 keeps, with the columns of ``documents``; the last returns piece ids in place
-of texts.
+of texts.  Without documents, every stage returns no rows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = learn_languages(docs)
     if not model.languages:
         return docs
-    return with_language(docs, model, name="_found").where(~F.col("_found.rejected")).drop("_found")
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return with_language(rows, model, name="found").where(~F.col("found.rejected")).select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows with a null id stay: no group can be named by them.
+    Rows with a null id stay: no group can be named by them.  Rows that share an
+    id are one document, which goes or stays as a whole.
     """
     groups = near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=3)
     dropped = groups.where("doc_id <> component").select("doc_id").distinct()

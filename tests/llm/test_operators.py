@@ -12,6 +12,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
+from cartflow.llm import decontamination
 from cartflow.llm.components import components
 from cartflow.llm.decontamination import with_passages, without_passages
 from cartflow.llm.exact_dedup import exact_duplicates, without_exact_duplicates
@@ -81,6 +82,17 @@ def test_shards(spark, none):
     assert shard_by_bytes(none.selectExpr("text AS key", "doc_id AS size"), 3).count() == 0
 
 
+def test_shards_keep_groups_together(spark):
+    # Groups of up to several shards' size.
+    rows = spark.range(4000).selectExpr("id", "string(int(sqrt(id % 1000)) div 4) AS text", "id % 7 + 1 AS size")
+    placed = shard_by_bytes(rows.withColumn("key", spread_key(rows.text, rows.id)), 9, group_digits=16).collect()
+    assert len(placed) == 4000
+    shards = {}
+    for r in placed:
+        shards.setdefault(r.text, set()).add(r.shard)
+    assert all(len(found) == 1 for found in shards.values()) and len(set.union(*shards.values())) > 3
+
+
 def test_token_counts(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
@@ -137,6 +149,28 @@ def test_url_rules(spark):
     assert [r.rule for r in sorted(got)] == ["a.net/x", "a.net/x", "b.a.net/", "net/", None, None, None, None]
 
 
+def test_url_rules_of_one_busy_host(spark):
+    # Rules and urls of one host that take up several tasks.
+    rules = [("shop.net", f"/{i}/", "block" if i % 2 else "allow") for i in range(300)] + [("net", "/", "block")]
+    urls = [(i, f"http://{'www.' if i % 3 else ''}shop.net/{i % 400}/{i}") for i in range(3000)]
+    asked = spark.createDataFrame(urls, "page_id int, url string")
+    got = judge_urls(asked, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    want = {i: (f"shop.net/{i % 400}/", "block" if i % 2 else "allow") if i % 400 < 300 else ("net/", "block") for i, _ in urls}
+    assert len(got) == 3000 and {r.page_id: (r.rule, r.verdict) for r in got} == want
+    assert judge_urls(asked.limit(0), spark.createDataFrame(rules, "host string, path string, verdict string")).count() == 0
+
+
+def test_passages_of_a_benchmark_in_parts(spark, monkeypatch):
+    words = [f"w{i}" for i in range(40)]
+    items = spark.createDataFrame([(i, " ".join(words[i : i + 8 + i % 3])) for i in range(25)] + [(90, "short one")], "item_id int, text string")
+    texts = [" ".join(words[i:] + ["x"] + words[: i + 3]) for i in range(30)] + ["a short one", None, "clean"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr("*", "1 AS found", "2 AS doc")
+    result = lambda: [sorted(map(str, f(rows, items, window=9).collect())) for f in (with_passages, without_passages)]
+    whole = result()
+    monkeypatch.setattr(decontamination, "PART_BYTES", 250)
+    assert result() == whole
+
+
 def test_passages(spark, docs, none):
     items = spark.createDataFrame([(1, "A b c d e f g h i j k l"), (2, "Short one!"), (3, None)], "item_id int, text string")
     texts = ["x b C d, e f g h i j k y", "a b c d e f g h i", "so short one ends", "short one", None, "clean"]
@@ -181,7 +215,7 @@ def test_languages(spark, none):
     texts = {"en": "the ship and the tree with {} things that were there", "de": "der Baum und das Schiff mit {} Dingen die nicht da sind"}
     rows = [(i, texts[lang].format("abcdefgh"[i % 8] * 3), lang) for i in range(80) for lang in ("en", "de")]
     model = learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
-    asked = [("with the tree", "en"), ("mit dem BAUM", "de"), (None, "und"), ("12 !", "und")]
+    asked = [("with the tree", "en"), ("mit dem BAUM", "de"), (None, "und"), ("12 !", "und"), ("12 \u0301 3", "und")]
     found = with_language(spark.createDataFrame(asked, "text string, want string"), model).collect()
     assert all(r.language.lang == r.want and 0 <= r.language.score <= 1 for r in found)
     untaught = learn_languages(none.withColumnRenamed("digest", "lang"))
