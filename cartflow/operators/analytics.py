@@ -230,3 +230,26 @@ def payment_history_overlap(routed: DataFrame, stored: DataFrame) -> DataFrame:
     return per_id(routed, "new").join(per_id(stored, "stored"), ["table_name", "order_id"], "inner").select(
         "table_name", "order_id", "stored_rows", "stored_cents", "new_rows", "new_cents"
     )
+
+
+# Sketches of 2**14 buckets: a standard error of 0.8%.
+SKETCH_SIZE = 14
+
+
+def daily_customers(orders: DataFrame) -> DataFrame:
+    """``day`` (UTC date of ``publish_time``) and a ``sketch`` of its different customer IPs, of at most 16 KB."""
+    return orders.groupBy(utc_date(F.col("publish_time")).alias("day")).agg(F.hll_sketch_agg("customer_ip", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def customers_in_ranges(daily: DataFrame) -> DataFrame:
+    """Estimated different customers of every range of dates, from the sketches of :func:`daily_customers` alone.
+
+    Ranges begin and end on any date from the first to the last of ``daily``.
+    """
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")).join(daily, "day", "left")
+    # A day counts in the ranges that begin on it or earlier.
+    begun = days.join(F.broadcast(span), F.lit(True)).withColumn("first_day", F.explode(F.sequence("first", "day")))
+    so_far = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far))
+    return begun.select("first_day", F.col("day").alias("last_day"), F.coalesce(estimate, F.lit(0)).cast("double").alias("customers_estimate"))

@@ -71,3 +71,19 @@ FROM (SELECT DISTINCT message_id, publish_time, payload FROM order_messages)
 GROUP BY 1
 HAVING count(*) >= 2
 """
+
+
+def not_among(messages: DataFrame, taken: DataFrame) -> DataFrame:
+    """``messages`` whose id isn't in ``taken``, of which only the days that they were published on are read.
+
+    All copies of a message have the same publish time.
+    """
+    day = F.floor(F.unix_seconds("publish_time") / 86400).alias("day")
+    days = [r["day"] for r in messages.select(day).distinct().collect()]
+    within = F.lit(False)
+    for d in days:
+        if d is None:
+            within |= F.col("publish_time").isNull()
+        else:
+            within |= (F.col("publish_time") >= F.timestamp_seconds(F.lit(d * 86400))) & (F.col("publish_time") < F.timestamp_seconds(F.lit((d + 1) * 86400)))
+    return messages.join(taken.where(within).select("message_id"), "message_id", "left_anti")

@@ -8,6 +8,7 @@ micro-batches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ class SteppedStream:
     run: str
     files_per_batch: int
     batches: int
+    remember: str | None = None
 
     @staticmethod
     def of(spark: SparkSession, base: str, name: str, batches: int = BATCHES) -> SteppedStream:
@@ -62,7 +64,7 @@ class SteppedStream:
                 raise RuntimeError(_STOPPED)
 
         query = start_order_stream(
-            self.spark, self.source, sinks, f"{self.run}/checkpoint", max_files_per_trigger=self.files_per_batch, after_write=stop, rules=rules
+            self.spark, self.source, sinks, f"{self.run}/checkpoint", max_files_per_trigger=self.files_per_batch, after_write=stop, rules=rules, remember=self.remember
         )
         try:
             query.awaitTermination()
@@ -142,3 +144,34 @@ def stream_reject_replay(spark: SparkSession, base: str) -> DataFrame:
         F.sum("payment_rows").alias("payment_rows"),
         F.sum("stock_messages").alias("stock_messages"),
     )
+
+
+def order_stream_long_run(spark: SparkSession, base: str, remember: str = "1 day") -> DataFrame:
+    """Stream the job with a dedupe state that forgets, stopping it on its way.
+
+    Returns per UTC date of publishing the different messages taken in, the
+    redeliveries recognised, and the payment rows and stock messages that the
+    outputs hold of that date's messages.
+    """
+    stream = SteppedStream.of(spark, base, "long-run")
+    stream.remember = remember
+    sinks = OrderSinks(f"{stream.run}/out", stock_to=Destination("parquet"), traced=True)
+    stream.go(sinks, (STOCK, min(1, stream.batches - 1)))
+    stream.go(sinks)
+
+    day = F.to_date(F.to_utc_timestamp("publish_time", F.current_timezone())).alias("day")
+    taken = sinks.read_taken(spark)
+    counted = {
+        "deliveries": read_messages(spark, base).select(day),
+        "messages": taken.select(day),
+        "payment_rows": sinks.read_payment_sources(spark).join(taken, "message_id").select(day),
+        "stock_messages": sinks.read_stock(spark).join(taken, "message_id").select(day),
+    }
+    every = reduce(DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in counted.items()])
+    count = lambda kind: F.count_if(F.col("kind") == kind)
+    return every.groupBy("day").agg(
+        count("messages").alias("messages"),
+        (count("deliveries") - count("messages")).alias("redeliveries"),
+        count("payment_rows").alias("payment_rows"),
+        count("stock_messages").alias("stock_messages"),
+    )

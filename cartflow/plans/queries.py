@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.operators import analytics, history, orders, payments, stock
+from cartflow.operators import analytics, history, orders, payments, prices, stock
 from cartflow.operators.messages import dedupe_redeliveries, once_per_message, republished_payloads
 from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, JobRules, replay_rejects, run_backfill
 from cartflow.plans.sinks import Destination, OrderSinks
@@ -355,6 +355,21 @@ def customer_order_sessions(spark: SparkSession, base: str) -> DataFrame:
     return analytics.customer_sessions(once_per_message(acc))
 
 
+def customer_counts_any_range(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated different customers of every range of dates, from one small stored summary per date."""
+    acc = once_per_message(_accepted(spark, base).select("message_id", "publish_time", "customer_ip"))
+    return analytics.customers_in_ranges(_staged(analytics.daily_customers(acc), new_run_folder(spark, "daily-customers")))
+
+
+def cart_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Cart entries priced differently from the item's last earlier sale in the same currency."""
+    orders_with_time = _decoded(spark, base).select("message_id", "publish_time", "order_currency", F.posexplode("order_items").alias("position", "item"))
+    entries = orders_with_time.select(
+        "message_id", "publish_time", "position", F.col("item.id").alias("item_id"), "order_currency", F.col("item.price").alias("price")
+    ).dropna(subset=["item_id", "order_currency", "price"])
+    return prices.price_changes(_staged(once_per_message(entries), new_run_folder(spark, "cart-prices")))
+
+
 def unroutable_currency_codes(spark: SparkSession, base: str) -> DataFrame:
     """Currency texts of accepted orders that no payment table receives."""
     return analytics.unroutable_currency_codes(unrouted_orders(spark, base))

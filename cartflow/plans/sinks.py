@@ -34,7 +34,10 @@ from cartflow.schemas import (
 # declared schema before any row arrives.
 CREATED_LOAD = "created"
 STOCK, REJECTS = "stock_updates", "rejects"
+# Ids of all messages that a stream has taken in, if it is to forget old ones.
+TAKEN = "message_ids"
 MESSAGE_ID = T.StructField("message_id", T.LongType())
+TAKEN_SCHEMA = T.StructType([MESSAGE_ID, T.StructField("publish_time", T.TimestampType())])
 STOCK_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 # Bytes that a data file should have.
 FILE_BYTES = 128 << 20
@@ -90,14 +93,14 @@ class OrderSinks:
 
     def stored_schema(self, output: str) -> T.StructType:
         """Columns of an output as it is written."""
-        if output == REJECTS:
-            return REJECT_SCHEMA
+        if output in (REJECTS, TAKEN):
+            return REJECT_SCHEMA if output == REJECTS else TAKEN_SCHEMA
         if output == STOCK:
             return STOCK_SCHEMA if self.stock_to.format == "text" else T.StructType([MESSAGE_ID, *STOCK_SCHEMA.fields])
         return T.StructType([MESSAGE_ID, *self.table_schema.fields]) if self.traced else self.table_schema
 
     def destination(self, output: str) -> Destination:
-        return {STOCK: self.stock_to, REJECTS: Destination()}.get(output, self.tables_to)
+        return {STOCK: self.stock_to, REJECTS: Destination(), TAKEN: Destination()}.get(output, self.tables_to)
 
     def ledger(self, spark: SparkSession) -> Ledger:
         return Ledger(spark, self.root)
@@ -236,3 +239,7 @@ class OrderSinks:
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, REJECTS)
+
+    def read_taken(self, spark: SparkSession) -> DataFrame:
+        """``message_id`` and ``publish_time`` of the messages that streams with a limited memory have taken in."""
+        return self._read(spark, TAKEN)

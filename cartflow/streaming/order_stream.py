@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.operators.messages import once_per_message
+from cartflow.operators.messages import not_among, once_per_message
 from cartflow.plans.job import HISTORICAL_RULES, JobRules, outputs_of, prepare
-from cartflow.plans.sinks import AfterWrite, OrderSinks
+from cartflow.plans.sinks import TAKEN, AfterWrite, OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 from cartflow.session import use_rocksdb_state
 from cartflow.sources.streams import LANDED_PARQUET, MessageFormat, read_message_stream, spread_by_message
@@ -41,6 +42,7 @@ def start_order_stream(
     on_error: str = "quarantine",
     rules: JobRules = HISTORICAL_RULES,
     message_format: MessageFormat = LANDED_PARQUET,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Start the job on the message folder ``source``.
 
@@ -58,6 +60,11 @@ def start_order_stream(
     is the partitioning the dedupe state needs anyway, so it adds no shuffle,
     but that shuffle then carries raw payloads instead of prepared rows.
     ``on_error`` is "quarantine" (rejects output) or "fail" (stop the query).
+    ``remember`` is how long the dedupe state keeps a message id after its
+    arrival, such as "2 days"; without it, ids are kept for good.  Messages
+    published longer ago are then looked up among the ids of their day that the
+    sinks hold, so a redelivery is recognised however late it comes.  Publishers'
+    clocks may be fast by up to half that time.
     The load is named by the query id that Spark keeps in the checkpoint, so
     restarts go on with it, and a new checkpoint, at whatever path, begins
     another.
@@ -78,15 +85,24 @@ def start_order_stream(
         prepared = batch.persist()
         try:
             prepared.count()
-            rows = prepared.coalesce(output_files) if output_files else prepared
-            sinks.write(outputs_of(rows, sinks.tables), run, batch_id, after_write)
+            new = _without_taken(prepared, sinks, remember).persist() if remember else prepared
+            rows = new.coalesce(output_files) if output_files else new
+            outputs = outputs_of(rows, sinks.tables) | ({TAKEN: rows} if remember else {})
+            sinks.write(outputs, run, batch_id, after_write)
+            new.unpersist()
         finally:
             prepared.unpersist()
 
     messages = read_message_stream(spark, source, file_glob, max_files_per_trigger, message_format)
     if spread_input:
         messages = spread_by_message(messages)
-    prepared = once_per_message(prepare(messages, mapping, on_error, rules, sinks.typed))
+    prepared = prepare(messages, mapping, on_error, rules, sinks.typed)
+    if remember:
+        # By its time of arrival no message is late, so none is dropped and ids leave the state in time.
+        arrived = prepared.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", remember)
+        prepared = arrived.dropDuplicatesWithinWatermark(["message_id"])
+    else:
+        prepared = once_per_message(prepared)
     writer = prepared.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -95,3 +111,9 @@ def start_order_stream(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def _without_taken(rows: DataFrame, sinks: OrderSinks, remember: str) -> DataFrame:
+    """``rows`` without messages that were taken in so long ago that the dedupe state may have forgotten them."""
+    old = F.coalesce(F.col("publish_time") < F.current_timestamp() - F.expr(f"INTERVAL {remember}") / 2, F.lit(True))
+    return rows.where(~old).unionByName(not_among(rows.where(old), sinks.read_taken(rows.sparkSession)))

@@ -15,6 +15,7 @@ from cartflow.plans.sinks import STOCK, Destination, OrderSinks
 from cartflow.schemas import CURRENCY_TABLES_WITH_USA, PAYMENT_TABLES
 from cartflow.sources.tables import read_messages, table_path
 from tests import model
+from tests.conftest import utc
 from tests.folder_broker import FolderBroker
 from tests.test_job_options import TABLES_WITH_USA, written
 
@@ -96,6 +97,22 @@ def test_replay_within_a_stream(spark, base, expected):
     assert {r.message_id: (r.outcome, r.payment_rows, r.stock_messages) for r in found} == want and len(found) == len(want)
 
 
+@pytest.mark.parametrize("remember", ["1 day", "1 second"])
+def test_stream_that_forgets(spark, base, expected, remember):
+    want = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in read_messages(spark, base).select("publish_time").collect():
+        want[utc(r.publish_time).date()][1] += 1
+    for e in expected(base).values():
+        row = want[utc(e["publish_time"]).date()]
+        row[0] += 1
+        row[1] -= 1
+        if e["order"]:
+            row[2] += e["order"]["order_currency"] in model.TABLES
+            row[3] += 1
+    found = interruptions.order_stream_long_run(spark, base, remember).collect()
+    assert {r.day: list(r)[1:] for r in found} == want
+
+
 def test_writers_other_than_folders(spark, small_base, tmp_path):
     spark.dataSource.register(FolderBroker)
     plain = OrderSinks(str(tmp_path / "plain"), stock_to=Destination("json"))
