@@ -1,13 +1,16 @@
-"""Command line: run the order job as a backfill or as a stream.
+"""Command line: run the order job as a backfill or as a stream, replay rejects, merge small files.
 
     python -m cartflow backfill  --input BASE --output OUT --staging DIR --load-id ID
     python -m cartflow stream    --source DIR --output OUT --checkpoint DIR
-                                       [--max-files N] [--every "1 minute" | --available-now]
+                                       [--max-files N] [--every "1 minute" | --available-now] [--remember "2 days"]
+    python -m cartflow replay    --output OUT --staging DIR --load-id ID --rules written
+    python -m cartflow compact   --output OUT
 
 BASE holds ``order_messages.parquet``; DIR for a stream is the folder where
 message files land.  OUT receives the three payment tables, the stock-update
 messages and the rejects.  ID names what a backfill loads, such as 2026-03;
-running it again with the same ID takes the place of the earlier run.
+running it again with the same ID takes the place of the earlier run.  For the
+rejects of a stream, ID is its query id.
 ``--rules written`` runs the job as its written requirements have it.
 """
 
@@ -17,7 +20,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, run_backfill
+from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, replay_rejects, run_backfill
 from cartflow.plans.sinks import OrderSinks
 from cartflow.schemas import CURRENCY_TABLES_WITH_USA, DEFAULT_CURRENCY_TABLES
 from cartflow.sources.tables import read_messages
@@ -39,8 +42,16 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--max-files", type=int)
     stream.add_argument("--every", default="1 minute")
     stream.add_argument("--available-now", action="store_true")
+    stream.add_argument("--remember")
+    replay = sub.add_parser("replay", help="judge the messages that a load set aside again")
+    replay.add_argument("--output", required=True)
+    replay.add_argument("--staging", required=True)
+    replay.add_argument("--load-id", required=True)
+    compact = sub.add_parser("compact", help="merge small files of all outputs")
+    compact.add_argument("--output", required=True)
     for command in (backfill, stream):
         command.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
+    for command in (backfill, stream, replay, compact):
         command.add_argument("--rules", choices=["historical", "written"], default="historical")
     args = parser.parse_args(argv)
 
@@ -51,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "backfill":
         messages = read_messages(spark, args.input)
         run_backfill(spark, messages, sinks, args.load_id, args.staging, on_error=args.on_error, rules=rules)
+    elif args.command == "replay":
+        replay_rejects(spark, sinks, args.load_id, args.staging, rules)
+    elif args.command == "compact":
+        sinks.compact(spark)
     else:
         query = start_order_stream(
             spark,
@@ -62,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
             processing_time=args.every,
             on_error=args.on_error,
             rules=rules,
+            remember=args.remember,
         )
         query.awaitTermination()
 
