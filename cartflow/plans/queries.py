@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.operators import analytics, history, orders, payments, prices, stock
+from cartflow.operators import analytics, forecasts, history, orders, payments, prices, stock
 from cartflow.operators.messages import dedupe_redeliveries, once_per_message, republished_payloads
 from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, JobRules, replay_rejects, run_backfill
 from cartflow.plans.sinks import Destination, OrderSinks
@@ -284,6 +284,12 @@ def stock_level_daily(spark: SparkSession, base: str) -> DataFrame:
     return stock.stock_level_daily(daily, read_stock_counts(spark, base))
 
 
+def item_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Demand of each catalog item forecast for the last seven dates, next to what was ordered."""
+    levels = stock_level_daily(spark, base).select("item_id", "day", "units")
+    return forecasts.demand_forecast(_staged(levels, new_run_folder(spark, "daily-demand")))
+
+
 def stock_backorders(spark: SparkSession, base: str) -> DataFrame:
     """Cart entries that the stock does not cover, first published first served."""
     entries = _staged(stock.cart_entries(_updates(spark, base)), new_run_folder(spark, "cart-entries"))
