@@ -7,7 +7,7 @@ micro-batches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartflow.plans import queries as q
 from cartflow.plans.job import HISTORICAL_RULES, WRITTEN_RULES, JobRules, replay_rejects
 from cartflow.plans.sinks import STOCK, Destination, OrderSinks
+from cartflow.plans.upkeep import add_order_time
 from cartflow.schemas import CURRENCY_TABLES_WITH_USA, PAYMENT_TABLES, UNROUTED
 from cartflow.session import new_run_folder
 from cartflow.sources.streams import message_table_source
@@ -116,6 +117,20 @@ def payment_history_compact(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_tables(spark)
 
 
+def payment_history_add_time(spark: SparkSession, base: str) -> DataFrame:
+    """Stop the stream on its way, give the payment tables the time of each order, and resume it.
+
+    Returns each table's content; rows of earlier loads have no time.
+    """
+    stream = SteppedStream.of(spark, base, "add-time")
+    before = OrderSinks(f"{stream.run}/out", earlier={t: table_path(base, t) for t in PAYMENT_TABLES}, traced=True)
+    stream.go(before, ("ledger", min(1, stream.batches - 1)))
+    after = replace(before, timed=True)
+    add_order_time(spark, after, read_messages(spark, base))
+    stream.go(after)
+    return after.read_tables(spark)
+
+
 def stream_reject_replay(spark: SparkSession, base: str) -> DataFrame:
     """Replay all that a stopped stream has set aside, resume it, and return where each message ended.
 

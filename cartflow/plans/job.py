@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.codec import to_json_text
 from cartflow.functions.text import strict_bigint
+from cartflow.functions.times import parse_customer_time
 from cartflow.operators.messages import once_per_message
 from cartflow.operators.orders import classify
 from cartflow.operators.payments import target_table, text_columns, typed_columns
-from cartflow.plans.sinks import REJECTS, STOCK, AfterWrite, OrderSinks
+from cartflow.plans.sinks import ARCHIVE, REJECTS, STOCK, AfterWrite, OrderSinks
 from cartflow.schemas import DEFAULT_CURRENCY_TABLES
 
 
@@ -55,6 +56,8 @@ def prepare(
     rules: JobRules = HISTORICAL_RULES,
     typed: bool = True,
     carry: Sequence[str] = (),
+    timed: bool = False,
+    archived: bool = False,
 ) -> DataFrame:
     """Everything the outputs need, one row per delivery of a message.
 
@@ -66,9 +69,10 @@ def prepare(
     it after this projection shuffles the prepared rows, not the raw payloads.
 
     Columns: message_id, publish_time, reason, payload (kept only for
-    rejected messages), table_name (null when unrouted or rejected), the
-    payment columns (as text unless ``typed``), ``values``, the stock messages
-    of the order, and the columns of ``messages`` named in ``carry``.
+    rejected messages unless ``archived``), table_name (null when unrouted or
+    rejected), the payment columns (as text unless ``typed``), ``order_time`` if
+    ``timed``, ``values``, the stock messages of the order, and the columns of
+    ``messages`` named in ``carry``.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -81,20 +85,22 @@ def prepare(
         "message_id",
         "publish_time",
         "reason",
-        F.when(~accepted, F.col("payload")).alias("payload"),
+        F.col("payload") if archived else F.when(~accepted, F.col("payload")).alias("payload"),
         F.when(accepted, target_table(F.col("order_currency"), mapping)).alias("table_name"),
         *(typed_columns() if typed else text_columns()),
+        *([parse_customer_time(F.col("customer_time")).alias("order_time")] if timed else []),
         F.when(accepted, _stock_messages(rules.stock_per_item)).alias("values"),
         *carry,
     )
 
 
-def outputs_of(prepared: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """The rows of every output, by its name."""
+def outputs_of(prepared: DataFrame, tables: Sequence[str], archived: bool = False) -> dict[str, DataFrame]:
+    """The rows of every output, by its name; with ``archived`` the messages themselves are one."""
     accepted = prepared.where(F.col("reason").isNull())
     announced = accepted.select("message_id", F.explode("values").alias("value"))
     payments = {table: accepted.where(F.col("table_name") == F.lit(table)) for table in tables}
-    return {STOCK: announced, **payments, REJECTS: prepared.where(F.col("reason").isNotNull())}
+    archive = {ARCHIVE: prepared} if archived else {}
+    return {STOCK: announced, **payments, **archive, REJECTS: prepared.where(F.col("reason").isNotNull())}
 
 
 def run_backfill(
@@ -118,10 +124,10 @@ def run_backfill(
     a re-parse of the input.  Nothing already under ``staging_path`` is
     touched.
     """
-    prepared = once_per_message(prepare(messages, sinks.currency_tables, on_error, rules, sinks.typed))
+    prepared = once_per_message(prepare(messages, sinks.currency_tables, on_error, rules, sinks.typed, (), sinks.timed, sinks.archived))
     staged = _staged(prepared, staging_path)
     sinks.create(spark)
-    sinks.write(outputs_of(staged, sinks.tables), load_id, after_write=after_write)
+    sinks.write(outputs_of(staged, sinks.tables, sinks.archived), load_id, after_write=after_write)
 
 
 def replay_rejects(
@@ -145,7 +151,7 @@ def replay_rejects(
         "payload",
         F.col("reason").alias("first_reason"),
     )
-    prepared = prepare(messages, sinks.currency_tables, rules=rules, typed=sinks.typed, carry=["first_reason"])
+    prepared = prepare(messages, sinks.currency_tables, rules=rules, typed=sinks.typed, carry=["first_reason"], timed=sinks.timed)
     staged = _staged(prepared, staging_path)
     sinks.replace_rejects(parts, outputs_of(staged, sinks.tables), load_id, version.number)
     return staged

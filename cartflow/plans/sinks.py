@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from cartflow.plans.ledger import Ledger, Part, Version
 from cartflow.schemas import (
     DEFAULT_CURRENCY_TABLES,
-    PAYMENT_COLUMNS,
+    MESSAGE_SCHEMA,
     PAYMENT_TABLE_SCHEMA,
     REJECT_SCHEMA,
     TEXT_PAYMENT_TABLE_SCHEMA,
@@ -33,11 +33,16 @@ from cartflow.schemas import (
 # Load of the empty files with which a table begins, so that it exists with its
 # declared schema before any row arrives.
 CREATED_LOAD = "created"
+# Load of rows that were in a table before this layout and have been rewritten; no other load can have this name.
+EARLIER_LOAD = "earlier+"
 STOCK, REJECTS = "stock_updates", "rejects"
 # Ids of all messages that a stream has taken in, if it is to forget old ones.
 TAKEN = "message_ids"
+# Every message as it was received, if the sinks are to keep an archive.
+ARCHIVE = "messages"
 MESSAGE_ID = T.StructField("message_id", T.LongType())
 TAKEN_SCHEMA = T.StructType([MESSAGE_ID, T.StructField("publish_time", T.TimestampType())])
+ORDER_TIME = T.StructField("order_time", T.TimestampType())
 STOCK_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 # Bytes that a data file should have.
 FILE_BYTES = 128 << 20
@@ -72,8 +77,8 @@ class OrderSinks:
 
     root: str
     currency_tables: Mapping[str, str] = field(default_factory=lambda: dict(DEFAULT_CURRENCY_TABLES))
-    # Payment tables written before this layout, read as they are stored and
-    # never rewritten: a table is its earlier rows plus every load written here.
+    # Payment tables written before this layout.  They stay as they are: a table
+    # is its earlier rows, or what :meth:`rewrite` made of them, plus every load written here.
     earlier: Mapping[str, str] = field(default_factory=dict)
     tables_to: Destination = Destination()
     # Text files hold bare messages; any other format holds each with the message_id it comes from.
@@ -82,10 +87,15 @@ class OrderSinks:
     typed: bool = True
     # True stores payment rows with the message_id they come from, for audits.
     traced: bool = False
+    # True gives payment rows the time of their order as a last column; it is null in rows written without it.
+    timed: bool = False
+    # True keeps every message as it was received, next to what became of it.
+    archived: bool = False
 
     @property
     def table_schema(self) -> T.StructType:
-        return PAYMENT_TABLE_SCHEMA if self.typed else TEXT_PAYMENT_TABLE_SCHEMA
+        schema = PAYMENT_TABLE_SCHEMA if self.typed else TEXT_PAYMENT_TABLE_SCHEMA
+        return T.StructType([*schema.fields, ORDER_TIME]) if self.timed else schema
 
     @property
     def tables(self) -> list[str]:
@@ -93,14 +103,17 @@ class OrderSinks:
 
     def stored_schema(self, output: str) -> T.StructType:
         """Columns of an output as it is written."""
-        if output in (REJECTS, TAKEN):
-            return REJECT_SCHEMA if output == REJECTS else TAKEN_SCHEMA
+        fixed = {REJECTS: REJECT_SCHEMA, TAKEN: TAKEN_SCHEMA, ARCHIVE: MESSAGE_SCHEMA}
+        if output in fixed:
+            return fixed[output]
         if output == STOCK:
             return STOCK_SCHEMA if self.stock_to.format == "text" else T.StructType([MESSAGE_ID, *STOCK_SCHEMA.fields])
         return T.StructType([MESSAGE_ID, *self.table_schema.fields]) if self.traced else self.table_schema
 
     def destination(self, output: str) -> Destination:
-        return {STOCK: self.stock_to, REJECTS: Destination(), TAKEN: Destination()}.get(output, self.tables_to)
+        if output in (REJECTS, TAKEN, ARCHIVE):
+            return Destination()
+        return self.stock_to if output == STOCK else self.tables_to
 
     def ledger(self, spark: SparkSession) -> Ledger:
         return Ledger(spark, self.root)
@@ -205,6 +218,40 @@ class OrderSinks:
                 after_write(output, load_id)
             self.ledger(spark).commit(lambda now, old=parts, new=merged: now.swapped(old, [new]))
 
+    def rewrite(self, spark: SparkSession, changes: Mapping[str, Callable[[DataFrame], DataFrame]], earlier: bool = True) -> list[str]:
+        """Put what ``changes`` make of an output's rows in their place, in all outputs at once.
+
+        Rows stay in their load, and streams may go on meanwhile.  ``earlier``
+        includes the rows of tables written before this layout.  Returns the
+        folders and tables that hold the rows from before.  Nobody reads them
+        any more, but they stay until the owner of the storage deletes them.
+        """
+        now, old, new, left = self.ledger(spark).current(), [], [], []
+        for output, change in changes.items():
+            if not self.destination(output).in_folders:
+                raise ValueError(f"{output!r} was sent to another writer, so it can't be rewritten here")
+            loads: dict[str, list[Part]] = {}
+            for part in now.parts:
+                if part.output == output and part.load != CREATED_LOAD:
+                    loads.setdefault(part.load, []).append(part)
+            for load_id, parts in loads.items():
+                new.append(self._put(output, change(self.rows_of(spark, output, parts)), load_id))
+                old += parts
+            if earlier and output in self.earlier and EARLIER_LOAD not in loads:
+                stored = spark.read.schema(self.stored_schema(output)).parquet(self.earlier[output])
+                new.append(self._put(output, change(stored), EARLIER_LOAD))
+                left.append(self.earlier[output])
+
+        def book(latest: Version) -> Version:
+            after = latest.swapped(old, new)
+            first = [p.output for p in after.parts if p.load == EARLIER_LOAD]
+            if len(first) > len(set(first)):
+                raise RuntimeError("another run has rewritten the earlier rows in the meantime; start again")
+            return after
+
+        self.ledger(spark).commit(book)
+        return [*(f"{self.root.rstrip('/')}/{p.folder}" for p in old), *left]
+
     def rows_of(self, spark: SparkSession, output: str, parts: list[Part]) -> DataFrame:
         """The rows of some parts of an output, as they are written."""
         schema = self.stored_schema(output)
@@ -220,14 +267,15 @@ class OrderSinks:
         return spark.read.format(to.format).options(**to.filled(output)).load().select(*self.stored_schema(output).names)
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        loads = self._read(spark, table).select(*PAYMENT_COLUMNS)
-        if table not in self.earlier:
+        loads = self._read(spark, table).select(*self.table_schema.names)
+        rewritten = any(p.output == table and p.load == EARLIER_LOAD for p in self.ledger(spark).current().parts)
+        if table not in self.earlier or rewritten:
             return loads
-        stored = spark.read.schema(self.table_schema).parquet(self.earlier[table]).select(*PAYMENT_COLUMNS)
+        stored = spark.read.schema(self.table_schema).parquet(self.earlier[table])
         return stored.unionByName(loads)
 
     def read_tables(self, spark: SparkSession) -> DataFrame:
-        frames = [self.read_table(spark, t).select(F.lit(t).alias("table_name"), *PAYMENT_COLUMNS) for t in self.tables]
+        frames = [self.read_table(spark, t).select(F.lit(t).alias("table_name"), "*") for t in self.tables]
         return reduce(DataFrame.unionByName, frames)
 
     def read_payment_sources(self, spark: SparkSession) -> DataFrame:
@@ -240,6 +288,9 @@ class OrderSinks:
     def read_rejects(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, REJECTS)
 
+    def read_archive(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, ARCHIVE)
+
     def read_taken(self, spark: SparkSession) -> DataFrame:
         """``message_id`` and ``publish_time`` of the messages that streams with a limited memory have taken in."""
         return self._read(spark, TAKEN)

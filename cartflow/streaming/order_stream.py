@@ -87,7 +87,7 @@ def start_order_stream(
             prepared.count()
             new = _without_taken(prepared, sinks, remember).persist() if remember else prepared
             rows = new.coalesce(output_files) if output_files else new
-            outputs = outputs_of(rows, sinks.tables) | ({TAKEN: rows} if remember else {})
+            outputs = outputs_of(rows, sinks.tables, sinks.archived) | ({TAKEN: rows} if remember else {})
             sinks.write(outputs, run, batch_id, after_write)
             new.unpersist()
         finally:
@@ -96,7 +96,7 @@ def start_order_stream(
     messages = read_message_stream(spark, source, file_glob, max_files_per_trigger, message_format)
     if spread_input:
         messages = spread_by_message(messages)
-    prepared = prepare(messages, mapping, on_error, rules, sinks.typed)
+    prepared = prepare(messages, mapping, on_error, rules, sinks.typed, (), sinks.timed, sinks.archived)
     if remember:
         # By its time of arrival no message is late, so none is dropped and ids leave the state in time.
         arrived = prepared.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", remember)
