@@ -10,7 +10,9 @@ looked up word by word; words outside the table are encoded where they stand.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,8 @@ TABLE_WORDS = 100_000
 WORD_CHARS = 32
 # Tasks that fold lattices; they hold few bytes and much work, so Spark must not merge them.
 FOLD_TASKS = 96
-# Other words that a task remembers before it starts afresh.
-REMEMBERED = 100_000
+# Words that a worker remembers, those of the table included, before it starts afresh.
+REMEMBERED = 400_000
 # Spaces belong to the word that follows them; no piece has one elsewhere.
 WORD = regex.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -92,6 +94,36 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> Da
     return folded.withColumn("byte_ids", F.array(*map(F.lit, byte_ids))).select("word", F.expr(ids).alias("ids"))
 
 
+def _words(text: str | None) -> list[str]:
+    """The words of a text, each without the one space before it that every word has."""
+    if not text:
+        return []
+    if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
+        return [word[1:] for word in WORD.findall(SPACE + text.replace(" ", SPACE))]
+    return text.split(" ")
+
+
+class _Encoder(dict):
+    """Piece ids of words, as 32-bit integers; words that are asked for are encoded and remembered."""
+
+    def __init__(self, proto: bytes):
+        self.model = SentencePieceProcessor(model_proto=proto)
+
+    def __missing__(self, word: str) -> bytes:
+        # The model puts a space before each text by itself.
+        self[word] = ids = array("i", self.model.encode(word)).tobytes()
+        return ids
+
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, _words(text))), dtype=np.int32)
+
+
+@lru_cache(maxsize=1)
+def _encoder(proto: bytes) -> _Encoder:
+    """The encoder of this worker, kept from task to task."""
+    return _Encoder(proto)
+
+
 def with_pieces(docs: DataFrame, model_path: str, text_col: str = "text", name: str = "piece_ids") -> DataFrame:
     """``docs`` with the column ``name``: the piece ids of each whole text.
 
@@ -105,27 +137,21 @@ def with_pieces(docs: DataFrame, model_path: str, text_col: str = "text", name:
     words = written(frequent_words(docs, text_col), "frequent-words")
     encoded = encode_words(words.repartition(FOLD_TASKS, "word"), piece_table(spark, model), byte_ids)
     # At most TABLE_WORDS words of WORD_CHARS characters.
-    table = {r.word: np.array(r.ids, dtype=np.int32) for r in encoded.collect()}
+    table = {r.word[1:]: array("i", r.ids).tobytes() for r in encoded.collect()}
     # A lone space, which ends a text; the model drops one if it gets it alone.
-    table[SPACE] = np.array([model.piece_to_id(SPACE)], dtype=np.int32)
+    table[""] = array("i", [model.piece_to_id(SPACE)]).tobytes()
     shared = spark.sparkContext.broadcast((model.serialized_model_proto(), table))
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         proto, table = shared.value
-        rest, model = {}, SentencePieceProcessor(model_proto=proto)
+        encoder = _encoder(proto)
+        encoder.update(table)
         for texts in batches:
-            out = []
-            for text in texts:
-                words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-                if len(rest) > REMEMBERED:
-                    rest.clear()
-                new = [w for w in set(words) if w not in table and w not in rest]
-                # The model puts a space before each text by itself.
-                rest.update(zip(new, (np.array(ids, dtype=np.int32) for ids in model.encode([w[1:] for w in new], num_threads=1)), strict=True))
-                parts = [table[w] if w in table else rest[w] for w in words]
-                out.append(np.concatenate(parts) if parts else np.zeros(0, dtype=np.int32))
-            yield pd.Series(out, dtype=object)
+            if len(encoder) > REMEMBERED:
+                encoder.clear()
+                encoder.update(table)
+            yield pd.Series([encoder.encode(text) for text in texts], dtype=object)
 
     return docs.withColumn(name, encode(text_col))
 
@@ -137,12 +163,12 @@ def with_decoded(docs: DataFrame, model_path: str, ids_col: str = "piece_ids", n
         bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else p.replace(SPACE, " ").encode()
         for i, p in ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))
     ]
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    shared = docs.sparkSession.sparkContext.broadcast(np.array(parts, dtype=object))
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         parts = shared.value
         for rows in batches:
-            yield pd.Series([b"".join([parts[i] for i in ids])[1:].decode("utf-8", "replace") if ids is not None else "" for ids in rows], dtype=object)
+            yield pd.Series([b"".join(parts[ids].tolist())[1:].decode("utf-8", "replace") if ids is not None else "" for ids in rows], dtype=object)
 
     return docs.withColumn(name, decode(ids_col))
