@@ -109,6 +109,14 @@ def test_pieces_round_trip(docs, none):
     assert with_pieces(none, path).count() == 0
 
 
+def test_pieces_of_odd_spaces(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["two  spaces", " before", "after ", "   ", " ", "a▁b", "one two one", "line\n next"]
+    for r in with_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), path).collect():
+        assert r.piece_ids == library.encode(r.text), repr(r.text)
+
+
 def test_archive(spark, tmp_path):
     html = "<p>" + "é" * 100
     pages = spark.createDataFrame([(2, "http://a", html), (1, "http://b", html), (3, None, "short"), (4, "c", "short"), (5, "d", None)], "page_id int, url string, html string")
