@@ -38,8 +38,9 @@ def alike(texts, edits):
     return pairs
 
 
+@pytest.mark.parametrize("crowd", [0, 20, 1000])
 @pytest.mark.parametrize("edits", [0, 1, 2, 3])
-def test_alike_texts_equal_all_pairs(spark, edits):
+def test_alike_texts_equal_all_pairs(spark, edits, crowd):
     rng = random.Random(edits)
     texts = ["", "a", "É", "é", "😀b", "b😀", "12", "1 2", "2 1", None, None]
     for _ in range(40):
@@ -48,12 +49,38 @@ def test_alike_texts_equal_all_pairs(spark, edits):
             texts.append(text)
             at = rng.randrange(len(text) + 1)
             text = text[:at] + rng.choice(["", "a", "B", "é"]) + text[at + rng.randrange(2) :]
-    rows = alike_texts(spark.createDataFrame([(t, 0) for t in texts], "name string, text int"), "name", edits).collect()
+    rows = alike_texts(spark.createDataFrame([(t, 0) for t in texts], "name string, text int"), "name", edits, crowd).collect()
     found = {(r.text_a, r.text_b): r.edits for r in rows}
     assert len(found) == len(rows)
     assert found == alike(texts, edits)
 
 
+def shuffled_rows(node) -> int:
+    """Rows that an executed plan wrote to its shuffles; one that is read again counts once."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    if kind == "ReusedExchangeExec":
+        return 0
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_texts_with_digits_of_their_own_are_hardly_shuffled(spark):
+    # Addresses made up for the test, each with a misspelt copy.
+    texts = [(f"{n} {street}, Lake Oriville, OK {73000 + n}",) for n in range(300) for street in ("Garden Lane", "Gardn Lane")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        found = alike_texts(spark.createDataFrame(texts, "address string"), "address")
+        assert [r.edits for r in found.collect()] == [1] * 300
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 3 * len(texts)
+
+
 def test_forecast_finds_the_rhythm_of_the_week(spark):
     start = dt.date(2026, 3, 2)
     days = [start + dt.timedelta(n) for n in range(35)]
